@@ -30,10 +30,10 @@ ITEM_COLUMNS = [
 ]
 
 
-def cleanse_customers(current: DataFrame) -> DataFrame:
+def cleanse_customers(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stripped ids and places, title-cased names, lower-case e-mail, NULL age
     group as 'Unknown'. Phone and registration date pass unchanged; no row is
-    dropped. Idempotent."""
+    dropped. Idempotent. Columns named in ``keep`` are carried unchanged."""
     return current.select(
         strip("customerid").alias("customerid"),
         title_case(strip("firstname")).alias("firstname"),
@@ -45,6 +45,7 @@ def cleanse_customers(current: DataFrame) -> DataFrame:
         strip("state").alias("state"),
         strip("country").alias("country"),
         F.coalesce(F.col("agegroup"), F.lit("Unknown")).alias("agegroup"),
+        *[F.col(c) for c in keep],
     )
 
 
