@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import exports, reports
 from ledgerline.plans.star import SalesStar
+from ledgerline.plans.star_sql import mean_of_ratios, money, round_div, round_ratio, with_star
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +128,209 @@ EXPORTED_REPORTS = {
     "day_of_week_pattern": export_day_of_week_pattern,
     "discount_impact": export_discount_impact,
 }
+
+
+# ---------------------------------------------------------------- DuckDB statements of the reports
+# Each constant states in SQL what the report of the same name returns; the
+# tests compare the Spark result with it over the same tables.
+
+TOP_PRODUCTS_SQL = with_star(f"""
+SELECT orderid AS product_name, 'Generic Product' AS category, {money('sum(totalamount)')} AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS units_sold, {mean_of_ratios()} AS avg_price
+FROM lines GROUP BY orderid ORDER BY sum(totalamount) DESC, orderid LIMIT 10
+""")
+
+MONTHLY_TREND_SQL = with_star(f"""
+, per_order AS (
+  SELECT orderid, any_value(orderdate) AS orderdate, any_value(customerid) AS customerid,
+         sum(totalamount) AS rev
+  FROM lines GROUP BY orderid)
+SELECT strftime(orderdate, '%Y-%m') AS year_month, {money('sum(rev)')} AS total_revenue,
+       count(*) AS total_transactions, {round_div('sum(rev)', 'count(*)')} AS average_order_value,
+       count(DISTINCT customerid) AS unique_customers
+FROM per_order GROUP BY 1 ORDER BY 1
+""")
+
+SPEND_BANDS_SQL = """CASE WHEN spend < 1000 THEN '$0-$1,000' WHEN spend < 5000 THEN '$1,000-$5,000'
+  WHEN spend < 10000 THEN '$5,000-$10,000' ELSE '$10,000+' END"""
+
+CUSTOMER_SEGMENTATION_SQL = with_star(f"""
+, spend AS (SELECT customerid, sum(totalamount) AS spend FROM lines GROUP BY customerid)
+SELECT {SPEND_BANDS_SQL} AS spending_segment, count(*) AS customer_count,
+       {money('sum(spend)')} AS total_revenue, {round_div('sum(spend)', 'count(*)')} AS avg_transaction_value
+FROM spend GROUP BY 1 ORDER BY sum(spend) DESC
+""")
+
+CATEGORY_PERFORMANCE_SQL = with_star(f"""
+SELECT 'All Categories' AS category, {money('sum(totalamount)')} AS total_revenue,
+       {money('sum(totalamount * 0.15)')} AS total_profit,
+       {round_ratio('sum(totalamount * CAST(0.15 AS DECIMAL(4,4)))', 'sum(totalamount)', num_scale=4, factor=100, out='DECIMAL(7,2)')} AS profit_margin_pct,
+       CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM lines
+""")
+
+PAYMENT_DISTRIBUTION_SQL = with_star(f"""
+, g AS (SELECT paymentmethod AS payment_method, count(DISTINCT orderid) AS n, sum(totalamount) AS rev
+        FROM lines GROUP BY paymentmethod),
+t AS (SELECT sum(n) AS n, sum(rev) AS rev FROM g)
+SELECT g.payment_method, g.n AS transaction_count, {money('g.rev')} AS total_revenue,
+       {round_ratio('g.n', 't.n', num_scale=0, den_scale=0, factor=100, out='DECIMAL(5,2)')} AS pct_of_transactions,
+       {round_ratio('g.rev', 't.rev', factor=100, out='DECIMAL(5,2)')} AS pct_of_revenue
+FROM g, t ORDER BY g.rev DESC
+""")
+
+GEOGRAPHIC_ANALYSIS_SQL = with_star(f"""
+SELECT state, {money('sum(totalamount)')} AS total_revenue, count(DISTINCT customerid) AS total_customers,
+       {round_div('sum(totalamount)', 'count(DISTINCT customerid)')} AS avg_revenue_per_customer
+FROM lines GROUP BY state ORDER BY sum(totalamount) DESC, state NULLS LAST LIMIT 10
+""")
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_star(f"""
+SELECT customerid, any_value(fullname) AS full_name, {money('sum(totalamount)')} AS total_spent,
+       count(DISTINCT orderid) AS transaction_count,
+       CAST(datediff('day', any_value(registrationdate), DATE '2026-01-01') AS INTEGER) AS days_since_registration,
+       {round_div('sum(totalamount)', 'count(DISTINCT orderid)')} AS avg_order_value
+FROM lines GROUP BY customerid ORDER BY sum(totalamount) DESC, customerid LIMIT 10
+""")
+
+PRODUCT_PROFITABILITY_SQL = with_star(f"""
+SELECT orderid AS product_name, 'Generic Product' AS category, {money('sum(totalamount * 0.15)')} AS total_profit,
+       CAST(15.0 AS DECIMAL(5,1)) AS profit_margin, {money('sum(totalamount)')} AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM lines GROUP BY orderid ORDER BY round(sum(totalamount * 0.15), 2) DESC, orderid LIMIT 10
+""")
+
+DAY_OF_WEEK_PATTERN_SQL = with_star(f"""
+, daily AS (SELECT orderdate, sum(totalamount) AS rev, count(DISTINCT orderid) AS orders
+            FROM lines GROUP BY orderdate)
+SELECT strftime(orderdate, '%A') AS dayname, {round_div('sum(rev)', 'count(*)')} AS avg_daily_revenue,
+       avg(CAST(orders AS DOUBLE)) AS avg_daily_transactions, {money('sum(rev)')} AS total_revenue
+FROM daily GROUP BY 1 ORDER BY 2 DESC
+""")
+
+DISCOUNT_IMPACT_SQL = with_star(f"""
+, banded AS (
+  SELECT *, CASE WHEN discountpct = 0 THEN '0%' WHEN discountpct <= 0.10 THEN '1-10%'
+                 WHEN discountpct <= 0.25 THEN '11-25%' WHEN discountpct <= 0.50 THEN '26-50%'
+                 ELSE '50%+' END AS discount_range
+  FROM lines)
+SELECT discount_range,
+       {round_div('sum(discountpct * 100)', 'count(discountpct)', scale=4, places=2, out='DECIMAL(7,2)')} AS avg_discount_pct,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, {money('sum(totalamount)')} AS total_revenue,
+       {round_div('sum(totalamount)', 'count(*)')} AS avg_line_total
+FROM banded GROUP BY discount_range ORDER BY 2 NULLS LAST
+""")
+
+SALES_OVERVIEW_SQL = with_star(f"""
+SELECT {money('sum(totalamount)')} AS total_sales, count(DISTINCT orderid) AS total_orders,
+       count(*) AS total_lines
+FROM lines
+""")
+
+SALES_BY_CATEGORY_SQL = with_star(f"""
+, per_product AS (SELECT productid, sum(totalamount) AS rev, sum(quantity) AS units
+                  FROM lines WHERE productid IS NOT NULL GROUP BY productid),
+j AS (SELECT p.category, pp.rev, pp.units, pp.units * p.cost AS cost
+      FROM per_product pp JOIN product_catalogue p ON pp.productid = p.productid)
+SELECT category, {money('sum(rev)')} AS total_revenue, {money('sum(cost)')} AS total_cost,
+       {money('sum(rev) - sum(cost)')} AS total_profit,
+       {round_ratio('sum(rev) - sum(cost)', 'sum(rev)', factor=100, out='DECIMAL(9,2)')} AS profit_margin_pct,
+       CAST(sum(units) AS BIGINT) AS units_sold
+FROM j GROUP BY category
+""")
+
+TOP_SELLING_PRODUCTS_SQL = with_star(f"""
+, top AS (
+  SELECT productid, sum(totalamount) AS rev, CAST(sum(quantity) AS BIGINT) AS units_sold,
+         {mean_of_ratios()} AS avg_price
+  FROM lines WHERE productid IS NOT NULL GROUP BY productid ORDER BY rev DESC, productid LIMIT 10)
+SELECT t.productid, p.productname, p.category, {money('t.rev')} AS total_revenue, t.units_sold, t.avg_price
+FROM top t LEFT JOIN product_catalogue p ON t.productid = p.productid
+ORDER BY t.rev DESC, t.productid
+""")
+
+SALES_BY_COUNTRY_SQL = with_star(f"""
+SELECT country, {money('sum(totalamount)')} AS total_revenue, count(DISTINCT customerid) AS total_customers,
+       {round_div('sum(totalamount)', 'count(DISTINCT customerid)')} AS avg_revenue_per_customer
+FROM lines GROUP BY country
+""")
+
+EXPORT_TOP_PRODUCTS_SQL = with_star(f"""
+, keyed AS (SELECT f.*, k.orderkey FROM order_fact f
+            JOIN (SELECT orderid, min(orderkey) AS orderkey FROM dim_orders GROUP BY orderid) k USING (orderid))
+SELECT CAST(orderkey AS VARCHAR) AS product_name, 'Generic Product' AS category,
+       {money('sum(totalamount)')} AS total_revenue, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       {mean_of_ratios()} AS avg_price
+FROM keyed GROUP BY orderkey ORDER BY sum(totalamount) DESC, orderkey LIMIT 10
+""")
+
+EXPORT_MONTHLY_TREND_SQL = with_star(f"""
+SELECT '2026-01' AS year_month, {money('sum(totalamount)')} AS total_revenue, count(*) AS total_transactions,
+       {round_div('sum(totalamount)', 'count(*)')} AS average_order_value,
+       count(DISTINCT orderid) AS unique_customers
+FROM order_fact
+""")
+
+EXPORT_CUSTOMER_SEGMENTATION_SQL = with_star(f"""
+, spend AS (SELECT customerid, sum(totalamount) AS spend FROM order_fact GROUP BY customerid)
+SELECT {SPEND_BANDS_SQL} AS spending_segment, count(*) AS customer_count,
+       {money('sum(spend)')} AS total_revenue, {round_div('sum(spend)', 'count(*)')} AS avg_transaction_value
+FROM spend GROUP BY 1 ORDER BY sum(spend) DESC
+""")
+
+EXPORT_CATEGORY_PERFORMANCE_SQL = with_star(f"""
+SELECT 'All Categories' AS category, {money('sum(totalamount)')} AS total_revenue,
+       {money('sum(totalamount * 0.15)')} AS total_profit, CAST(15.00 AS DECIMAL(5,2)) AS profit_margin_pct,
+       CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM order_fact
+""")
+
+EXPORT_PAYMENT_DISTRIBUTION_SQL = with_star(f"""
+SELECT 'Credit Card' AS payment_method, count(*) AS transaction_count, {money('sum(totalamount)')} AS total_revenue,
+       CAST(100.0 AS DECIMAL(5,1)) AS pct_of_transactions, CAST(100.0 AS DECIMAL(5,1)) AS pct_of_revenue
+FROM order_fact
+""")
+
+EXPORT_GEOGRAPHIC_ANALYSIS_SQL = with_star(f"""
+SELECT 'Haryana' AS state, {money('sum(totalamount)')} AS total_revenue,
+       count(DISTINCT customerid) AS total_customers,
+       {round_div('sum(totalamount)', 'count(DISTINCT customerid)')} AS avg_revenue_per_customer
+FROM order_fact
+""")
+
+EXPORT_CUSTOMER_LIFETIME_VALUE_SQL = with_star(f"""
+, keyed AS (SELECT f.*, k.customerkey FROM order_fact f
+            JOIN (SELECT customerid, min(customerkey) AS customerkey FROM dim_customers GROUP BY customerid) k
+            USING (customerid))
+SELECT customerkey AS customer_id, 'Customer_' || CAST(customerkey AS VARCHAR) AS full_name,
+       {money('sum(totalamount)')} AS total_spent, count(*) AS transaction_count,
+       365 AS days_since_registration, {round_div('sum(totalamount)', 'count(*)')} AS avg_order_value
+FROM keyed GROUP BY customerkey ORDER BY sum(totalamount) DESC, customerkey LIMIT 10
+""")
+
+EXPORT_PRODUCT_PROFITABILITY_SQL = with_star(f"""
+, keyed AS (SELECT f.*, k.orderkey FROM order_fact f
+            JOIN (SELECT orderid, min(orderkey) AS orderkey FROM dim_orders GROUP BY orderid) k USING (orderid))
+SELECT CAST(orderkey AS VARCHAR) AS product_name, 'Generic Product' AS category,
+       {money('sum(totalamount * 0.15)')} AS total_profit, CAST(15.0 AS DECIMAL(5,1)) AS profit_margin,
+       {money('sum(totalamount)')} AS revenue, CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM keyed GROUP BY orderkey ORDER BY round(sum(totalamount * 0.15), 2) DESC, orderkey LIMIT 10
+""")
+
+EXPORT_DAY_OF_WEEK_PATTERN_SQL = with_star(f"""
+SELECT strftime(orderdate, '%A') AS day_name, {round_div('sum(totalamount)', 'count(*)')} AS avg_daily_revenue,
+       avg(CAST(quantity AS DOUBLE)) AS avg_daily_transactions, {money('sum(totalamount)')} AS total_revenue
+FROM order_fact GROUP BY 1 ORDER BY 2 DESC
+""")
+
+EXPORT_DISCOUNT_IMPACT_SQL = with_star(f"""
+, banded AS (
+  SELECT *, CASE WHEN quantity < 5 THEN 'Low Volume (0%)' WHEN quantity < 10 THEN 'Medium Volume (1-10%)'
+                 WHEN quantity < 20 THEN 'High Volume (11-25%)' ELSE 'Very High Volume (26%+)' END AS discount_range
+  FROM order_fact)
+SELECT discount_range,
+       {round_ratio('sum(quantity)', 'count(*)', num_scale=0, den_scale=0, out='DECIMAL(10,2)')} AS avg_volume_pct,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, {money('sum(totalamount)')} AS total_revenue,
+       {round_div('sum(totalamount)', 'count(*)')} AS avg_line_total
+FROM banded GROUP BY discount_range ORDER BY 2
+""")

@@ -22,9 +22,10 @@ CUSTOMER_ATTRIBUTES = ["state", "country", "registrationdate", "fullname"]
 
 class SalesStar:
     def __init__(self, spark: SparkSession, folder: str,
-                 start: str = warehouse.CALENDAR_START, end: str = warehouse.CALENDAR_END):
+                 start: str = warehouse.CALENDAR_START, end: str = warehouse.CALENDAR_END,
+                 tables: SalesTables | None = None):
         self.spark = spark
-        self.tables = SalesTables(spark, folder)
+        self.tables = tables or SalesTables(spark, folder)
         self.start = start
         self.end = end
 
@@ -124,6 +125,17 @@ class SalesStar:
             .withColumn("totalamount", (F.col("quantity") * F.col("unitprice")).cast("decimal(12,2)"))
         )
 
+    @cached_property
+    def business_line_fact(self) -> DataFrame:
+        """The line fact with business values in place of surrogate keys."""
+        return self.lines_with_status.select(
+            "itemid", "orderid", "customerid", F.col("orderdate").alias("fulldate"), "productid",
+            "quantity", "unitprice", "discountpct", "totalamount", "orderstatus")
+
+    @cached_property
+    def lines_with_status(self) -> DataFrame:
+        return warehouse.order_lines(self.conformed_items, self.sales_orders(with_status=True))
+
     @cached_property
     def order_ids(self) -> DataFrame:
         """Every order id of the order dimension (for key labels)."""

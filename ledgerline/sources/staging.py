@@ -8,6 +8,7 @@ of flowing on as the wrong type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CUSTOMERS = "stg_customers"
 PRODUCTS = "stg_products"
@@ -80,11 +81,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class SalesTables:
-    """Lazy access to the raw tables of one folder."""
+    """Lazy access to the raw tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``loaded_until`` only rows that had arrived by then are seen
+    (``loaded_at``, or ``ingested_at`` for status events), which replays the
+    state of the files at an earlier time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, loaded_until: str | None = None,
+                 loaded_after: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.loaded_until = loaded_until
+        self.loaded_after = loaded_after
 
     def __getattr__(self, attr: str) -> DataFrame:
         names = {
@@ -94,4 +103,11 @@ class SalesTables:
         }
         if attr not in names:
             raise AttributeError(attr)
-        return read_table(self.spark, self.folder, names[attr])
+        df = read_table(self.spark, self.folder, names[attr])
+        stamp = {"customers": "loaded_at", "products": "loaded_at", "transactions": "loaded_at",
+                 "items": "loaded_at", "order_events": "ingested_at"}.get(attr)
+        if stamp and self.loaded_until is not None:
+            df = df.filter(F.col(stamp) <= F.lit(self.loaded_until).cast("timestamp_ntz"))
+        if stamp and self.loaded_after is not None:
+            df = df.filter(F.col(stamp) > F.lit(self.loaded_after).cast("timestamp_ntz"))
+        return df
