@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import (cleanse, conform, constraints, generate, identity, orders, quality,
                                   runlog, sketches, transactions, versions)
 from ledgerline.plans.star import SalesStar
+from ledgerline.plans.star_sql import RUNS_CTE, round1, space_trim, with_star
 from ledgerline.sources.staging import SALES_TABLES, SalesTables, read_table
 
 
@@ -272,3 +273,292 @@ def seed_orders(spark, folder, n: int = 5000):
         "orderid", "customerid", "orderdate", "orderstatus")
     seeds = orders.seed_orders(spark, n)
     return current.unionByName(seeds.join(current.select("orderid"), "orderid", "left_anti"))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the queries above
+# Each constant states in SQL what the query of the same name returns; the
+# tests compare the Spark result with it over the same tables.
+
+CURRENT_CUSTOMERS_SQL = with_star("SELECT * FROM current_customers")
+
+INSERT_IF_ABSENT_CUSTOMERS_SQL = """
+SELECT * FROM stg_customers
+QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY loaded_at) = 1
+"""
+
+CLEANSE_CUSTOMERS_SQL = with_star("SELECT * FROM cleansed_customers")
+CLEANSE_PRODUCTS_SQL = with_star("SELECT * FROM cleansed_products")
+
+PROFIT_MARGIN_SQL = with_star("""
+SELECT productid,
+       CASE WHEN price IS NOT NULL AND cost IS NOT NULL AND price <> 0
+            THEN CAST(price - cost AS DOUBLE) / CAST(price AS DOUBLE) * 100.0 ELSE 0.0 END AS profit_margin
+FROM cleansed_products
+""")
+
+PRICE_CATEGORY_SQL = with_star("""
+SELECT productid, price,
+       CASE WHEN price > -0.01 AND price <= 50 THEN 'Budget' WHEN price > 50 AND price <= 200 THEN 'Mid-range'
+            WHEN price > 200 THEN 'Premium' END AS price_category
+FROM cleansed_products
+""")
+
+FILTER_TRANSACTIONS_SQL = with_star("SELECT * EXCLUDE (loaded_at) FROM current_tx WHERE totalamount > 0")
+FILTER_ITEMS_SQL = with_star("SELECT * EXCLUDE (loaded_at) FROM distinct_items WHERE quantity > 0")
+
+CONFORM_CUSTOMERS_SQL = with_star(f"""
+SELECT {space_trim('customerid')} AS customerid, {space_trim('firstname')} AS firstname,
+       {space_trim('lastname')} AS lastname, lower({space_trim('email')}) AS email, {space_trim('phone')} AS phone,
+       registrationdate, {space_trim('city')} AS city, {space_trim('state')} AS state,
+       {space_trim('country')} AS country, agegroup
+FROM current_customers WHERE customerid IS NOT NULL
+""")
+
+CONFORM_PRODUCTS_SQL = with_star(f"""
+SELECT {space_trim('productid')} AS productid, {space_trim('productname')} AS productname,
+       {space_trim('category')} AS category, coalesce({space_trim('subcategory')}, 'Unknown') AS subcategory,
+       price, cost, {space_trim('brand')} AS brand,
+       CAST(CASE WHEN stockquantity IS NULL OR stockquantity < 0 THEN 0 ELSE stockquantity END AS INTEGER) AS stockquantity,
+       {space_trim('supplierid')} AS supplierid
+FROM current_products WHERE productid IS NOT NULL
+""")
+
+CONFORM_TRANSACTIONS_SQL = with_star("SELECT * FROM conformed_tx")
+CONFORM_ITEMS_SQL = with_star("SELECT * FROM conformed_items")
+
+TRANSACTION_TOTALS_SQL = with_star("""
+SELECT t.transactionid, t.customerid, t.transactiondate, CAST(coalesce(s.total, 0) AS DECIMAL(14,2)) AS totalamount
+FROM current_tx t LEFT JOIN (SELECT transactionid, sum(linetotal) AS total FROM distinct_items GROUP BY 1) s
+  ON t.transactionid = s.transactionid
+""")
+
+TRANSACTION_TOTAL_MISMATCHES_SQL = with_star("""
+, j AS (
+  SELECT t.transactionid, t.totalamount AS header_total, CAST(coalesce(s.total, 0) AS DECIMAL(14,2)) AS line_total,
+         CAST(coalesce(s.n, 0) AS BIGINT) AS line_count
+  FROM current_tx t LEFT JOIN (SELECT transactionid, sum(linetotal) AS total, count(*) AS n
+                               FROM distinct_items GROUP BY 1) s ON t.transactionid = s.transactionid)
+SELECT *, CAST(header_total - line_total AS DECIMAL(15,2)) AS difference FROM j
+WHERE header_total IS NULL OR abs(header_total - line_total) > 0.01
+""")
+
+LATE_TRANSACTIONS_BY_DAY_SQL = """
+SELECT transactiondate, count(*) AS rows,
+       count(*) FILTER (WHERE datediff('day', transactiondate, CAST(loaded_at AS DATE)) > 1) AS late_rows,
+       CAST(max(datediff('day', transactiondate, CAST(loaded_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM stg_transactions WHERE transactiondate IS NOT NULL GROUP BY transactiondate
+"""
+
+ORDER_STATUS_CURRENT_SQL = with_star("SELECT * FROM order_status")
+
+ORDER_STATUS_SUMMARY_SQL = with_star("""
+SELECT s.orderstatus, count(*) AS orders, count(t.transactionid) AS matched_orders,
+       CAST(sum(t.totalamount) AS DECIMAL(16,2)) AS order_value
+FROM order_status s LEFT JOIN current_tx t ON s.orderid = t.transactionid GROUP BY s.orderstatus
+""")
+
+_RAW = {"customers": "stg_customers", "products": "stg_products", "transactions": "stg_transactions",
+        "transactionitems": "stg_transaction_items"}
+
+DQ_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {_RAW[t]}"
+    for t, cols in quality.MANDATORY_COLUMNS.items() for c in cols)
+
+DQ_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM (SELECT {k} FROM {_RAW[t]} GROUP BY {k} HAVING count(*) > 1)) "
+    f"AS duplicate_keys"
+    for t, k in quality.PRIMARY_KEYS.items())
+
+_ORPHANS_CTE = """
+WITH o AS (
+  SELECT
+    (SELECT count(*) FROM stg_transactions t WHERE NOT EXISTS
+       (SELECT 1 FROM stg_customers c WHERE c.customerid = t.customerid)) AS t_c,
+    (SELECT count(*) FROM stg_transaction_items i WHERE NOT EXISTS
+       (SELECT 1 FROM stg_transactions t WHERE t.transactionid = i.transactionid)) AS i_t,
+    (SELECT count(*) FROM stg_transaction_items i WHERE NOT EXISTS
+       (SELECT 1 FROM stg_products p WHERE p.productid = i.productid)) AS i_p)
+"""
+
+DQ_ORPHANS_SQL = _ORPHANS_CTE + """
+SELECT 'transactions_customers' AS check_name, t_c AS orphans FROM o
+UNION ALL SELECT 'items_transactions', i_t FROM o
+UNION ALL SELECT 'items_products', i_p FROM o
+UNION ALL SELECT 'total', t_c + i_t + i_p FROM o
+"""
+
+DQ_INTEGRITY_GATE_SQL = _ORPHANS_CTE + """
+SELECT t_c AS orphan_transactions, i_t AS orphan_items_transactions, i_p AS orphan_items_products,
+       t_c + i_t + i_p AS total_orphans, CASE WHEN t_c + i_t + i_p = 0 THEN 100 ELSE 0 END AS data_quality_score
+FROM o
+"""
+
+DQ_PRODUCT_RANGES_SQL = """
+SELECT count(*) FILTER (WHERE price < 0 OR cost < 0 OR cost > price) AS violations FROM stg_products
+"""
+
+DQ_ITEM_RANGES_SQL = """
+SELECT count(*) FILTER (WHERE quantity <= 0 OR unitprice < 0 OR discountpercentage < 0
+                         OR discountpercentage > 100 OR linetotal <= 0) AS violations
+FROM stg_transaction_items
+"""
+
+_FACT_CHECKS = """
+, d AS (SELECT row_number() OVER () AS datekey FROM range(1096)),
+fo AS (
+  SELECT
+    (SELECT count(*) FROM fact_orders f WHERE NOT EXISTS
+       (SELECT 1 FROM dim_customers c WHERE c.customerkey = f.customerkey)) AS missing_customer,
+    (SELECT count(*) FROM fact_orders f WHERE NOT EXISTS
+       (SELECT 1 FROM dim_orders o WHERE o.orderkey = f.orderkey)) AS missing_order,
+    (SELECT count(*) FROM fact_orders f WHERE NOT EXISTS
+       (SELECT 1 FROM d WHERE d.datekey = f.datekey)) AS missing_date),
+fr AS (
+  SELECT count(*) FILTER (WHERE quantity <= 0) AS negative_quantity,
+         count(*) FILTER (WHERE unitprice <= 0) AS negative_price,
+         count(*) FILTER (WHERE abs(totalamount - quantity * unitprice) > 0.01) AS total_mismatch
+  FROM fact_orders)
+"""
+
+DQ_FACT_ORPHANS_SQL = with_star(_FACT_CHECKS + """
+SELECT missing_customer, missing_order, missing_date, missing_customer + missing_order + missing_date AS total FROM fo
+""")
+
+DQ_FACT_RANGES_SQL = with_star(_FACT_CHECKS + "SELECT * FROM fr")
+
+DQ_SCORE_SQL = with_star(_FACT_CHECKS + f"""
+, o AS (
+  SELECT
+    (SELECT count(*) FROM stg_transactions t WHERE NOT EXISTS
+       (SELECT 1 FROM stg_customers c WHERE c.customerid = t.customerid)) AS t_c,
+    (SELECT count(*) FROM stg_transaction_items i WHERE NOT EXISTS
+       (SELECT 1 FROM stg_transactions t WHERE t.transactionid = i.transactionid)) AS i_t,
+    (SELECT count(*) FROM stg_transaction_items i WHERE NOT EXISTS
+       (SELECT 1 FROM stg_products p WHERE p.productid = i.productid)) AS i_p),
+n AS (SELECT sum(null_count) AS nulls FROM ({DQ_NULLS_SQL})),
+dup AS (SELECT sum(duplicate_keys) AS duplicates FROM ({DQ_DUPLICATES_SQL})),
+r AS (SELECT ({DQ_PRODUCT_RANGES_SQL}) + ({DQ_ITEM_RANGES_SQL}) AS staging_ranges),
+c AS (
+  SELECT CAST(o.t_c + o.i_t + o.i_p + fo.missing_customer + fo.missing_order + fo.missing_date AS BIGINT) AS orphans,
+         CAST(n.nulls AS BIGINT) AS nulls,
+         CAST(r.staging_ranges + fr.negative_quantity + fr.negative_price + fr.total_mismatch AS BIGINT) AS ranges,
+         CAST(dup.duplicates AS BIGINT) AS duplicates
+  FROM o, fo, fr, n, dup, r)
+SELECT *, greatest(100.0 - least(2.0 * orphans, 40.0) - least(0.5 * nulls, 30.0) - least(0.5 * ranges, 20.0)
+                   - least(CAST(duplicates AS DOUBLE), 10.0), 0.0) AS score
+FROM c
+""")
+
+
+def _violation_sql() -> str:
+    parts = []
+    for table, raw in _RAW.items():
+        for c in constraints.NOT_NULL[table]:
+            parts.append(f"SELECT '{table}', 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {raw}")
+        k = constraints.PRIMARY_KEY[table]
+        parts.append(f"SELECT '{table}', 'primary_key', '{k}', count({k}) - count(DISTINCT {k}) FROM {raw}")
+        for c in constraints.UNIQUE.get(table, []):
+            parts.append(f"SELECT '{table}', 'unique', '{c}', count({c}) - count(DISTINCT {c}) FROM {raw}")
+        for c, limit in constraints.MAX_LENGTH[table].items():
+            parts.append(f"SELECT '{table}', 'max_length', '{c}', count(*) FILTER (WHERE length({c}) > {limit}) FROM {raw}")
+    checks = [
+        ("products", "price", "price < 0"), ("products", "cost", "cost < 0"),
+        ("products", "stockquantity", "stockquantity < 0"), ("transactions", "totalamount", "totalamount <= 0"),
+        ("transactionitems", "unitprice", "unitprice < 0"), ("transactionitems", "quantity", "quantity <= 0"),
+        ("transactionitems", "linetotal", "linetotal <= 0"),
+        ("transactionitems", "discountpercentage", "discountpercentage < 0 OR discountpercentage > 100"),
+    ]
+    for table, c, rule in checks:
+        parts.append(f"SELECT '{table}', 'check', '{c}', count(*) FILTER (WHERE {rule}) FROM {_RAW[table]}")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT col0 AS table_name, col1 AS rule, col2 AS column_name, CAST(col3 AS BIGINT) AS violations FROM ({body}) t(col0, col1, col2, col3)"
+
+
+STAGING_CONSTRAINT_VIOLATIONS_SQL = _violation_sql()
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["stg_customers", "stg_products", "stg_transactions", "stg_transaction_items", "order_events",
+              "step_runs", "report_outputs", "load_counts"])
+
+RUN_SUMMARY_SQL = f"WITH {RUNS_CTE} SELECT * FROM runs"
+RECENT_RUNS_SQL = f"WITH {RUNS_CTE} SELECT * FROM recent"
+
+RUN_STALENESS_SQL = f"""WITH {RUNS_CTE}
+SELECT pipeline_id, last_run, {round1('hours')} AS hours_since_last_run,
+       CASE WHEN hours < 25 THEN 'ok' ELSE 'critical' END AS status, 25 AS threshold_hours
+FROM staleness
+"""
+
+OUTPUT_COMPLETENESS_SQL = f"""WITH {RUNS_CTE}
+SELECT pipeline_id, run_id, analytics_files, status, 5 AS expected_minimum FROM completeness
+"""
+
+VOLUME_CHECK_SQL = f"""WITH {RUNS_CTE}
+, v AS (
+  SELECT l.pipeline_id, l.run_id,
+         coalesce(max(c.output_rows) FILTER (WHERE c.table_name = 'customers'), 0) AS customers,
+         coalesce(max(c.output_rows) FILTER (WHERE c.table_name = 'products'), 0) AS products
+  FROM latest l LEFT JOIN load_counts c ON l.pipeline_id = c.pipeline_id AND l.run_id = c.run_id
+  GROUP BY l.pipeline_id, l.run_id)
+SELECT pipeline_id, run_id, customers, products, 1000 AS expected_customers, 500 AS expected_products,
+       customers - 1000 AS customers_diff, products - 500 AS products_diff, 'ok' AS status
+FROM v
+"""
+
+DURATION_ANOMALY_SQL = f"""WITH {RUNS_CTE}
+SELECT pipeline_id, {round1('mean_')} AS avg_duration_seconds, {round1('latest_')} AS latest_duration_seconds,
+       CAST(ok_ AS INTEGER) AS runs_analyzed, {round1('ok_ / runs_ * 100.0')} AS success_rate_percent,
+       anomaly_detected, CASE WHEN latest_ > 1.5 * mean_ THEN 'duration_spike' END AS anomaly_type, status
+FROM anomaly
+"""
+
+HEALTH_SCORE_SQL = f"""WITH {RUNS_CTE}
+, w AS (
+  SELECT pipeline_id, count(*) FILTER (WHERE status IN ('warning', 'anomaly_detected')) AS warnings
+  FROM (SELECT pipeline_id, status FROM completeness UNION ALL SELECT pipeline_id, status FROM anomaly)
+  GROUP BY pipeline_id),
+s AS (SELECT pipeline_id, CASE WHEN hours < 25 THEN 0 ELSE 1 END AS critical_alerts FROM staleness)
+SELECT s.pipeline_id, s.critical_alerts, coalesce(w.warnings, 0) AS warnings,
+       greatest(0, 100 - 25 * s.critical_alerts - 10 * coalesce(w.warnings, 0)) AS health_score
+FROM s LEFT JOIN w ON s.pipeline_id = w.pipeline_id
+"""
+
+STEP_FAILURE_STATS_SQL = """
+SELECT step_name, count(*) AS executions, count(*) FILTER (WHERE status = 'failed') AS failures,
+       count(*) FILTER (WHERE status = 'failed') / count(*) AS failure_rate,
+       count(*) FILTER (WHERE ends_with(error, 'TIMEOUT after 120s')) AS timeouts,
+       avg(CAST(retry_attempts AS DOUBLE)) AS avg_retries, count(DISTINCT pipeline_id) AS pipelines
+FROM (SELECT DISTINCT * FROM step_runs) GROUP BY step_name
+"""
+
+LOAD_VOLUME_ANOMALY_SQL = """
+WITH s AS (
+  SELECT pipeline_id, table_name, run_id, output_rows,
+         count(output_rows) OVER w AS n, avg(CAST(output_rows AS DOUBLE)) OVER w AS baseline_mean,
+         stddev_samp(CAST(output_rows AS DOUBLE)) OVER w AS baseline_stddev
+  FROM load_counts
+  WINDOW w AS (PARTITION BY pipeline_id, table_name ORDER BY loaded_at, run_id
+               ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT pipeline_id, table_name, run_id, output_rows, baseline_mean, baseline_stddev FROM s
+WHERE n >= 2 AND abs(output_rows - baseline_mean) > 3 * baseline_stddev
+"""
+
+FREQUENT_PRODUCTS_SQL = with_star("""
+, l AS (SELECT productid FROM distinct_items WHERE productid IS NOT NULL),
+c AS (SELECT productid, count(*) AS lines FROM l GROUP BY productid)
+SELECT productid, lines, lines / (SELECT count(*) FROM l) AS line_share FROM c
+WHERE lines / (SELECT count(*) FROM l) >= 0.05
+""")
+
+SEED_ORDERS_SQL = with_star("""
+, seeds AS (
+  SELECT 'ORD' || lpad(CAST(i AS VARCHAR), 4, '0') AS orderid,
+         'CUST' || lpad(CAST(i % 1000 + 1 AS VARCHAR), 4, '0') AS customerid,
+         CAST(DATE '2024-01-01' + CAST(i % 365 AS INTEGER) AS DATE) AS orderdate,
+         ['Pending', 'Processing', 'Shipped', 'Delivered', 'Cancelled'][i % 5 + 1] AS orderstatus
+  FROM range(1, 5001) r(i))
+SELECT orderid, customerid, orderdate, orderstatus FROM order_status
+UNION ALL
+SELECT * FROM seeds WHERE orderid NOT IN (SELECT orderid FROM order_status)
+""")

@@ -199,3 +199,56 @@ def with_star(body: str) -> str:
     if body.startswith(","):
         return f"WITH {STAR_CTES}{body}"
     return f"WITH {STAR_CTES}\n{body}"
+
+
+def round1(x: str) -> str:
+    """Round a double to one place half away from zero on its shortest
+    decimal form, as Spark's ``round`` does."""
+    return f"CAST(round(CAST({x} AS DECIMAL(38,10)), 1) AS DOUBLE)"
+
+
+RUNS_CTE = """
+steps AS (SELECT DISTINCT * FROM step_runs),
+run_rollup AS (
+  SELECT pipeline_id, run_id, min(start_time) AS start_time,
+         arg_max(start_time + to_microseconds(CAST(duration_seconds * 1000000 AS BIGINT)), start_time) AS end_time,
+         count(*) AS steps_executed, count(*) FILTER (WHERE status = 'failed') AS critical_issues,
+         coalesce(list_sort(list(error) FILTER (WHERE error <> '')), []::VARCHAR[]) AS errors
+  FROM steps GROUP BY pipeline_id, run_id),
+runs AS (
+  SELECT pipeline_id, run_id, start_time, end_time,
+         (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS total_duration_seconds,
+         steps_executed, CASE WHEN critical_issues > 0 THEN 'failed' ELSE 'success' END AS status,
+         CASE WHEN critical_issues > 0 THEN 0 ELSE 100 END AS quality_score, critical_issues, errors
+  FROM run_rollup),
+recent AS (
+  SELECT pipeline_id, run_id,
+         CAST(row_number() OVER (PARTITION BY pipeline_id ORDER BY start_time DESC, run_id DESC) AS INTEGER) AS run_rank,
+         start_time, status, total_duration_seconds
+  FROM runs
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id ORDER BY start_time DESC, run_id DESC) <= 10),
+latest AS (
+  SELECT pipeline_id, run_id, start_time FROM runs
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id ORDER BY start_time DESC, run_id DESC) = 1),
+staleness AS (
+  SELECT pipeline_id, max(start_time) AS last_run,
+         (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(max(start_time))) / 1e6 / 3600.0 AS hours
+  FROM runs GROUP BY pipeline_id),
+completeness AS (
+  SELECT l.pipeline_id, l.run_id, coalesce(f.n, 0) AS analytics_files,
+         CASE WHEN coalesce(f.n, 0) > 5 THEN 'ok' ELSE 'warning' END AS status
+  FROM latest l LEFT JOIN (SELECT pipeline_id, run_id, count(DISTINCT query_name) AS n FROM report_outputs
+                           GROUP BY pipeline_id, run_id) f
+    ON l.pipeline_id = f.pipeline_id AND l.run_id = f.run_id),
+anomaly_stats AS (
+  SELECT pipeline_id, count(*) AS runs_, count(*) FILTER (WHERE status = 'success') AS ok_,
+         avg(total_duration_seconds) FILTER (WHERE status = 'success') AS mean_,
+         coalesce(stddev_samp(total_duration_seconds) FILTER (WHERE status = 'success'), 0.0) AS sd_,
+         coalesce(max(total_duration_seconds) FILTER (WHERE run_rank = 1 AND status = 'success'), 0.0) AS latest_
+  FROM recent GROUP BY pipeline_id
+  HAVING count(*) >= 2 AND count(*) FILTER (WHERE status = 'success') >= 1),
+anomaly AS (
+  SELECT *, abs(latest_ - mean_) > 3 * sd_ AS anomaly_detected,
+         CASE WHEN abs(latest_ - mean_) > 3 * sd_ THEN 'anomaly_detected' ELSE 'ok' END AS status
+  FROM anomaly_stats)
+"""
