@@ -19,6 +19,7 @@ skips the stages its log already records as successful.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import time
 from collections.abc import Callable
 
@@ -29,6 +30,7 @@ from ledgerline.plans import checks, jobs, warehouse
 from ledgerline.sources.files import read_json_documents, write_json
 from ledgerline.sources.staging import SALES_TABLES, read_table
 from ledgerline.operators import runlog
+from ledgerline.session import work_folder
 
 STAGES = ["data_generation", "ingestion_staging", "data_quality", "staging_to_production",
           "warehouse_load", "analytics_generation"]
@@ -88,17 +90,18 @@ def _run_stages(spark: SparkSession, folder: str, target: str, pipeline_id: str,
             except Exception as exc:
                 error = f"{type(exc).__name__}: {exc}"[:2000]
         status = "failed" if error else "success"
-        duration = round(time.perf_counter() - t0, 2)
+        duration = decimal.Decimal(f"{time.perf_counter() - t0:.2f}")
         _record(spark, target, (pipeline_id, run_id, name, STAGES.index(name) + 1, started, status,
                                 duration, error, attempts, f"{target}/{run_id}/{name}"))
         if status == "failed":
             return
 
 
-def daily_etl_run(spark: SparkSession, folder: str, target: str, pipeline_id: str = "ledgerline",
+def daily_etl_run(spark: SparkSession, folder: str, target: str | None = None, pipeline_id: str = "ledgerline",
                   run_start: dt.datetime | None = None, fail_stage: str | None = None) -> DataFrame:
     """Run all six stages once and return the run's step records.
     ``fail_stage`` makes that stage fail every attempt (for drills)."""
+    target = target or work_folder(spark, "daily-run")
     run_start = run_start or dt.datetime.now()
     run_id = run_start.strftime("PIPE_%Y%m%d_%H%M%S")
     _run_stages(spark, folder, target, pipeline_id, run_id, STAGES, fail_stage)
@@ -138,10 +141,11 @@ RUN_REPORT_SCHEMA = (
     "critical_issues bigint, errors array<string>")
 
 
-def json_run_reports(spark: SparkSession, folder: str, target: str) -> DataFrame:
+def json_run_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write each run's roll-up as a JSON document and each step as a stage
     report, then read the folder of run reports back with a declared schema,
     skipping unreadable files and documents without their key fields."""
+    target = target or work_folder(spark, "run-reports")
     steps = read_table(spark, folder, "step_runs")
     write_json(steps, f"{target}/stage_reports", mode="append")
     write_json(runlog.run_summary(steps), f"{target}/run_reports", mode="append")
