@@ -87,9 +87,7 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     """Per calendar month with sales: revenue, orders, revenue per order and
     distinct buyers. Lines are first combined per order, so the month level
     needs a single distinct count."""
-    orders = lines.groupBy("orderid").agg(
-        F.first("orderdate").alias("orderdate"), F.first("customerid").alias("customerid"),
-        _money_sum().alias("_rev"))
+    orders = lines.groupBy("orderid", "orderdate", "customerid").agg(_money_sum().alias("_rev"))
     return (
         orders.groupBy(F.date_format("orderdate", "yyyy-MM").alias("year_month"))
         .agg(_money_sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("total_transactions"),
@@ -173,8 +171,10 @@ def geographic_analysis(lines: DataFrame, k: int = 10) -> DataFrame:
 def customer_lifetime_value(lines: DataFrame, as_of: str = "2026-01-01", k: int = 10) -> DataFrame:
     """The k customers with the highest total spend, with orders, tenure in
     days at ``as_of`` and average order value."""
-    grouped = lines.groupBy("customerid").agg(
-        F.first("fullname").alias("full_name"), F.first("registrationdate").alias("_reg"),
+    # Name and registration date depend on the customer id alone, so grouping
+    # by them as well keeps one group per customer.
+    grouped = lines.groupBy("customerid", F.col("fullname").alias("full_name"),
+                            F.col("registrationdate").alias("_reg")).agg(
         _money_sum().alias("_spent"), F.count_distinct("orderid").alias("transaction_count"))
     return (
         grouped.orderBy(F.desc("_spent"), F.asc("customerid")).limit(k)

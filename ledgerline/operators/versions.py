@@ -4,27 +4,32 @@ Staging files carry every delivered version of a record, stamped with
 ``loaded_at``. The current version of a record is the one with the greatest
 ``loaded_at`` for its id; rows equal in id and ``loaded_at`` are copies.
 
-Both directions are computed as a grouped ``max``/``min`` over a struct that
-starts with ``loaded_at``, so Spark aggregates partially on each map task
-before the shuffle: an id delivered millions of times is reduced locally and
-never lands whole on one task.
+Both directions rank the versions of each id with ``row_number`` and keep the
+first. Spark plans a filter on ``row_number() = 1`` as a partial group limit
+on each map task before the shuffle, so an id delivered millions of times is
+cut to one row per task locally and never lands whole on one task; the
+ranking sorts rather than buffering whole rows in an aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    """One row per ``key``: the first row in ``order``."""
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
+
+
 def _pick_version(df: DataFrame, key: str, version: str, newest: bool) -> DataFrame:
     others = [c for c in df.columns if c not in (key, version)]
-    packed = F.struct(F.col(version).alias(version), *[F.col(c) for c in others])
-    agg = F.max(packed) if newest else F.min(packed)
-    return (
-        df.groupBy(key).agg(agg.alias("_v"))
-        .select(F.col(key), *[F.col(f"_v.{c}").alias(c) for c in [version, *others]])
-        .select(*df.columns)
-    )
+    lead = F.desc(version) if newest else F.asc(version)
+    # Rows equal in key and version are copies; the other columns only make
+    # the pick deterministic should that ever not hold.
+    return first_per_key(df, key, [lead, *[F.asc(c) for c in others]])
 
 
 def latest_by_key(df: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
@@ -51,8 +56,11 @@ def current_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    """Line items with exact repeats removed: one row per ``itemid``."""
-    return items.dropDuplicates(["itemid"])
+    """Line items with exact repeats removed: one row per ``itemid``.
+
+    Rows equal in ``itemid`` are copies, so a hash ``distinct`` over whole
+    rows gives one row per item and combines repeats on each map task."""
+    return items.distinct()
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import dense_keys
 from ledgerline.functions.money import round_div
+from ledgerline.operators.versions import first_per_key
 
 CALENDAR_START = "2024-01-01"
 CALENDAR_END = "2026-12-31"
@@ -112,9 +113,7 @@ def unique_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the first row in ``order`` (the row a dense key
     over ``[key, *order]`` would number first)."""
     rest = [c for c in df.columns if c not in (key, *order)]
-    packed = F.struct(*[F.col(c) for c in [*order, *rest]])
-    return df.groupBy(key).agg(F.min(packed).alias("_u")).select(
-        key, *[F.col(f"_u.{c}").alias(c) for c in [*order, *rest]])
+    return first_per_key(df, key, [F.asc(c) for c in [*order, *rest]])
 
 
 def customer_lookup(customers: DataFrame) -> DataFrame:
