@@ -42,13 +42,14 @@ def _name(seed: int, i, field: str):
     return F.concat(draw_choice(seed, i, field + "a", NAME_STARTS), draw_choice(seed, i, field + "b", NAME_ENDS))
 
 
-def gen_customers(spark: SparkSession, n: int, seed: int = 42, as_of: str = "2026-01-01") -> DataFrame:
+def gen_customers(spark: SparkSession, n: int, seed: int = 42, as_of: str = "2026-01-01",
+                  partitions: int | None = None) -> DataFrame:
     i = F.col("id")
     first, last = _name(seed, i, "first"), _name(seed, i, "last")
     phone = F.format_string("%d%09d", draw_int(seed, i, "phone1", 6, 9),
                             (draw(seed, i, "phone2") % F.lit(1_000_000_000)))
     place = draw_int(seed, i, "place", 0, len(STATES) - 1)
-    return spark.range(1, n + 1).select(
+    return spark.range(1, n + 1, numPartitions=partitions).select(
         F.format_string("CUST%04d", i).alias("customerid"),
         first.alias("firstname"), last.alias("lastname"),
         F.concat(F.lower(first), F.lit("."), F.lower(last), i.cast("string"), F.lit("@example.com")).alias("email"),
@@ -61,14 +62,14 @@ def gen_customers(spark: SparkSession, n: int, seed: int = 42, as_of: str = "202
     )
 
 
-def gen_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+def gen_products(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
     i = F.col("id")
     pair = draw_int(seed, i, "category", 1, len(CATEGORY_PAIRS))
     cats = F.array(*[F.lit(c) for c, _ in CATEGORY_PAIRS])
     subs = F.array(*[F.lit(s) for _, s in CATEGORY_PAIRS])
     price = (draw(seed, i, "price") % F.lit(495_001) + 5_000).cast("decimal(12,0)") / 100
     share = draw_int(seed, i, "cost", 51, 89)
-    return spark.range(1, n + 1).select(
+    return spark.range(1, n + 1, numPartitions=partitions).select(
         F.format_string("PROD%04d", i).alias("productid"),
         F.concat_ws(" ", draw_choice(seed, i, "word", PRODUCT_WORDS),
                     draw_choice(seed, i, "noun", PRODUCT_NOUNS), i.cast("string")).alias("productname"),
@@ -87,7 +88,7 @@ def _numbered(df: DataFrame, key: str, ordinal: str) -> DataFrame:
 
 
 def gen_transactions(spark: SparkSession, n: int, customers: DataFrame, seed: int = 42,
-                     as_of: str = "2026-01-01") -> DataFrame:
+                     as_of: str = "2026-01-01", partitions: int | None = None) -> DataFrame:
     """n headers, each for a customer drawn uniformly from ``customers``;
     totals stay 0.00 until :func:`ledgerline.operators.transactions.transaction_totals`."""
     i = F.col("id")
@@ -97,7 +98,7 @@ def gen_transactions(spark: SparkSession, n: int, customers: DataFrame, seed: in
                            draw_int(seed, i, "s", 0, 59))
     address = F.format_string("%d %s Road, %s", draw_int(seed, i, "house", 1, 999),
                               draw_choice(seed, i, "street", STREETS), draw_choice(seed, i, "city", CITIES))
-    headers = spark.range(1, n + 1).select(
+    headers = spark.range(1, n + 1, numPartitions=partitions).select(
         F.format_string("TXN%05d", i).alias("transactionid"),
         (F.lit(1) + draw(seed, i, "customer") % m).alias("_ord"),
         F.date_sub(F.lit(as_of).cast("date"), draw_int(seed, i, "date", 0, 365)).alias("transactiondate"),

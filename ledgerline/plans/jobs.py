@@ -20,6 +20,7 @@ from ledgerline.plans import reports as report_plans
 from ledgerline.plans.checks import raw_sales, star_tables
 from ledgerline.plans.star import SalesStar
 from ledgerline.session import work_folder
+from ledgerline.sources.files import read_json_documents, write_json
 from ledgerline.sources.staging import SalesTables
 from ledgerline.sources.store import TableStore
 
@@ -123,7 +124,7 @@ def analytics_export(spark: SparkSession, folder: str, target: str | None = None
         F.lit(total_seconds).alias("total_seconds"),
         F.collect_list(F.struct(*manifest.columns)).alias("reports"),
     )
-    summary.coalesce(1).write.json(f"{root}/manifest_{stamp}")
+    write_json(summary.coalesce(1), f"{root}/manifest_{stamp}")
     return manifest
 
 
@@ -169,9 +170,8 @@ def quality_check_report(spark: SparkSession, folder: str, target: str | None =
     totals = _fused_family_totals(spark, folder, star)
     report = quality.quality_report(totals)
     root = target or work_folder(spark, "quality")
-    stored = report.coalesce(1)
-    stored.write.mode("append").json(f"{root}/quality_report")
-    return spark.read.schema(report.schema).json(f"{root}/quality_report")
+    write_json(report.coalesce(1), f"{root}/quality_report", mode="append")
+    return read_json_documents(spark, f"{root}/quality_report", report.schema, ["family"])
 
 
 def etl_health_monitor(spark: SparkSession, folder: str, target: str | None = None,
@@ -191,5 +191,5 @@ def etl_health_monitor(spark: SparkSession, folder: str, target: str | None = No
         F.first("health_score").alias("health_score"),
         F.collect_list(F.struct("check_name", "status", "alert")).alias("checks"),
     ).withColumn("generated_at", F.lit(_run_stamp()).cast("timestamp_ntz"))
-    report.write.mode("append").partitionBy("pipeline_id").json(f"{root}/monitoring_reports")
+    write_json(report, f"{root}/monitoring_reports", mode="append", partition_by=["pipeline_id"])
     return checks
