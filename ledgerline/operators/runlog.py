@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.keys import dense_keys
+
 TIMEOUT_SUFFIX = "TIMEOUT after 120s"
 STALE_AFTER_HOURS = 25
 MIN_REPORT_FILES = 5
@@ -203,16 +205,27 @@ def step_duration_quantiles(steps: DataFrame, accuracy: int = 10000) -> DataFram
 def load_volume_anomaly(loads: DataFrame, window: int = 30, sigma: float = 3.0) -> DataFrame:
     """Loads whose output row count is more than ``sigma`` sample deviations
     from the mean of the same pipeline's and table's ``window`` earlier loads
-    (at least two earlier loads needed)."""
-    w = (Window.partitionBy("pipeline_id", "table_name").orderBy("loaded_at", "run_id")
-         .rowsBetween(-window, -1))
+    (at least two earlier loads needed).
+
+    Loads are numbered consecutively in (pipeline, table, load time, run)
+    order with dense keys, so the ``window`` loads before load k are keys
+    k - window .. k - 1 of the same pipeline and table. Each load hands its
+    count to the ``window`` loads after it and every load then aggregates at
+    most ``window`` values: no window runs over a whole pipeline's history in
+    one task, however many loads one pipeline has.
+    """
+    numbered = dense_keys(loads.select("pipeline_id", "table_name", "run_id", "loaded_at", "output_rows"),
+                          ["pipeline_id", "table_name", "loaded_at", "run_id"], "_k")
+    handed = numbered.select(
+        "pipeline_id", "table_name", F.col("output_rows").cast("double").alias("_x"),
+        F.explode(F.sequence(F.col("_k") + 1, F.col("_k") + window)).alias("_k"))
+    baseline = handed.groupBy("_k", "pipeline_id", "table_name").agg(
+        F.count("_x").alias("_n"), F.avg("_x").alias("baseline_mean"),
+        F.stddev_samp("_x").alias("baseline_stddev"))
     x = F.col("output_rows").cast("double")
-    stats = loads.select(
-        "pipeline_id", "table_name", "run_id", "output_rows",
-        F.count(x).over(w).alias("_n"), F.avg(x).over(w).alias("baseline_mean"),
-        F.stddev_samp(x).over(w).alias("baseline_stddev"),
+    return (
+        numbered.join(baseline, ["_k", "pipeline_id", "table_name"])
+        .filter((F.col("_n") >= 2) & (F.abs(x - F.col("baseline_mean")) > sigma * F.col("baseline_stddev")))
+        .select("pipeline_id", "table_name", "run_id", F.col("output_rows").cast("bigint"),
+                "baseline_mean", "baseline_stddev")
     )
-    return stats.filter(
-        (F.col("_n") >= 2) & (F.abs(x - F.col("baseline_mean")) > sigma * F.col("baseline_stddev"))
-    ).select("pipeline_id", "table_name", "run_id", F.col("output_rows").cast("bigint"),
-             "baseline_mean", "baseline_stddev")

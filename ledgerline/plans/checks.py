@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import (cleanse, conform, constraints, generate, identity, orders, quality,
                                   runlog, sketches, transactions, versions)
 from ledgerline.plans.star import SalesStar
+from ledgerline.session import cut_lineage
 from ledgerline.plans.star_sql import RUNS_CTE, round1, space_trim, with_star
 from ledgerline.sources.staging import SALES_TABLES, SalesTables, read_table
 
@@ -124,8 +125,7 @@ def dq_item_ranges(spark, folder):
 
 
 def star_tables(star: SalesStar) -> dict[str, DataFrame]:
-    return {"fact": star.fact_orders, "dim_customers": star.dim_customers,
-            "dim_orders": star.dim_orders, "dim_date": star.dim_date}
+    return star.materialised()
 
 
 def dq_fact_orphans(spark, folder):
@@ -134,12 +134,13 @@ def dq_fact_orphans(spark, folder):
 
 
 def dq_fact_ranges(spark, folder):
-    return quality.dq_fact_ranges(SalesStar(spark, folder).fact_orders)
+    return quality.dq_fact_ranges(star_tables(SalesStar(spark, folder))["fact"])
 
 
 def dq_score(spark, folder):
     star = SalesStar(spark, folder)
-    return quality.dq_score(quality.family_totals(raw_sales(spark, folder), star_tables(star)))
+    totals = cut_lineage(quality.family_totals(raw_sales(spark, folder), star_tables(star)))
+    return quality.dq_score(totals)
 
 
 def staging_constraint_violations(spark, folder):

@@ -19,7 +19,7 @@ from ledgerline.operators import cleanse, conform, constraints, quality, runlog
 from ledgerline.plans import reports as report_plans
 from ledgerline.plans.checks import raw_sales, star_tables
 from ledgerline.plans.star import SalesStar
-from ledgerline.session import work_folder
+from ledgerline.session import cut_lineage, work_folder
 from ledgerline.sources.files import read_json_documents, write_json
 from ledgerline.sources.staging import SalesTables
 from ledgerline.sources.store import TableStore
@@ -167,7 +167,7 @@ def quality_check_report(spark: SparkSession, folder: str, target: str | None =
     included), score and grade the data, write the report as JSON and return
     it. A low score never raises."""
     star = SalesStar(spark, folder) if include_warehouse else None
-    totals = _fused_family_totals(spark, folder, star)
+    totals = cut_lineage(_fused_family_totals(spark, folder, star))
     report = quality.quality_report(totals)
     root = target or work_folder(spark, "quality")
     write_json(report.coalesce(1), f"{root}/quality_report", mode="append")
