@@ -307,22 +307,8 @@ FROM cleansed_products
 FILTER_TRANSACTIONS_SQL = with_star("SELECT * EXCLUDE (loaded_at) FROM current_tx WHERE totalamount > 0")
 FILTER_ITEMS_SQL = with_star("SELECT * EXCLUDE (loaded_at) FROM distinct_items WHERE quantity > 0")
 
-CONFORM_CUSTOMERS_SQL = with_star(f"""
-SELECT {space_trim('customerid')} AS customerid, {space_trim('firstname')} AS firstname,
-       {space_trim('lastname')} AS lastname, lower({space_trim('email')}) AS email, {space_trim('phone')} AS phone,
-       registrationdate, {space_trim('city')} AS city, {space_trim('state')} AS state,
-       {space_trim('country')} AS country, agegroup
-FROM current_customers WHERE customerid IS NOT NULL
-""")
-
-CONFORM_PRODUCTS_SQL = with_star(f"""
-SELECT {space_trim('productid')} AS productid, {space_trim('productname')} AS productname,
-       {space_trim('category')} AS category, coalesce({space_trim('subcategory')}, 'Unknown') AS subcategory,
-       price, cost, {space_trim('brand')} AS brand,
-       CAST(CASE WHEN stockquantity IS NULL OR stockquantity < 0 THEN 0 ELSE stockquantity END AS INTEGER) AS stockquantity,
-       {space_trim('supplierid')} AS supplierid
-FROM current_products WHERE productid IS NOT NULL
-""")
+CONFORM_CUSTOMERS_SQL = with_star("SELECT * FROM conformed_customers")
+CONFORM_PRODUCTS_SQL = with_star("SELECT * FROM conformed_products")
 
 CONFORM_TRANSACTIONS_SQL = with_star("SELECT * FROM conformed_tx")
 CONFORM_ITEMS_SQL = with_star("SELECT * FROM conformed_items")
@@ -427,7 +413,7 @@ SELECT missing_customer, missing_order, missing_date, missing_customer + missing
 
 DQ_FACT_RANGES_SQL = with_star(_FACT_CHECKS + "SELECT * FROM fr")
 
-DQ_SCORE_SQL = with_star(_FACT_CHECKS + f"""
+QUALITY_CTES = _FACT_CHECKS + f"""
 , o AS (
   SELECT
     (SELECT count(*) FROM stg_transactions t WHERE NOT EXISTS
@@ -438,22 +424,29 @@ DQ_SCORE_SQL = with_star(_FACT_CHECKS + f"""
        (SELECT 1 FROM stg_products p WHERE p.productid = i.productid)) AS i_p),
 n AS (SELECT sum(null_count) AS nulls FROM ({DQ_NULLS_SQL})),
 dup AS (SELECT sum(duplicate_keys) AS duplicates FROM ({DQ_DUPLICATES_SQL})),
-r AS (SELECT ({DQ_PRODUCT_RANGES_SQL}) + ({DQ_ITEM_RANGES_SQL}) AS staging_ranges),
+pr AS ({DQ_PRODUCT_RANGES_SQL}),
+ir AS ({DQ_ITEM_RANGES_SQL}),
 c AS (
   SELECT CAST(o.t_c + o.i_t + o.i_p + fo.missing_customer + fo.missing_order + fo.missing_date AS BIGINT) AS orphans,
          CAST(n.nulls AS BIGINT) AS nulls,
-         CAST(r.staging_ranges + fr.negative_quantity + fr.negative_price + fr.total_mismatch AS BIGINT) AS ranges,
+         CAST(pr.violations + ir.violations + fr.negative_quantity + fr.negative_price + fr.total_mismatch AS BIGINT)
+           AS ranges,
          CAST(dup.duplicates AS BIGINT) AS duplicates
-  FROM o, fo, fr, n, dup, r)
-SELECT *, greatest(100.0 - least(2.0 * orphans, 40.0) - least(0.5 * nulls, 30.0) - least(0.5 * ranges, 20.0)
-                   - least(CAST(duplicates AS DOUBLE), 10.0), 0.0) AS score
-FROM c
-""")
+  FROM o, fo, fr, n, dup, pr, ir),
+score AS (
+  SELECT *, greatest(100.0 - least(2.0 * orphans, 40.0) - least(0.5 * nulls, 30.0) - least(0.5 * ranges, 20.0)
+                     - least(CAST(duplicates AS DOUBLE), 10.0), 0.0) AS score
+  FROM c)
+"""
+
+DQ_SCORE_SQL = with_star(QUALITY_CTES + "SELECT * FROM score")
 
 
-def _violation_sql() -> str:
+def violation_sql(relations: dict[str, str]) -> str:
+    """(table_name, rule, column_name, violations) of the production
+    constraints, for the relation named for each table."""
     parts = []
-    for table, raw in _RAW.items():
+    for table, raw in relations.items():
         for c in constraints.NOT_NULL[table]:
             parts.append(f"SELECT '{table}', 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {raw}")
         k = constraints.PRIMARY_KEY[table]
@@ -470,12 +463,14 @@ def _violation_sql() -> str:
         ("transactionitems", "discountpercentage", "discountpercentage < 0 OR discountpercentage > 100"),
     ]
     for table, c, rule in checks:
-        parts.append(f"SELECT '{table}', 'check', '{c}', count(*) FILTER (WHERE {rule}) FROM {_RAW[table]}")
+        if table in relations:
+            parts.append(f"SELECT '{table}', 'check', '{c}', count(*) FILTER (WHERE {rule}) FROM {relations[table]}")
     body = "\nUNION ALL\n".join(parts)
-    return f"SELECT col0 AS table_name, col1 AS rule, col2 AS column_name, CAST(col3 AS BIGINT) AS violations FROM ({body}) t(col0, col1, col2, col3)"
+    return (f"SELECT col0 AS table_name, col1 AS rule, col2 AS column_name, CAST(col3 AS BIGINT) AS violations "
+            f"FROM ({body}) t(col0, col1, col2, col3)")
 
 
-STAGING_CONSTRAINT_VIOLATIONS_SQL = _violation_sql()
+STAGING_CONSTRAINT_VIOLATIONS_SQL = violation_sql(_RAW)
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"

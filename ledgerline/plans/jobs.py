@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleanse, conform, constraints, quality, runlog
 from ledgerline.plans import reports as report_plans
 from ledgerline.plans.checks import raw_sales, star_tables
+from ledgerline.plans.checks import QUALITY_CTES, violation_sql
 from ledgerline.plans.star import SalesStar
+from ledgerline.plans.star_sql import RUNS_CTE, with_star
 from ledgerline.session import cut_lineage, work_folder
 from ledgerline.sources.files import read_json_documents, write_json
 from ledgerline.sources.staging import SalesTables
@@ -193,3 +195,72 @@ def etl_health_monitor(spark: SparkSession, folder: str, target: str | None = No
     ).withColumn("generated_at", F.lit(_run_stamp()).cast("timestamp_ntz"))
     write_json(report, f"{root}/monitoring_reports", mode="append", partition_by=["pipeline_id"])
     return checks
+
+
+# ---------------------------------------------------------------- DuckDB statements of the job summaries
+
+_LOAD_RULE_TABLES = {"customers": "cleansed_customers", "products": "cleansed_products"}
+
+CLEANSE_TO_PRODUCTION_SQL = with_star(f"""
+, v AS ({violation_sql(_LOAD_RULE_TABLES)}),
+bad AS (SELECT table_name, sum(violations) AS bad FROM v GROUP BY table_name),
+n AS (SELECT 'customers' AS table_name, count(*) AS n FROM cleansed_customers
+      UNION ALL SELECT 'products', count(*) FROM cleansed_products)
+SELECT n.table_name, n.n AS input_rows, CASE WHEN bad.bad = 0 THEN n.n ELSE 0 END AS output_rows,
+       CASE WHEN bad.bad = 0 THEN 0 ELSE n.n END AS filtered_rows,
+       CASE WHEN bad.bad = 0 THEN 'loaded' ELSE 'rejected' END AS status
+FROM n JOIN bad ON n.table_name = bad.table_name
+""")
+
+_CONFORMED = {"customers": "conformed_customers", "products": "conformed_products",
+              "transactions": "conformed_tx", "transactionitems": "conformed_items"}
+
+CONFORM_TO_PRODUCTION_SQL = with_star(f"""
+, v AS ({violation_sql(_CONFORMED)}),
+bad AS (SELECT table_name, sum(violations) AS bad FROM v GROUP BY table_name),
+n AS (SELECT 'customers' AS table_name, (SELECT count(*) FROM current_customers) AS input_rows,
+             (SELECT count(*) FROM conformed_customers) AS conformed_rows
+      UNION ALL SELECT 'products', (SELECT count(*) FROM current_products), (SELECT count(*) FROM conformed_products)
+      UNION ALL SELECT 'transactions', (SELECT count(*) FROM current_tx), (SELECT count(*) FROM conformed_tx)
+      UNION ALL SELECT 'transactionitems', (SELECT count(*) FROM distinct_items),
+                       (SELECT count(*) FROM conformed_items))
+SELECT n.table_name, n.input_rows, n.conformed_rows,
+       CASE WHEN bad.bad = 0 THEN n.conformed_rows ELSE 0 END AS output_rows,
+       CASE WHEN bad.bad = 0 THEN 'loaded' ELSE 'rejected' END AS status
+FROM n JOIN bad ON n.table_name = bad.table_name
+""")
+
+QUALITY_CHECK_REPORT_SQL = with_star(QUALITY_CTES + """
+, families AS (
+  SELECT 'nulls' AS family, CAST(n.nulls AS BIGINT) AS total FROM n
+  UNION ALL SELECT 'duplicates', CAST(dup.duplicates AS BIGINT) FROM dup
+  UNION ALL SELECT 'orphans', CAST(o.t_c + o.i_t + o.i_p AS BIGINT) FROM o
+  UNION ALL SELECT 'product_ranges', CAST(pr.violations AS BIGINT) FROM pr
+  UNION ALL SELECT 'item_ranges', CAST(ir.violations AS BIGINT) FROM ir
+  UNION ALL SELECT 'fact_orphans', CAST(missing_customer + missing_order + missing_date AS BIGINT) FROM fo
+  UNION ALL SELECT 'fact_ranges', CAST(negative_quantity + negative_price + total_mismatch AS BIGINT) FROM fr)
+SELECT f.family, f.total, CASE WHEN f.total = 0 THEN 'passed' ELSE 'failed' END AS status,
+       s.score AS quality_score,
+       CASE WHEN s.score >= 95 THEN 'A' WHEN s.score >= 85 THEN 'B' WHEN s.score >= 70 THEN 'C'
+            WHEN s.score >= 50 THEN 'D' ELSE 'F' END AS grade
+FROM families f, score s
+""")
+
+ETL_HEALTH_MONITOR_SQL = f"""WITH {RUNS_CTE}
+, w AS (
+  SELECT pipeline_id, count(*) FILTER (WHERE status IN ('warning', 'anomaly_detected')) AS warnings
+  FROM (SELECT pipeline_id, status FROM completeness UNION ALL SELECT pipeline_id, status FROM anomaly)
+  GROUP BY pipeline_id),
+hs AS (
+  SELECT s.pipeline_id,
+         greatest(0, 100 - 25 * CASE WHEN s.hours < 25 THEN 0 ELSE 1 END - 10 * coalesce(w.warnings, 0)) AS health_score
+  FROM staleness s LEFT JOIN w ON s.pipeline_id = w.pipeline_id),
+c AS (
+  SELECT pipeline_id, 'last_execution' AS check_name, CASE WHEN hours < 25 THEN 'ok' ELSE 'critical' END AS status
+  FROM staleness
+  UNION ALL SELECT pipeline_id, 'data_freshness', status FROM completeness
+  UNION ALL SELECT pipeline_id, 'data_volumes', 'ok' FROM latest
+  UNION ALL SELECT pipeline_id, 'execution_trends', status FROM anomaly)
+SELECT c.pipeline_id, c.check_name, c.status, c.status = 'critical' AS alert, hs.health_score
+FROM c LEFT JOIN hs ON c.pipeline_id = hs.pipeline_id
+"""

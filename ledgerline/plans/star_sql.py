@@ -108,6 +108,19 @@ cleansed_products AS (
 product_catalogue AS (
   SELECT DISTINCT ON (productid) * FROM cleansed_products
   ORDER BY productid, {_nulls_first(['productname', 'category', 'subcategory', 'price', 'cost', 'brand', 'stockquantity', 'supplierid'])}),
+conformed_customers AS (
+  SELECT {space_trim('customerid')} AS customerid, {space_trim('firstname')} AS firstname,
+         {space_trim('lastname')} AS lastname, lower({space_trim('email')}) AS email, {space_trim('phone')} AS phone,
+         registrationdate, {space_trim('city')} AS city, {space_trim('state')} AS state,
+         {space_trim('country')} AS country, agegroup
+  FROM current_customers WHERE customerid IS NOT NULL),
+conformed_products AS (
+  SELECT {space_trim('productid')} AS productid, {space_trim('productname')} AS productname,
+         {space_trim('category')} AS category, coalesce({space_trim('subcategory')}, 'Unknown') AS subcategory,
+         price, cost, {space_trim('brand')} AS brand,
+         CAST(CASE WHEN stockquantity IS NULL OR stockquantity < 0 THEN 0 ELSE stockquantity END AS INTEGER) AS stockquantity,
+         {space_trim('supplierid')} AS supplierid
+  FROM current_products WHERE productid IS NOT NULL),
 current_tx AS (
   SELECT * FROM stg_transactions
   QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY loaded_at DESC) = 1),

@@ -182,3 +182,21 @@ def test_status_stream_never_lets_a_late_event_win(spark, scratch):
                           EVENT_SCHEMA, f"{src}/b=2")
     got = {r.orderid: (r.orderstatus, r.event_count) for r in status_stream.streaming_order_status(spark, src, out, ck).collect()}
     assert got == {"O1": ("Shipped", 2), "O2": ("Delivered", 1)}
+
+
+@pytest.mark.parametrize("name", ["cleanse_to_production", "conform_to_production", "quality_check_report",
+                                  "etl_health_monitor"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_job_summary_matches_sql(spark, request, scratch, name, which):
+    from tests.oracle import assert_same, duck
+    folder = request.getfixturevalue(which)
+    sql = getattr(jobs, name.upper() + "_SQL")
+    assert_same(getattr(jobs, name)(spark, folder, scratch), duck(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_warehouse_counts_match_sql(spark, request, scratch, which):
+    from ledgerline.plans import warehouse
+    from tests.oracle import assert_same, duck
+    folder = request.getfixturevalue(which)
+    assert_same(warehouse.warehouse_load(spark, folder, scratch), duck(folder), warehouse.WAREHOUSE_LOAD_SQL)
