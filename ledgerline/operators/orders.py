@@ -36,29 +36,6 @@ def order_status_current(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_status(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert newly computed order statuses into a stored status table.
-
-    Both sides have the columns of :func:`order_status_current`. Per order the
-    row with the later ``status_at`` wins, so a late event never overrides a
-    newer one and re-merging the same rows changes nothing. ``event_count``
-    counts the distinct events seen; when the same events are merged again it
-    is kept, not added, because the incoming count is computed over all events
-    of the order.
-    """
-    both = stored.unionByName(incoming)
-    latest = F.max(F.struct(
-        F.col("status_at"), F.col("orderstatus"), F.col("customerid"), F.col("orderdate")))
-    return both.groupBy("orderid").agg(latest.alias("_l"), F.max("event_count").alias("event_count")).select(
-        "orderid",
-        F.col("_l.customerid").alias("customerid"),
-        F.col("_l.orderdate").alias("orderdate"),
-        F.col("_l.orderstatus").alias("orderstatus"),
-        F.col("_l.status_at").alias("status_at"),
-        F.col("event_count").cast("bigint"),
-    )
-
-
 def order_status_summary(status: DataFrame, current_transactions: DataFrame) -> DataFrame:
     """Orders, matched orders and order value per current status."""
     amounts = current_transactions.select(

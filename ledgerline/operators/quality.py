@@ -58,8 +58,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def duplicate_keys(df: DataFrame, key: str) -> Column:
-    """Number of key values seen in more than one row (not surplus rows)."""
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """The key values seen in more than one row, with their row counts; their
+    number is the duplicate count (key values, not surplus rows)."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
 
 

@@ -10,8 +10,8 @@ from ledgerline.operators import (cleanse, conform, constraints, generate, ident
                                   runlog, sketches, transactions, versions)
 from ledgerline.plans.star import SalesStar
 from ledgerline.session import cut_lineage
-from ledgerline.plans.star_sql import RUNS_CTE, round1, space_trim, with_star
-from ledgerline.sources.staging import SALES_TABLES, SalesTables, read_table
+from ledgerline.plans.star_sql import RUNS_CTE, round1, with_star
+from ledgerline.sources.staging import SALES_TABLES, SCHEMAS, SalesTables, read_table
 
 
 def raw_sales(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -154,7 +154,6 @@ def staging_constraint_violations(spark, folder):
 
 def table_row_counts(spark, folder):
     """Row count of every raw table, repeats and NULL-bearing rows included."""
-    from ledgerline.sources.staging import SCHEMAS
     parts = [read_table(spark, folder, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in SCHEMAS]
     out = parts[0]

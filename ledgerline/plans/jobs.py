@@ -15,14 +15,13 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleanse, conform, constraints, quality, runlog
-from ledgerline.plans import reports as report_plans
+from ledgerline.operators import conform, constraints, exports, quality, runlog
 from ledgerline.plans.checks import raw_sales, star_tables
 from ledgerline.plans.checks import QUALITY_CTES, violation_sql
 from ledgerline.plans.star import SalesStar
 from ledgerline.plans.star_sql import RUNS_CTE, with_star
 from ledgerline.session import cut_lineage, work_folder
-from ledgerline.sources.files import read_json_documents, write_json
+from ledgerline.sources.files import read_json_documents, write_csv, write_json
 from ledgerline.sources.staging import SalesTables
 from ledgerline.sources.store import TableStore
 
@@ -101,21 +100,43 @@ def conform_to_production(spark: SparkSession, folder: str, target: str | None =
     return spark.createDataFrame(rows, CONFORM_SUMMARY)
 
 
+def export_reports(fact: DataFrame, order_ids: DataFrame, customer_ids: DataFrame) -> dict[str, DataFrame]:
+    """The ten exported reports over one order fact, by report name."""
+    return {
+        "top_products": exports.export_top_products(fact, order_ids),
+        "monthly_trend": exports.export_monthly_trend(fact),
+        "customer_segmentation": exports.export_customer_segmentation(fact),
+        "category_performance": exports.export_category_performance(fact),
+        "payment_distribution": exports.export_payment_distribution(fact),
+        "geographic_analysis": exports.export_geographic_analysis(fact),
+        "customer_lifetime_value": exports.export_customer_lifetime_value(fact, customer_ids),
+        "product_profitability": exports.export_product_profitability(fact, order_ids),
+        "day_of_week_pattern": exports.export_day_of_week_pattern(fact),
+        "discount_impact": exports.export_discount_impact(fact),
+    }
+
+
 def analytics_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run the ten exported reports, write each as one CSV file with a header
-    and quoted text, and write a JSON manifest. Returns the manifest."""
+    and quoted text, and write a JSON manifest. Returns the manifest.
+
+    The order fact and the id lists the reports label rows with are stored
+    once in the checkpoint folder, so the ten reports read them instead of
+    rebuilding the star ten times."""
     root = target or work_folder(spark, "analytics")
     stamp = dt.datetime.now().strftime("%Y%m%d_%H%M%S")
+    star = SalesStar(spark, folder)
+    fact = cut_lineage(star.order_fact)
+    order_ids = cut_lineage(star.order_ids)
+    customer_ids = cut_lineage(star.customer_ids)
     rows, started = [], time.perf_counter()
-    for name, build in report_plans.EXPORTED_REPORTS.items():
+    for name, df in export_reports(fact, order_ids, customer_ids).items():
         t0 = time.perf_counter()
-        df = build(spark, folder)
         observed = Observation(f"export_{name}")
         path = f"{root}/{name}_{stamp}"
         # Exported reports are bounded (top 10, bands, weekdays or one row),
         # so one output file per report is cheap.
-        (df.observe(observed, F.count(F.lit(1)).alias("rows")).coalesce(1).write
-         .option("header", True).option("quoteAll", True).option("escape", '"').csv(path))
+        write_csv(df.observe(observed, F.count(F.lit(1)).alias("rows")), path, single_file=True, quote_all=True)
         elapsed = (time.perf_counter() - t0) * 1000.0
         rows.append((name, int(observed.get["rows"]), len(df.columns), path, elapsed))
     manifest = spark.createDataFrame(

@@ -116,18 +116,6 @@ def export_discount_impact(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_discount_impact(SalesStar(spark, folder).order_fact)
 
 
-EXPORTED_REPORTS = {
-    "top_products": export_top_products,
-    "monthly_trend": export_monthly_trend,
-    "customer_segmentation": export_customer_segmentation,
-    "category_performance": export_category_performance,
-    "payment_distribution": export_payment_distribution,
-    "geographic_analysis": export_geographic_analysis,
-    "customer_lifetime_value": export_customer_lifetime_value,
-    "product_profitability": export_product_profitability,
-    "day_of_week_pattern": export_day_of_week_pattern,
-    "discount_impact": export_discount_impact,
-}
 
 
 # ---------------------------------------------------------------- DuckDB statements of the reports

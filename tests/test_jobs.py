@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import runlog
-from ledgerline.plans import checks, jobs, pipeline
+from ledgerline.plans import jobs, pipeline
 from ledgerline.plans.ingest import IngestError, ingest_staging_files
 from ledgerline.sources.staging import read_table
 from ledgerline.sources.store import TableStore

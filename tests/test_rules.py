@@ -7,7 +7,6 @@ import datetime as dt
 import sys
 from decimal import Decimal as D
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import round_div, round_ratio
