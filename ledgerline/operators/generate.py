@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.draws import draw, draw_choice, draw_int
 from ledgerline.functions.keys import dense_keys
 
-# Generated value lists (the reference catalogue of the sales tables).
+# Value lists of the generated sales tables: age groups, country, product
+# category and subcategory pairs, payment methods and discount percentages.
 AGE_GROUPS = ["18-25", "26-35", "36-45", "46-60", "60+"]
 COUNTRY = "India"
 CATEGORY_PAIRS = [
