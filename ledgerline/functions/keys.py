@@ -59,23 +59,24 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str,
 
 
 def keys_for(dimension_ids: DataFrame, id_col: str, targets: DataFrame, target_col: str,
-             key: str) -> DataFrame:
-    """The dense key of a few target ids without numbering the whole dimension.
+             key: str, k: int = 10) -> DataFrame:
+    """The dense key of at most ``k`` target ids without numbering the whole
+    dimension.
 
-    The key of an id is 1 + the number of dimension ids below it, so for a
-    handful of targets (a top-10 report) one scan of the dimension with a
-    conditional count per target replaces the range shuffle of
-    :func:`dense_keys`. ``targets`` must be small (it is broadcast); callers
-    pass the output of a top-k limit.
+    The key of an id is 1 + the number of dimension ids below it. The target
+    ids (the output of a top-k limit, so at most ``k``) become one sorted
+    array through a scalar subquery, and a single aggregate over the
+    dimension counts, for each position of that array, the ids below it: one
+    scan with map-side partial counts, no join and no pairs of rows.
     """
-    t = targets.select(F.col(target_col).alias("_kt")).distinct()
-    below = (
-        dimension_ids.select(F.col(id_col).alias("_kd"))
-        .join(F.broadcast(t), F.col("_kd") < F.col("_kt"))
-        .groupBy("_kt").agg(F.count(F.lit(1)).alias("_kn"))
-    )
+    ids = targets.agg(F.array_sort(F.collect_set(F.col(target_col))).alias("_ids")).scalar()
+    below = dimension_ids.agg(*[
+        F.count_if(F.col(id_col) < F.try_element_at(ids, F.lit(i + 1))).alias(f"_b{i}") for i in range(k)])
+    entries = below.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("_kp"), F.col(f"_b{i}").alias("_kn")) for i in range(k)])))
+    positioned = targets.withColumn("_kp", F.array_position(ids, F.col(target_col)).cast("int"))
     return (
-        targets.join(F.broadcast(below), targets[target_col] == below["_kt"], "left")
+        positioned.join(F.broadcast(entries), "_kp", "left")
         .withColumn(key, (F.coalesce(F.col("_kn"), F.lit(0)) + 1).cast("bigint"))
-        .drop("_kt", "_kn")
+        .drop("_kp", "_kn")
     )

@@ -29,10 +29,10 @@ def test_dense_keys_equal_a_global_row_number_for_any_partition_count(spark):
 def test_key_lookup_matches_numbering(spark, sf001):
     star = SalesStar(spark, sf001)
     dim = star.dim_orders
-    targets = dim.orderBy(F.rand(3)).limit(12).select("orderid")
+    targets = star.order_ids.orderBy(F.xxhash64("orderid")).limit(10)
     got = keys_for(star.order_ids, "orderid", targets, "orderid", "orderkey")
     joined = got.join(dim.select("orderid", F.col("orderkey").alias("want")), "orderid")
-    assert joined.count() == 12 and joined.filter(F.col("orderkey") != F.col("want")).count() == 0
+    assert joined.count() == 10 and joined.filter(F.col("orderkey") != F.col("want")).count() == 0
 
 
 def test_generated_tables_follow_their_laws_and_ignore_partitioning(spark):
