@@ -248,11 +248,13 @@ def agg_product_performance(line_fact: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def dim_customers_history(versions: DataFrame) -> DataFrame:
+def dim_customers_history(versions: DataFrame, keep_load_time: bool = False) -> DataFrame:
     """Type-2 customer dimension: one dated row per delivered version.
 
     ``versions`` holds cleansed customer rows with their ``loaded_at``, exact
-    repeats removed. Keys number versions by customer id, then load time. The
+    repeats removed. Keys number versions by customer id, then load time
+    (``keep_load_time`` also keeps the load time, phone and registration date
+    a stored history needs to be merged again). The
     next version of key k is key k + 1 when it has the same customer id, so the
     end date comes from an equi-join on ``key + 1`` rather than a window per
     customer, which would put all versions of one customer in one task.
@@ -273,4 +275,5 @@ def dim_customers_history(versions: DataFrame) -> DataFrame:
         F.to_date("loaded_at").alias("effectivedate"),
         F.when(has_next, F.to_date("_next_at")).alias("enddate"),
         (~has_next).alias("iscurrent"),
+        *([F.col("loaded_at"), F.col("phone"), F.col("registrationdate")] if keep_load_time else []),
     )

@@ -15,7 +15,7 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import conform, constraints, exports, quality, runlog
+from ledgerline.operators import conform, constraints, exports, quality, runlog, versions
 from ledgerline.plans.checks import raw_sales, star_tables
 from ledgerline.plans.checks import QUALITY_CTES, violation_sql
 from ledgerline.plans.star import SalesStar
@@ -285,3 +285,20 @@ c AS (
 SELECT c.pipeline_id, c.check_name, c.status, c.status = 'critical' AS alert, hs.health_score
 FROM c LEFT JOIN hs ON c.pipeline_id = hs.pipeline_id
 """
+
+
+def insert_if_absent_load(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Append to the customer table stored at ``target`` (Parquet) the
+    delivered customers whose id it does not hold yet, earliest version
+    first; existing rows are never touched, so running it again adds
+    nothing. Returns the rows appended."""
+    incoming = SalesTables(spark, folder).customers
+    try:
+        existing = spark.read.parquet(target)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        existing = incoming.limit(0)
+    additions = cut_lineage(versions.insert_if_absent(existing, incoming, "customerid"))
+    additions.write.mode("append").parquet(target)
+    return additions

@@ -200,3 +200,12 @@ def test_warehouse_counts_match_sql(spark, request, scratch, which):
     from tests.oracle import assert_same, duck
     folder = request.getfixturevalue(which)
     assert_same(warehouse.warehouse_load(spark, folder, scratch), duck(folder), warehouse.WAREHOUSE_LOAD_SQL)
+
+
+def test_insert_if_absent_keeps_existing_rows(spark, sf0001, scratch):
+    target = os.path.join(scratch, "customers")
+    first = jobs.insert_if_absent_load(spark, sf0001, target)
+    stored = spark.read.parquet(target)
+    assert stored.count() == stored.select("customerid").distinct().count() == first.count()
+    assert jobs.insert_if_absent_load(spark, sf0001, target).count() == 0
+    assert spark.read.parquet(target).count() == first.count()
