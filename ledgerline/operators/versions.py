@@ -25,11 +25,10 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
 
 
 def _pick_version(df: DataFrame, key: str, version: str, newest: bool) -> DataFrame:
-    others = [c for c in df.columns if c not in (key, version)]
-    lead = F.desc(version) if newest else F.asc(version)
-    # Rows equal in key and version are copies; the other columns only make
-    # the pick deterministic should that ever not hold.
-    return first_per_key(df, key, [lead, *[F.asc(c) for c in others]])
+    # Rows equal in key and version are copies, so the version alone decides.
+    # Ordering by nothing else lets Catalyst read only the columns a caller
+    # uses.
+    return first_per_key(df, key, [F.desc(version) if newest else F.asc(version)])
 
 
 def latest_by_key(df: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
@@ -58,9 +57,14 @@ def current_transactions(transactions: DataFrame) -> DataFrame:
 def distinct_items(items: DataFrame) -> DataFrame:
     """Line items with exact repeats removed: one row per ``itemid``.
 
-    Rows equal in ``itemid`` are copies, so a hash ``distinct`` over whole
-    rows gives one row per item and combines repeats on each map task."""
-    return items.distinct()
+    Rows equal in ``itemid`` are copies, so grouping by the item's text
+    columns and taking the maximum of its fixed-width ones gives one row per
+    item. All aggregation buffers are fixed-width, so Spark uses hash
+    aggregation with map-side combining, and the values a caller does not use
+    are pruned from the scan."""
+    text = ["itemid", "transactionid", "productid"]
+    rest = [c for c in items.columns if c not in text]
+    return items.groupBy(*text).agg(*[F.max(c).alias(c) for c in rest]).select(*items.columns)
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str,
