@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -59,24 +60,25 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str,
 
 
 def keys_for(dimension_ids: DataFrame, id_col: str, targets: DataFrame, target_col: str,
-             key: str, k: int = 10) -> DataFrame:
-    """The dense key of at most ``k`` target ids without numbering the whole
-    dimension.
+             key: str, max_targets: int = 100) -> DataFrame:
+    """The dense key of the few rows of ``targets`` without numbering the
+    whole dimension.
 
-    The key of an id is 1 + the number of dimension ids below it. The target
-    ids (the output of a top-k limit, so at most ``k``) become one sorted
-    array through a scalar subquery, and a single aggregate over the
-    dimension counts, for each position of that array, the ids below it: one
-    scan with map-side partial counts, no join and no pairs of rows.
+    ``targets`` is the output of a top-k limit, so its rows are taken once
+    (at most ``max_targets`` of them; more is an error). The key of an id is 1
+    + the number of dimension ids below it, which one aggregate over the
+    dimension counts for all targets at once: a single scan with map-side
+    partial counts, no join and no pairs of rows.
     """
-    ids = targets.agg(F.array_sort(F.collect_set(F.col(target_col))).alias("_ids")).scalar()
-    below = dimension_ids.agg(*[
-        F.count_if(F.col(id_col) < F.try_element_at(ids, F.lit(i + 1))).alias(f"_b{i}") for i in range(k)])
-    entries = below.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("_kp"), F.col(f"_b{i}").alias("_kn")) for i in range(k)])))
-    positioned = targets.withColumn("_kp", F.array_position(ids, F.col(target_col)).cast("int"))
-    return (
-        positioned.join(F.broadcast(entries), "_kp", "left")
-        .withColumn(key, (F.coalesce(F.col("_kn"), F.lit(0)) + 1).cast("bigint"))
-        .drop("_kp", "_kn")
-    )
+    spark = targets.sparkSession
+    rows = targets.limit(max_targets + 1).collect()
+    if len(rows) > max_targets:
+        raise ValueError(f"keys_for expects at most {max_targets} target rows")
+    ids = sorted({r[target_col] for r in rows if r[target_col] is not None})
+    counts = []
+    if ids:
+        counts = list(dimension_ids.agg(*[
+            F.count_if(F.col(id_col) < F.lit(t)).alias(f"_b{i}") for i, t in enumerate(ids)]).first())
+    key_of = {t: n + 1 for t, n in zip(ids, counts)}
+    schema = StructType([*targets.schema.fields, StructField(key, LongType())])
+    return spark.createDataFrame([(*r, key_of.get(r[target_col])) for r in rows], schema)
