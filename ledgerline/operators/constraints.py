@@ -32,7 +32,7 @@ MAX_LENGTH = {
 }
 
 
-def _checks(table: str) -> dict[str, Column]:
+def _value_rules(table: str) -> dict[str, Column]:
     def outside(c: str, lo: int, hi: int) -> Column:
         return (F.col(c) < lo) | (F.col(c) > hi)
 
@@ -63,7 +63,7 @@ def constraint_violations(df: DataFrame, table: str) -> DataFrame:
     for c, limit in MAX_LENGTH[table].items():
         aggs.append(F.count_if(F.char_length(F.col(c)) > limit))
         labels.append(("max_length", c))
-    for c, rule in _checks(table).items():
+    for c, rule in _value_rules(table).items():
         aggs.append(F.count_if(rule))
         labels.append(("check", c))
     row = df.agg(*[a.cast("bigint").alias(f"v{i}") for i, a in enumerate(aggs)])
