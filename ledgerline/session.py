@@ -50,3 +50,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir is not set")
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
+    folder and read it back.
+
+    Like a checkpoint it cuts lineage, but the result is an ordinary table
+    scan: later joins shuffle it as they need, which lets adaptive execution
+    split a hot key on either side.
+    """
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
