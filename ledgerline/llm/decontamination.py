@@ -112,3 +112,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return candidates.join(fit, same_key, "left").filter(
         F.coalesce("consistency", F.lit(1.0)) >= least_consistency).select(
         *key, "share", F.coalesce("same", F.lit(True)).alias("verbatim"))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that contain no benchmark item."""
+    leaks = store_table(leaked_items(docs, benchmark, id_col, text_col).select(
+        F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "leaks")
+    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")), "left_anti")

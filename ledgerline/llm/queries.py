@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    boilerplate, credentials, decontamination, fingerprints, mixing, personal_data, sharding, simhash, spans,
+    boilerplate, credentials, decontamination, fingerprints, learning, mixing, personal_data, quality, sharding,
+    simhash, spans, toxicity,
 )
 from ledgerline.session import store_table
 
@@ -75,3 +76,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of a half-edited copy, with their likeness."""
     return fingerprints.edit_sensitivity(_table(spark, folder, "documents"))
+
+
+def _classified(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", learning.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return _classified(toxicity.score_toxicity(docs, labels), 0.5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return _classified(quality.score_quality(docs, labels), 0.3)

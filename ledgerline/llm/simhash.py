@@ -130,3 +130,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = store_table(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-ids")
     groups = store_table(named.join(smallest, "component").select("fingerprint", "component_id"), "groups")
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
+                         max_bits: int = 4) -> DataFrame:
+    """One document of each group: the one with the smallest id. Documents are
+    told apart by id and text, so rows may share an id; of rows equal in both,
+    one stays."""
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = store_table(near_duplicates(keyed, "_key", text_col, shingle_words, max_bits), "near-duplicates")
+    copies = groups.filter(F.col("_key") != F.col("component_id")).select("_key").distinct()
+    repeated = store_table(groups.groupBy("_key").count().filter(F.col("count") > 1).select("_key"), "repeated-rows")
+    kept = keyed.join(copies, "_key", "left_anti")
+    single = kept.join(repeated, "_key", "left_anti")
+    return single.union(kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)
