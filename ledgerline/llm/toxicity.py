@@ -37,8 +37,10 @@ END, SKIP = 31, 255
 SUBSEQUENCES = 32 ** 4
 #: Characters read at a time, and how far pieces of one text overlap.
 PIECE, OVERLAP = 1 << 20, 1000
+#: Symbols whose subsequences are looked up at a time.
+LOOKUP = 1 << 16
 #: Snippets of each class that a turn learns from, beside each clean text's worst.
-LEARNED = 3000
+LEARNED = 2000
 
 #: How far the first, second and third letter of a subsequence stand before the fourth.
 STEPS = [(c, b, a) for a in range(1, SPAN) for b in range(a + 1, SPAN) for c in range(b + 1, SPAN)]
@@ -89,15 +91,15 @@ STEP_WEIGHTS = np.array([DECAY ** first for first, _, _ in STEPS], dtype=np.floa
 def snippet_margins(symbols: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Margin of the snippet that ends at each symbol."""
     margins = np.zeros(len(symbols), dtype=np.float32)
-    for start in range(0, len(symbols), PIECE):
+    for start in range(0, len(symbols), LOOKUP):
         before = start - SNIPPET - SPAN
-        part = symbols[max(0, before):start + PIECE]
+        part = symbols[max(0, before):start + LOOKUP]
         padded = np.concatenate((np.full(max(0, -before), END, dtype=np.uint8), part))
         sums = np.zeros(len(padded) - SPAN + 1)
         for codes, weight in zip(_subsequences(padded), STEP_WEIGHTS):
             sums += weight * weights[codes]
         total = np.cumsum(sums)
-        size = min(PIECE, len(symbols) - start)
+        size = min(LOOKUP, len(symbols) - start)
         margins[start:start + size] = total[-size:] - total[-size - SNIPPET:len(total) - SNIPPET]
     return margins
 
@@ -152,7 +154,10 @@ def _suspicious(margins: np.ndarray, least: float, most: int = 8) -> list[int]:
 
 def _kernel(codes: np.ndarray, step_weights: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """Kernel values of snippets (rows of codes) against landmarks (columns of weights)."""
-    return np.stack([step_weights @ landmarks[row] for row in codes])
+    values = np.empty((len(codes), landmarks.shape[1]), dtype=np.float32)
+    for i, row in enumerate(codes):
+        values[i] = step_weights @ landmarks[row]
+    return values
 
 
 def _inner_codes() -> np.ndarray:
@@ -162,20 +167,25 @@ def _inner_codes() -> np.ndarray:
 
 
 def _squared_hinge(x: np.ndarray, y: np.ndarray, importance: np.ndarray, ridge: float) -> np.ndarray:
-    """Weights of a linear support vector machine, by Newton steps; the last is the offset."""
-    x = np.column_stack((x, np.ones(len(x))))
+    """Weights of a linear support vector machine, by Newton steps; rows are
+    summed up in blocks to save memory."""
     w = np.zeros(x.shape[1])
     for _ in range(20):
-        inside = y * (x @ w) < 1
-        a = x[inside] * importance[inside, None]
-        new = np.linalg.solve(a.T @ x[inside] + ridge * np.eye(x.shape[1]), a.T @ y[inside])
+        inside = np.flatnonzero(y * (x @ w) < 1)
+        gram, target = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1])
+        for at in range(0, len(inside), 1000):
+            rows = inside[at:at + 1000]
+            weighted = x[rows] * importance[rows, None]
+            gram += weighted.T @ x[rows]
+            target += weighted.T @ y[rows]
+        new = np.linalg.solve(gram, target)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
     return w
 
 
-def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, turns: int = 4, seed: int = 5) -> dict:
+def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, turns: int = 4, seed: int = 5) -> dict:
     """Learn subsequence weights and the logistic curve from labelled texts.
     Without texts of both classes, every text gets the share of toxic labels."""
     toxic = np.asarray(toxic, dtype=bool)
@@ -216,11 +226,12 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, turns: int =
         table[0] = 0  # subsequences that no landmark has
         table /= np.maximum(np.linalg.norm(table, axis=0), 1e-6)
         values, vectors = np.linalg.eigh(table.T @ table)
-        whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
+        whiten = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
 
         y = np.concatenate((np.ones(len(bad)), -np.ones(len(good))))
-        z = _kernel(row[_codes(np.concatenate((bad, good)))], step_weights, table) @ whiten
-        importance = np.where(y > 0, len(y) / (2 * len(bad)), len(y) / (2 * len(good)))
+        z = np.ones((len(y), len(codes) + 1), dtype=np.float32)  # the last column is the offset
+        z[:, :-1] = _kernel(row[_codes(np.concatenate((bad, good)))], step_weights, table) @ whiten
+        importance = np.where(y > 0, len(y) / (2 * len(bad)), len(y) / (2 * len(good))).astype(np.float32)
         learned = _squared_hinge(z, y, importance, ridge=1.0)
         weights = (table @ (whiten @ learned[:-1])).astype(np.float32)[row]
     slope, offset = fit_logistic(np.maximum.reduceat(snippet_margins(symbols, weights), starts), toxic)
