@@ -35,7 +35,7 @@ def page_lines(html: Column) -> Column:
     text = F.regexp_replace(text, "<[^>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def page_host(url: Column) -> Column:

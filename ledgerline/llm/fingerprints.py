@@ -74,7 +74,7 @@ def _phrases(symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nda
         before = np.concatenate((labels[:1], labels[:-1])).astype(np.uint16)
         labels = np.where(new_text, 127, _NEXT[before * np.uint16(128) + labels]).astype(np.uint8)
     rises = labels > np.concatenate((labels[:1], labels[:-1]))
-    falls = labels >= np.concatenate((labels[1:], labels[-1:]))
+    falls = np.append(new_text[1:] | (labels[:-1] >= labels[1:]), True)
     cuts = np.flatnonzero(new_text | (rises & falls))
 
     sizes = np.diff(cuts, append=len(symbols))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -38,8 +39,8 @@ def held_out(id_col: str) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: dict[int, int], most_chars: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> tuple[list[str], np.ndarray]:
-    """Texts and labels of at most ``most[label]`` documents of each class, in a
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(_id, _label, _text) of at most ``most[label]`` documents of each class, in a
     random order fixed by their ids. Held-out documents, missing labels, empty
     texts and those above ``most_chars`` are left out; an id that has several
     labels or texts takes the largest label and the text that sorts first."""
@@ -49,10 +50,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: di
     chosen = reduce(DataFrame.union, [
         usable.filter(F.col("_label") == label).orderBy(order).limit(rows) for label, rows in most.items()])
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    rows = texts.join(F.broadcast(chosen), "_id").filter(F.length("_text").between(1, most_chars)).groupBy(
+    return texts.join(F.broadcast(chosen), "_id").filter(F.length("_text").between(1, most_chars)).groupBy(
         "_id", "_label").agg(F.min("_text").alias("_text"))
-    found = sorted(rows.collect(), key=lambda r: r["_id"])
-    return [r["_text"] for r in found], np.array([r["_label"] for r in found], dtype=bool)
+
+
+def train(sample: DataFrame, fit: Callable[[list, np.ndarray], dict]) -> dict:
+    """Fit a model on a labelled sample, whose size is bounded, in one task;
+    only the model comes to the driver."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        model = fit([text for _, _, text in rows], np.array([label for _, label, _ in rows], dtype=bool))
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    found = sample.repartition(1).mapInArrow(learn, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else fit([], np.zeros(0, dtype=bool))
 
 
 def score_texts(docs: DataFrame, model: dict, score: Callable[[list, dict], np.ndarray], id_col: str = "doc_id",

@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.learning import labelled_sample, logistic, score_texts
+from ledgerline.llm.learning import labelled_sample, logistic, score_texts, train
 
 TRAINING_TEXTS, TRAINING_CHARS = 4000, 20_000
 #: Word hashes are cut to this many bits; each value has one vector.
@@ -151,4 +151,4 @@ def score(texts: list[str | None], model: dict) -> np.ndarray:
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) of every document; learns from labels (doc_id, quality)."""
     sample = labelled_sample(docs, labels, "quality", {1: TRAINING_TEXTS, 0: TRAINING_TEXTS}, TRAINING_CHARS)
-    return score_texts(docs, fit(*sample), score)
+    return score_texts(docs, train(sample, fit), score)

@@ -26,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.learning import filter_texts, fit_logistic, labelled_sample, logistic, score_texts
+from ledgerline.llm.learning import filter_texts, fit_logistic, labelled_sample, logistic, score_texts, train
 
 SPAN, DECAY = 6, 0.7
 #: Letters of a snippet.
@@ -234,7 +234,11 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 320, turns: int =
         importance = np.where(y > 0, len(y) / (2 * len(bad)), len(y) / (2 * len(good))).astype(np.float32)
         learned = _squared_hinge(z, y, importance, ridge=1.0)
         weights = (table @ (whiten @ learned[:-1])).astype(np.float32)[row]
-    slope, offset = fit_logistic(np.maximum.reduceat(snippet_margins(symbols, weights), starts), toxic)
+    margins = snippet_margins(symbols, weights)
+    worst = np.array([a + np.argmax(margins[a:b]) for a, b in zip(starts, stops)])
+    # Some disguised insults join in, few enough to leave clean texts alone.
+    disguised = weights[_codes(_disguised(_snippets(symbols, worst[toxic][::4]), rng))] @ step_weights
+    slope, offset = fit_logistic(np.concatenate((margins[worst], disguised)), np.append(toxic, np.ones(len(disguised), bool)))
     return {"weights": weights, "slope": slope, "offset": offset}
 
 
@@ -245,7 +249,7 @@ def score(texts: list[str | None], model: dict) -> np.ndarray:
 
 def learn(docs: DataFrame, labels: DataFrame) -> dict:
     """Fit on labelled documents (labels: doc_id, toxic)."""
-    return fit(*labelled_sample(docs, labels, "toxic", {1: TOXIC_TEXTS, 0: CLEAN_TEXTS}, TRAINING_CHARS))
+    return train(labelled_sample(docs, labels, "toxic", {1: TOXIC_TEXTS, 0: CLEAN_TEXTS}, TRAINING_CHARS), fit)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
