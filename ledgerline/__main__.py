@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("name", choices=sorted(runnable))
     parser.add_argument("folder", help="folder with one Parquet file per raw table")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--rows", type=int, default=50, help="rows to print when --out is not given")
     parser.add_argument("--target", help="output root for jobs that write tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerline-{args.name}").getOrCreate()
@@ -48,7 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
-        result.show(50, truncate=False)
+        rows = result.take(args.rows + 1)
+        spark.createDataFrame(rows[:args.rows], result.schema).show(args.rows, truncate=False)
+        if len(rows) > args.rows:
+            print(f"Only the first {args.rows} rows are shown; --rows shows more, --out writes all.")
 
 
 if __name__ == "__main__":

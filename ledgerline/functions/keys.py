@@ -9,9 +9,10 @@ holds a contiguous key range and is sorted inside, ``monotonically_increasing_id
 gives every row its partition index and position, a tiny table of per-partition
 row counts gives each partition its starting offset, and that table (one row per
 partition, so its size is bounded by the partition count) is broadcast back.
-The range shuffle has an explicit partition count, so adaptive execution does
-not coalesce it and every reader sees the same partitions; the sort inside each
-partition is total, so the numbering is reproducible.
+
+A range shuffle samples its own boundaries, so two of them over the same rows
+may cut differently. The placed rows are therefore stored once, and both the
+counts and the final keys are read from that one table.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerline.session import store_table
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -34,12 +37,11 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
+    ranged = store_table(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_dk_id", F.monotonically_increasing_id())
-        .withColumn("_dk_part", F.shiftright("_dk_id", _ROW_BITS))
-    )
+        .withColumn("_dk_part", F.shiftright("_dk_id", _ROW_BITS)), "keyed-rows")
     offsets = (
         ranged.groupBy("_dk_part").agg(F.count(F.lit(1)).alias("_dk_rows"))
         .withColumn(
@@ -61,19 +63,18 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str,
 
 def keys_for(dimension_ids: DataFrame, id_col: str, targets: DataFrame, target_col: str,
              key: str, max_targets: int = 100) -> DataFrame:
-    """The dense key of the few rows of ``targets`` without numbering the
-    whole dimension.
+    """The dense key of each row of ``targets``.
 
-    ``targets`` is the output of a top-k limit, so its rows are taken once
-    (at most ``max_targets`` of them; more is an error). The key of an id is 1
-    + the number of dimension ids below it, which one aggregate over the
-    dimension counts for all targets at once: a single scan with map-side
-    partial counts, no join and no pairs of rows.
+    The key of an id is 1 + the number of dimension ids below it. For up to
+    ``max_targets`` rows, such as a short top-k report, one aggregate over the
+    dimension counts that for all targets at once. More rows are joined with
+    the numbered dimension instead.
     """
     spark = targets.sparkSession
     rows = targets.limit(max_targets + 1).collect()
     if len(rows) > max_targets:
-        raise ValueError(f"keys_for expects at most {max_targets} target rows")
+        numbered = dense_keys(dimension_ids.select(F.col(id_col).alias("_dk_target")), ["_dk_target"], key)
+        return targets.join(numbered, targets[target_col] == numbered["_dk_target"], "left").drop("_dk_target")
     ids = sorted({r[target_col] for r in rows if r[target_col] is not None})
     counts = []
     if ids:

@@ -23,7 +23,8 @@ WHITESPACE_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A word boundary for title case: a letter preceded by a non-letter.
-_TITLE_SPLIT = r"(?<=\P{L})(?=\p{L})"
+# A mark that combines with a letter, as in a lower-cased dotted I, belongs to the word.
+_TITLE_SPLIT = r"(?<=[^\p{L}\p{M}])(?=\p{L})"
 
 
 def col_of(c: Column | str) -> Column:
@@ -67,4 +68,4 @@ def capitalise_status(c: Column | str) -> Column:
 
 def is_clock_time(c: Column | str) -> Column:
     """True when the text is a valid 24-hour ``HH:mm:ss`` time."""
-    return col_of(c).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    return col_of(c).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")

@@ -3,18 +3,7 @@
 Links are transitive, so the groups are the connected components of a graph.
 Emitting every pair of customers that share a value would be quadratic in the
 size of a popular value; instead each customer is linked to its normalised
-e-mail and phone *values* (a bipartite graph with one edge per customer and
-attribute) and component labels are propagated by repeated grouped minimums:
-
-1. every value takes the smallest label among its customers;
-2. every customer takes the smallest label among its values.
-
-Both steps are grouped aggregates that Spark combines on the map side, so a
-value shared by a third of all customers is reduced before the shuffle. The
-loop ends when no label changes; each round is checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor only repeats the
-current round. The label that survives is the smallest customer id of the
-component.
+e-mail and phone *values*, with one link per customer and attribute.
 """
 
 from __future__ import annotations
@@ -23,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip
-from ledgerline.session import cut_lineage
+from ledgerline.operators.components import connected_components
+
+VALUE_MARK = "~"
 
 
 def contact_links(customers: DataFrame) -> DataFrame:
@@ -38,25 +29,13 @@ def contact_links(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone).filter(F.col("value").isNotNull()).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(customerid, label): the smallest customer id reachable through shared
     values, for every customer that has at least one edge."""
-    labels = edges.select("customerid").distinct().withColumn("label", F.col("customerid"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        value_labels = edges.join(labels, "customerid").groupBy("value").agg(F.min("label").alias("vlabel"))
-        proposed = edges.join(value_labels, "value").groupBy("customerid").agg(F.min("vlabel").alias("new"))
-        updated = (
-            labels.join(proposed, "customerid", "left")
-            .select("customerid", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-                    (F.col("new") < F.col("label")).alias("_changed"))
-        )
-        updated = cut_lineage(updated)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+    # The mark sorts values behind all customer ids, so a component is named by a customer.
+    links = edges.select("customerid", F.concat(F.lit(VALUE_MARK), "value").alias("value"))
+    return connected_components(links, "customerid", "value").filter(~F.col("node").startswith(VALUE_MARK)).select(
+        F.col("node").alias("customerid"), F.col("component").alias("label"))
 
 
 def customer_duplicate_groups(current: DataFrame) -> DataFrame:

@@ -130,18 +130,28 @@ def order_lookup(orders: DataFrame) -> DataFrame:
     return unique_by(orders, "orderid", ORDER_ORDER[1:])
 
 
+CUSTOMER_PARTS = 4
+
+
 def sales_orders(orders: DataFrame, customers: DataFrame, start: str = CALENDAR_START,
                  end: str = CALENDAR_END, customer_columns: list[str] | None = None) -> DataFrame:
     """Orders that belong in the facts: dated inside the calendar and placed by
     a current customer. ``customer_columns`` are carried from the customer
-    side (the customer key when the dimensions are keyed)."""
+    side (the customer key when the dimensions are keyed).
+
+    One guest account can hold a large share of all orders. Each customer is
+    therefore joined as ``CUSTOMER_PARTS`` rows, its orders dealt over them;
+    as neither side is laid out that way before, both are shuffled for the
+    join, and adaptive execution can split what is still too large."""
     cust = customer_lookup(customers)
     wanted = ["customerid", *(customer_columns or [])]
     if "customerkey" in cust.columns and "customerkey" not in wanted:
         wanted.append("customerkey")
     o = order_lookup(orders).filter(in_calendar(F.col("orderdate"), start, end))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))).alias("_part")
     return (
-        o.join(cust.select(*wanted), "customerid")
+        o.withColumn("_part", F.pmod(F.xxhash64("orderid"), F.lit(CUSTOMER_PARTS)).cast("int"))
+        .join(cust.select(*wanted, parts), ["customerid", "_part"]).drop("_part")
         .withColumn("datekey", date_key(F.col("orderdate"), start))
     )
 

@@ -63,6 +63,13 @@ def _load_tables(spark: SparkSession, store: TableStore, candidates: dict[str, D
     return results
 
 
+def _stored_report(report: DataFrame, root: str, name: str, key: str) -> DataFrame:
+    """Write a report of a few rows as JSON into a folder of its own run, and read it back."""
+    folder = work_folder(report.sparkSession, name, f"{root}/{name}")
+    write_json(report.coalesce(1), folder)
+    return read_json_documents(report.sparkSession, folder, report.schema, [key])
+
+
 def cleanse_to_production(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Cleanse current customers and products, check the production
     constraints, and replace each production table whole only if it passes."""
@@ -75,7 +82,7 @@ def cleanse_to_production(spark: SparkSession, folder: str, target: str | None =
     for table, (n, _bad, status) in results.items():
         out = n if status == "loaded" else 0
         rows.append((table, n, out, n - out, status))
-    return spark.createDataFrame(rows, LOAD_SUMMARY)
+    return _stored_report(spark.createDataFrame(rows, LOAD_SUMMARY), store.root, "load_summary", "table_name")
 
 
 def conform_to_production(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -97,7 +104,7 @@ def conform_to_production(spark: SparkSession, folder: str, target: str | None =
     rows = []
     for table, (n, _bad, status) in results.items():
         rows.append((table, input_counts[table], n, n if status == "loaded" else 0, status))
-    return spark.createDataFrame(rows, CONFORM_SUMMARY)
+    return _stored_report(spark.createDataFrame(rows, CONFORM_SUMMARY), store.root, "load_summary", "table_name")
 
 
 def export_reports(fact: DataFrame, order_ids: DataFrame, customer_ids: DataFrame) -> dict[str, DataFrame]:
@@ -193,8 +200,7 @@ def quality_check_report(spark: SparkSession, folder: str, target: str | None =
     totals = cut_lineage(_fused_family_totals(spark, folder, star))
     report = quality.quality_report(totals)
     root = target or work_folder(spark, "quality")
-    write_json(report.coalesce(1), f"{root}/quality_report", mode="append")
-    return read_json_documents(spark, f"{root}/quality_report", report.schema, ["family"])
+    return _stored_report(report, root, "quality_report", "family")
 
 
 def etl_health_monitor(spark: SparkSession, folder: str, target: str | None = None,

@@ -36,7 +36,7 @@ STAGES = ["data_generation", "ingestion_staging", "data_quality", "staging_to_pr
           "warehouse_load", "analytics_generation"]
 STEP_SCHEMA = ("pipeline_id string, run_id string, step_name string, step_no int, start_time timestamp_ntz, "
                "status string, duration_seconds decimal(12,2), error string, retry_attempts int, log_file string")
-MAX_ATTEMPTS = 3
+MAX_ATTEMPTS = 4
 
 
 def _stage_actions(spark: SparkSession, folder: str, out: str) -> dict[str, Callable[[], None]]:
@@ -88,7 +88,7 @@ def _run_stages(spark: SparkSession, folder: str, target: str, pipeline_id: str,
                 error = ""
                 break
             except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"[:2000]
+                error = f"{type(exc).__name__}: {exc}"
         status = "failed" if error else "success"
         duration = decimal.Decimal(f"{time.perf_counter() - t0:.2f}")
         _record(spark, target, (pipeline_id, run_id, name, STAGES.index(name) + 1, started, status,

@@ -2,9 +2,11 @@
 
 A job writes every table of a set into a fresh version folder
 ``<root>/v-<stamp>-<id>/<table>`` and only then writes a small commit record
-``<root>/_commits/<version>``. Readers resolve the newest committed version
-and read every table from it, so they never see a mix of old and new tables,
-and a job that dies half-way leaves only an uncommitted folder behind.
+``<root>/_commits/<version>``. The record names the version of every table of
+the store: the new one for tables just written, the earlier one for the rest,
+so a table that a load rejects stays readable. Readers resolve all tables by
+the newest record and never see half a load; a job that dies half-way leaves
+only an uncommitted folder behind.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+RECORD = "version string, tables map<string,string>, committed_at timestamp"
 
 
 class TableStore:
@@ -42,9 +45,11 @@ class TableStore:
         return target
 
     def commit(self, version: str, tables: list[str]) -> None:
+        """Make ``tables`` of this version current; others stay as they are."""
+        current = self.tables() | dict.fromkeys(tables, version)
         record = self.spark.range(1).select(
             F.lit(version).alias("version"),
-            F.array(*[F.lit(t) for t in tables]).alias("tables"),
+            F.create_map(*[F.lit(x) for pair in current.items() for x in pair]).alias("tables"),
             F.current_timestamp().alias("committed_at"),
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{COMMITS}/{version}")
@@ -52,23 +57,25 @@ class TableStore:
     def versions(self) -> DataFrame:
         """Committed versions, oldest first (reads only the small commit records)."""
         try:
-            return self.spark.read.schema(
-                "version string, tables array<string>, committed_at timestamp").json(
-                f"{self.root}/{COMMITS}/*").orderBy("version")
+            return self.spark.read.schema(RECORD).json(f"{self.root}/{COMMITS}/*").orderBy("version")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame(
-                    [], "version string, tables array<string>, committed_at timestamp")
+                return self.spark.createDataFrame([], RECORD)
             raise
 
     def latest(self) -> str | None:
         row = self.versions().agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
+    def tables(self) -> dict[str, str]:
+        """The current version of each table."""
+        row = self.versions().orderBy(F.desc("version")).first()
+        return dict(row["tables"]) if row else {}
+
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        version = version or self.latest()
+        version = version or self.tables().get(table)
         if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         return self.spark.read.parquet(self.path(version, table))
 
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,

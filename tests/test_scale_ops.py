@@ -26,6 +26,24 @@ def test_dense_keys_equal_a_global_row_number_for_any_partition_count(spark):
         assert got.count() == len(ids)
 
 
+def test_stored_dense_keys_of_many_wide_rows(spark, scratch):
+    rows = spark.range(200_000).select(
+        F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("other"), "id")
+    dense_keys(rows, ["k"], "key").write.parquet(f"{scratch}/keys")
+    stored = spark.read.parquet(f"{scratch}/keys")
+    span = stored.agg(F.count("*"), F.count_distinct("key"), F.min("key"), F.max("key"), F.count_distinct("id")).first()
+    assert tuple(span) == (200_000, 200_000, 1, 200_000, 200_000)
+    assert stored.filter(F.col("other") != F.sha2(F.col("id").cast("string"), 256)).count() == 0
+    sample = stored.filter(F.col("key").isin(1, 2, 100_000, 200_000)).orderBy("key").collect()
+    assert [r.k for r in sample] == sorted(r.k for r in sample)
+
+
+def test_key_lookup_of_more_rows_than_one_aggregate_takes(spark):
+    ids = spark.range(1000).select(F.format_string("K%04d", "id").alias("orderid"))
+    found = keys_for(ids, "orderid", ids.limit(500), "orderid", "orderkey").collect()
+    assert len(found) == 500 and all(int(r.orderid[1:]) + 1 == r.orderkey for r in found)
+
+
 def test_key_lookup_matches_numbering(spark, sf001):
     star = SalesStar(spark, sf001)
     dim = star.dim_orders
