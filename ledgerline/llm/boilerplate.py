@@ -23,19 +23,21 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import store_table
 
-UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>"
-BLOCK_TAG = (r"(?i)(?:\s*(?:\R|</?(?:p|div|br|li|ul|ol|h[1-6]|nav|article|section|header|footer|main|aside|table|tr|td|th"
-             r"|body|html|blockquote|pre|form|hr|title)\b[^>]*>))+\s*")
+#: Parts that a browser doesn't show; a comment or script that never ends runs to the end of the page.
+UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<head\b.*?</head\s*>|<!--.*?(?:-->|\z)|<!doctype[^<>]*>"
+BLOCK_TAG = (r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|nav|article|section|header|footer|main|aside|table|tr|td|th"
+             r"|body|html|blockquote|pre|form|hr|title)\b[^<>]*>")
+LINE_BREAK = r"[\n\x0B\f\r\x85\u2028\u2029]"
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
 def page_lines(html: Column) -> Column:
     """The visible lines of a page, in order, without markup."""
     text = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, " "), BLOCK_TAG, "\n")
-    text = F.regexp_replace(text, "<[^>]*>", "")
+    text = F.regexp_replace(text, "<[^<>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, LINE_BREAK), lambda line: F.btrim(line, F.lit(" \t"))), lambda line: line != "")
 
 
 def page_host(url: Column) -> Column:

@@ -30,7 +30,8 @@ from ledgerline.session import store_table
 #: A letter that no text uses; it starts every placeholder.
 MARK = "ǀ"
 NAME = r"\p{Lu}(?<=[\p{L}\p{N},;]\x20\p{Lu})\p{Ll}+"
-NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
+#: Possessive, so that long lists of numbers don't fill the stack.
+NUMBER = r"[0-9]++(?:[.,:/][0-9]++)*+"
 #: Units that make the word after a number a placeholder.
 UNITS = ("kg|g|mg|km|m|cm|mm|ml|l|kmh|mph|miles?|feet|foot|inch(?:es)?|pounds?|lbs?|ounces?|dollars?|euros?|cents?"
          "|hours?|minutes?|seconds?|days?|weeks?|months?|years?|percent|degrees?|watts?|volts?")

@@ -139,6 +139,13 @@ def test_site_boilerplate(spark):
     assert found[12].text == "" and found[13].text == "Text 1\nplain & simple"
 
 
+def test_long_repetitive_texts(spark, documents):
+    pages = spark.createDataFrame([("a" + "<br>" * 30_000 + " \t b" + " " * 100_000 + "<!--" * 30_000,)], "html string")
+    assert pages.select(boilerplate.page_lines(F.col("html"))).first()[0] == ["a", "b"]
+    numbers = documents([(1, "1," * 30_000)])
+    assert [w for w in numbers.select(decontamination.template_words(F.col("text"))).first()[0] if w] == [f"{decontamination.MARK}n"]
+
+
 def test_benchmark_items_with_other_values(spark, documents):
     item = "How many apples does Anna Smith buy if she pays 12 dollars for 3 bags and gives Peter 5 apples? He then eats 3 of them."
     other = item.replace("Anna Smith", "Maria Jones").replace("12", "20").replace("3", "7").replace("Peter", "Tom")
