@@ -9,12 +9,18 @@ from zero on integers, so the rounded result is exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import col_of
 
 
+#: A cent is counted in so many parts, a multiple of every usual quantity.
+CENT_PARTS = math.lcm(*range(1, 31), 1000)
+
+
 def _unscaled(c: Column, scale: int) -> Column:
     """The decimal's value times 10**scale as a 38-digit integer decimal."""
     return (c * F.lit(10 ** scale)).cast("decimal(38,0)")
@@ -61,3 +67,15 @@ def round_ratio(num: Column | str, den: Column | str, num_scale: int = 2, den_sc
 def round_money(c: Column | str, places: int = 2, out: str = "decimal(14,2)") -> Column:
     """Round an exact decimal half away from zero (Spark's decimal ``round``)."""
     return F.round(col_of(c), places).cast(out)
+
+
+def mean_ratio(total: Column | str, n: Column | str, out: str = "decimal(14,2)") -> Column:
+    """Aggregate: the mean of total / n over rows with n <> 0, rounded half away
+    from zero to cents. Quotients are summed in whole parts of a cent, which is
+    exact for every n that divides ``CENT_PARTS``; others are off by at most
+    half a part."""
+    total, n = col_of(total), col_of(n)
+    parts = F.when(n != 0, (_unscaled(total, 2) * F.lit(CENT_PARTS) / n).cast("decimal(38,0)"))
+    rows = F.count(parts).cast("decimal(18,0)") * F.lit(CENT_PARTS)
+    cents = _half_up_quotient(F.sum(parts), rows.cast("decimal(38,0)"))
+    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(out)

@@ -36,6 +36,23 @@ def order_status_current(events: DataFrame) -> DataFrame:
     )
 
 
+def status_rows(events: DataFrame) -> DataFrame:
+    """Each event as the status of its order, with its time in ``seen``."""
+    return events.filter(F.col("orderstatus").isNotNull()).select(
+        "orderid", "customerid", "orderdate", capitalise_status("orderstatus").alias("orderstatus"), "status_at",
+        F.array("status_at").alias("seen"))
+
+
+def merge_status(rows: DataFrame) -> DataFrame:
+    """One row per order from rows like those of ``status_rows``: the latest
+    status, all event times and their number."""
+    latest = F.max(F.struct("status_at", "orderstatus", "customerid", "orderdate")).alias("_l")
+    merged = rows.groupBy("orderid").agg(latest, F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen"))
+    return merged.select(
+        "orderid", "_l.customerid", "_l.orderdate", "_l.orderstatus", "_l.status_at",
+        F.size("seen").cast("bigint").alias("event_count"), "seen")
+
+
 def order_status_summary(status: DataFrame, current_transactions: DataFrame) -> DataFrame:
     """Orders, matched orders and order value per current status."""
     amounts = current_transactions.select(

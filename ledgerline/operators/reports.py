@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import round_div, round_money, round_ratio
+from ledgerline.functions.money import mean_ratio, round_div, round_money, round_ratio
 
 SPEND_BANDS = ["$0-$1,000", "$1,000-$5,000", "$5,000-$10,000", "$10,000+"]
 ASSUMED_MARGIN = 0.15
@@ -48,17 +48,6 @@ def _money_sum(c: str = "totalamount") -> Column:
     return F.sum(c)
 
 
-def _unit_price_mean() -> tuple[Column, Column]:
-    """Sum and count of totalamount / quantity over lines with quantity <> 0."""
-    ok = F.col("quantity") != 0
-    ratio = F.when(ok, F.col("totalamount") / F.col("quantity"))
-    return F.sum(ratio), F.count(ratio)
-
-
-def _mean_of_ratios(total: Column, n: Column) -> Column:
-    return F.round(total / n, 2).cast("decimal(14,2)")
-
-
 def _margin_amount(margin: float) -> Column:
     return F.col("totalamount") * F.lit(margin).cast("decimal(4,4)")
 
@@ -66,10 +55,9 @@ def _margin_amount(margin: float) -> Column:
 def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k orders with the highest line revenue, the order id standing in
     for the product."""
-    ratio_sum, ratio_n = _unit_price_mean()
     grouped = lines.groupBy("orderid").agg(
         _money_sum().alias("_rev"), F.sum("quantity").alias("units_sold"),
-        ratio_sum.alias("_rs"), ratio_n.alias("_rn"))
+        mean_ratio("totalamount", "quantity").alias("avg_price"))
     return (
         grouped.orderBy(F.desc("_rev"), F.asc("orderid")).limit(k)
         .select(
@@ -77,7 +65,7 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
             F.lit("Generic Product").alias("category"),
             round_money("_rev").alias("total_revenue"),
             F.col("units_sold").cast("bigint"),
-            _mean_of_ratios(F.col("_rs"), F.col("_rn")).alias("avg_price"),
+            "avg_price",
         )
         .orderBy(F.desc("total_revenue"), F.asc("product_name"))
     )
@@ -255,10 +243,9 @@ def sales_overview(lines: DataFrame) -> DataFrame:
 def product_sales(lines: DataFrame) -> DataFrame:
     """Lines combined per product id before any join with the catalogue: a
     best seller is reduced on each map task instead of skewing a join."""
-    ratio_sum, ratio_n = _unit_price_mean()
     return lines.groupBy("productid").agg(
         _money_sum().alias("_rev"), F.sum("quantity").alias("_units"),
-        ratio_sum.alias("_rs"), ratio_n.alias("_rn"))
+        mean_ratio("totalamount", "quantity").alias("avg_price"))
 
 
 def sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -296,7 +283,7 @@ def top_selling_products(lines: DataFrame, products: DataFrame, k: int = 10) ->
         .select(
             "productid", "productname", "category", round_money("_rev").alias("total_revenue"),
             F.col("_units").cast("bigint").alias("units_sold"),
-            _mean_of_ratios(F.col("_rs"), F.col("_rn")).alias("avg_price"),
+            "avg_price",
         )
         .orderBy(F.desc("total_revenue"), F.asc("productid"))
     )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import (cleanse, conform, constraints, generate, identity, orders, quality,
-                                  runlog, sketches, transactions, versions)
+                                  runlog, sales, sketches, transactions, versions)
+from ledgerline.plans import merges
 from ledgerline.plans.star import SalesStar
 from ledgerline.session import cut_lineage
-from ledgerline.plans.star_sql import RUNS_CTE, round1, with_star
+from ledgerline.plans.star_sql import RUNS_CTE, round1, round_ratio, with_star
 from ledgerline.sources.staging import SALES_TABLES, SCHEMAS, SalesTables, read_table
 
 
@@ -26,11 +27,9 @@ def current_customers(spark, folder):
 
 
 def insert_if_absent_customers(spark, folder):
-    """Customers applied in load order to an empty target where existing keys
+    """Customers applied in load order to a stored table where existing keys
     win: the earliest delivered version of each customer."""
-    customers = SalesTables(spark, folder).customers
-    empty = customers.limit(0)
-    return versions.insert_if_absent(empty, customers, "customerid")
+    return merges.insert_if_absent_customers(spark, folder)
 
 
 def cleanse_customers(spark, folder):
@@ -90,7 +89,19 @@ def late_transactions_by_day(spark, folder):
 # ---------------------------------------------------------------- orders
 
 def order_status_current(spark, folder):
-    return orders.order_status_current(SalesTables(spark, folder).order_events)
+    return merges.order_status_current(spark, folder)
+
+
+def off_price_lines(spark, folder):
+    """Order lines not charged at the catalogue price of their day."""
+    star = SalesStar(spark, folder)
+    return sales.off_price_lines(star.distinct_items, star.current_transactions, star.tables.products)
+
+
+def customer_cohort_retention(spark, folder):
+    """How many of each month's new customers buy again in later months."""
+    star = SalesStar(spark, folder)
+    return sales.cohort_retention(star.lines, star.cleansed_customers)
 
 
 def order_status_summary(spark, folder):
@@ -558,3 +569,35 @@ SELECT orderid, customerid, orderdate, orderstatus FROM order_status WHERE order
 UNION ALL
 SELECT * FROM seeds WHERE orderid NOT IN (SELECT orderid FROM order_status)
 """)
+
+OFF_PRICE_LINES_SQL = with_star("""
+, priced AS (
+  SELECT i.itemid, i.productid, t.transactiondate, i.unitprice, i.quantity, p.price AS list_price
+  FROM distinct_items i JOIN current_tx t ON i.transactionid = t.transactionid
+  JOIN stg_products p ON p.productid = i.productid
+  WHERE i.unitprice IS NOT NULL AND t.transactiondate IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY i.itemid ORDER BY CAST(p.loaded_at AS DATE) <= t.transactiondate DESC,
+    CASE WHEN CAST(p.loaded_at AS DATE) <= t.transactiondate THEN p.loaded_at END DESC, p.loaded_at) = 1)
+SELECT itemid, productid, transactiondate, unitprice, list_price,
+       CAST(unitprice - list_price AS DECIMAL(11,2)) AS difference,
+       CAST((unitprice - list_price) * quantity AS DECIMAL(22,2)) AS impact
+FROM priced WHERE unitprice <> list_price
+""")
+
+CUSTOMER_COHORT_RETENTION_SQL = with_star(f"""
+, m AS (SELECT DISTINCT customerid, CAST(date_trunc('month', orderdate) AS DATE) AS month FROM lines),
+c AS (SELECT customerid, CAST(date_trunc('month', min(registrationdate)) AS DATE) AS cohort FROM dim_customers
+      WHERE registrationdate IS NOT NULL GROUP BY customerid),
+b AS (SELECT c.cohort, m.month, m.month > (min(m.month) OVER (PARTITION BY m.customerid)) AS again
+      FROM m JOIN c ON m.customerid = c.customerid),
+span AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+g AS (SELECT s.cohort, span.month, s.n FROM (SELECT cohort, count(*) AS n FROM c GROUP BY cohort) s
+      JOIN span ON span.month > s.cohort),
+r AS (SELECT g.cohort, g.month, g.n, count(b.month) AS buyers, count(*) FILTER (b.again) AS returning_buyers
+      FROM g LEFT JOIN b ON g.cohort = b.cohort AND g.month = b.month GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, strftime(month, '%Y-%m') AS order_month,
+       CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, n AS cohort_size, buyers, returning_buyers,
+       {round_ratio('returning_buyers', 'n', num_scale=0, den_scale=0, factor=100, out='DECIMAL(5,2)')} AS retention_pct
+FROM r
+""")

@@ -4,8 +4,8 @@ first failure, with one step record per stage written to a run log.
 Stages (the same names as in the step-run logs):
 
 1. ``data_generation``: row counts of the delivered raw tables;
-2. ``ingestion_staging``: the delivered tables checked against their declared
-   schemas and counted;
+2. ``ingestion_staging``: the delivered tables stored as one version of the
+   staging tables, which all later stages read;
 3. ``data_quality``: the quality report;
 4. ``staging_to_production``: the cleansing load;
 5. ``warehouse_load``: the warehouse rebuild;
@@ -13,7 +13,8 @@ Stages (the same names as in the step-run logs):
 
 Every stage writes a new version of its output and never appends to an
 earlier one, so repeating a stage cannot duplicate loaded rows; a resumed run
-skips the stages its log already records as successful.
+skips the stages its log already records as successful. Every attempt ends with
+a run report: times, status, quality score and errors.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import checks, jobs, warehouse
 from ledgerline.sources.files import read_json_documents, write_json
-from ledgerline.sources.staging import SALES_TABLES, read_table
+from ledgerline.sources.staging import ORDER_EVENTS, SALES_TABLES, read_table
+from ledgerline.sources.store import TableStore
 from ledgerline.operators import runlog
 from ledgerline.session import work_folder
 
@@ -40,24 +42,29 @@ MAX_ATTEMPTS = 4
 
 
 def _stage_actions(spark: SparkSession, folder: str, out: str) -> dict[str, Callable[[], None]]:
+    staging = TableStore(spark, f"{out}/staging")
+
+    def staged() -> str:
+        return f"{staging.root}/{staging.latest()}"
+
     def counts():
         write_json(checks.table_row_counts(spark, folder), f"{out}/data_generation", mode="overwrite")
 
     def ingest():
-        for name in SALES_TABLES.values():
-            read_table(spark, folder, name).agg(F.count(F.lit(1))).collect()
+        staging.publish({f"{name}.parquet": read_table(spark, folder, name)
+                         for name in [*SALES_TABLES.values(), ORDER_EVENTS]})
 
     def quality():
-        jobs.quality_check_report(spark, folder, f"{out}/quality")
+        jobs.quality_check_report(spark, staged(), f"{out}/quality")
 
     def production():
-        jobs.cleanse_to_production(spark, folder, f"{out}/production").collect()
+        jobs.cleanse_to_production(spark, staged(), f"{out}/production").collect()
 
     def load():
-        warehouse.warehouse_load(spark, folder, f"{out}/warehouse").collect()
+        warehouse.warehouse_load(spark, staged(), f"{out}/warehouse").collect()
 
     def analytics():
-        jobs.analytics_export(spark, folder, f"{out}/analytics")
+        jobs.analytics_export(spark, staged(), f"{out}/analytics")
 
     return dict(zip(STAGES, [counts, ingest, quality, production, load, analytics]))
 
@@ -94,7 +101,21 @@ def _run_stages(spark: SparkSession, folder: str, target: str, pipeline_id: str,
         _record(spark, target, (pipeline_id, run_id, name, STAGES.index(name) + 1, started, status,
                                 duration, error, attempts, f"{target}/{run_id}/{name}"))
         if status == "failed":
-            return
+            break
+    _write_run_report(spark, target, pipeline_id, run_id)
+
+
+def _write_run_report(spark: SparkSession, target: str, pipeline_id: str, run_id: str) -> None:
+    """Add the run's roll-up, with the score of its quality stage once that has
+    succeeded, to the reports under ``target``."""
+    steps = latest_steps(run_log(spark, target).filter(
+        (F.col("pipeline_id") == pipeline_id) & (F.col("run_id") == run_id)))
+    report = runlog.run_summary(steps)
+    checked = steps.filter((F.col("step_name") == "data_quality") & (F.col("status") == "success")).count()
+    score = read_json_documents(
+        spark, f"{target}/{run_id}/quality/quality_report/*", "family string, quality_score double", ["family"]
+    ).agg(F.max("quality_score")).first()[0] if checked else None
+    write_json(report.withColumn("quality_score", F.lit(score).cast("double")), f"{target}/run_reports", mode="append")
 
 
 def daily_etl_run(spark: SparkSession, folder: str, target: str | None = None, pipeline_id: str = "ledgerline",

@@ -10,10 +10,14 @@ decimal division into floating point.
 
 from __future__ import annotations
 
+import math
+
 # Characters Python's str.isspace() accepts, for the RE2 engine.
 _WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}\x{0B}]"
 
 CALENDAR_START = "2024-01-01"
+#: A multiple of 1 to 30 and of 1,000.
+CENT_PARTS = math.lcm(*range(1, 31), 1000)
 CALENDAR_END = "2026-12-31"
 
 
@@ -63,13 +67,13 @@ def money(x: str, out: str = "DECIMAL(14,2)") -> str:
 
 
 def mean_of_ratios(t: str = "totalamount", q: str = "quantity", out: str = "DECIMAL(14,2)") -> str:
-    """Mean over rows with q <> 0 of t / q, each ratio rounded half up at 13
-    places (the scale of a decimal(12,2) / int quotient), rounded to cents."""
+    """Mean over rows with q <> 0 of t / q, rounded to cents. Ratios are summed
+    in parts of a cent that every usual quantity divides."""
     c = f"CAST(({t}) * 100 AS HUGEINT)"
     ratio = (f"CASE WHEN {q} <> 0 THEN sign({c}) * sign({q}) * "
-             f"((2 * abs({c}) * 100000000000 + abs({q})) // (2 * abs({q}))) END")
+             f"((2 * abs({c}) * {CENT_PARTS} + abs({q})) // (2 * abs({q}))) END")
     s, n = f"sum({ratio})", f"count({ratio})"
-    unit = "100000000000"
+    unit = CENT_PARTS
     return (f"CAST(CASE WHEN {n} > 0 THEN CAST(sign({s}) * ((2 * abs({s}) + {n} * {unit}) // "
             f"(2 * {n} * {unit})) AS DECIMAL(38,0)) * {_unit(2)} END AS {out})")
 

@@ -16,7 +16,8 @@ QUERIES = [
     "dq_product_ranges", "dq_item_ranges", "dq_fact_orphans", "dq_fact_ranges", "dq_score",
     "staging_constraint_violations", "table_row_counts", "run_summary", "recent_runs", "run_staleness",
     "output_completeness", "volume_check", "duration_anomaly", "health_score", "step_failure_stats",
-    "load_volume_anomaly", "frequent_products", "seed_orders",
+    "load_volume_anomaly", "frequent_products", "seed_orders", "off_price_lines",
+    "customer_cohort_retention",
 ]
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import runlog
-from ledgerline.plans import jobs, pipeline
+from ledgerline.plans import jobs, merges, pipeline
 from ledgerline.plans.ingest import IngestError, ingest_staging_files
 from ledgerline.sources.staging import read_table
 from ledgerline.sources.store import TableStore
@@ -145,6 +145,33 @@ def test_daily_run_stops_at_failure_and_resumes(spark, sf0001, scratch):
     assert set(resumed) == set(pipeline.STAGES) and all(r.status == "success" for r in resumed.values())
     log = pipeline.run_log(spark, scratch).filter("status = 'success'").groupBy("step_name").count()
     assert all(r["count"] == 1 for r in log.collect())
+    reports = spark.read.json(os.path.join(scratch, "run_reports")).orderBy("end_time")
+    assert [(r.status, 0 < r.quality_score < 100) for r in reports.collect()] == [("failed", True), ("success", True)]
+
+
+def test_later_stages_read_the_staged_tables(spark, sf0001, scratch):
+    run = dt.datetime(2026, 1, 1, 2)
+    pipeline.daily_etl_run(spark, sf0001, scratch, "p", run, fail_stage="warehouse_load")
+    out = os.path.join(scratch, run.strftime("PIPE_%Y%m%d_%H%M%S"))
+    staging = TableStore(spark, f"{out}/staging")
+    some = {f"{name}.parquet": staging.read(f"{name}.parquet").limit(20) for name in ["stg_customers"]}
+    rest = ["stg_products", "stg_transactions", "stg_transaction_items", "order_events"]
+    staging.publish(some | {f"{name}.parquet": staging.read(f"{name}.parquet") for name in rest})
+    pipeline.resume_after_failure(spark, sf0001, scratch, "p")
+    assert TableStore(spark, f"{out}/warehouse").read("dimcustomers").count() <= 20
+
+
+def test_status_merge_ignores_repeated_and_late_events(spark, scratch):
+    day, folder = dt.date(2025, 1, 1), os.path.join(scratch, "raw")
+    at = lambda d: dt.datetime(2025, 1, d)
+    rows = [("O1", "C", day, "Shipped", at(3), at(3)), ("O1", "C", day, " pending", at(1), at(9)),
+            ("O1", "C", day, None, at(8), at(8)), ("O2", "C", day, "DELIVERED", at(4), at(9))]
+    _write_parquet_folder(spark, rows, EVENT_SCHEMA, f"{folder}/order_events.parquet")
+    target = os.path.join(scratch, "orders")
+    seen = lambda df: sorted((r.orderid, r.orderstatus, r.event_count) for r in df.collect())
+    assert seen(merges.order_status_current(spark, folder, target, "2025-01-05 00:00:00")) == [("O1", "Shipped", 1)]
+    for _ in range(2):
+        assert seen(merges.order_status_current(spark, folder, target)) == [("O1", "Shipped", 2), ("O2", "Delivered", 1)]
 
 
 ITEM_SCHEMA = ("itemid string, transactionid string, productid string, quantity int, unitprice decimal(10,2), "
@@ -204,8 +231,8 @@ def test_warehouse_counts_match_sql(spark, request, scratch, which):
 
 def test_insert_if_absent_keeps_existing_rows(spark, sf0001, scratch):
     target = os.path.join(scratch, "customers")
-    first = jobs.insert_if_absent_load(spark, sf0001, target)
+    first = merges.insert_if_absent_load(spark, sf0001, target)
     stored = spark.read.parquet(target)
     assert stored.count() == stored.select("customerid").distinct().count() == first.count()
-    assert jobs.insert_if_absent_load(spark, sf0001, target).count() == 0
+    assert merges.insert_if_absent_load(spark, sf0001, target).count() == 0
     assert spark.read.parquet(target).count() == first.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.text import is_clock_time, title_case
 from ledgerline.operators.warehouse import sales_orders
 from ledgerline.sources.files import bind_by_name
@@ -58,3 +59,11 @@ def test_orders_of_a_hot_customer_are_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_mean_unit_price_rounds_the_exact_mean(spark):
+    # 0.10 / 3 three times and 0.04 / 1 have the mean 0.035.
+    lines = spark.createDataFrame([("0.10", 3)] * 3 + [("0.04", 1), ("9.00", 0)], "t string, n int").withColumn(
+        "t", F.col("t").cast("decimal(12,2)"))
+    assert str(lines.agg(money.mean_ratio("t", "n")).first()[0]) == "0.04"
+    assert lines.filter("n = 0").agg(money.mean_ratio("t", "n")).first()[0] is None
