@@ -35,7 +35,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Z0-9])")
+IBAN_START = re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: An IBAN by its number of letters and digits; what follows it after a space isn't part of it.
+IBAN = {n: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{n - 1}}}(?![A-Z0-9])") for n in range(15, 35)}
+#: Letters and digits of an IBAN in each country.
+IBAN_LENGTH = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30").split()}
 
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
@@ -75,6 +84,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs of their country's length; in other countries, the longest valid ones."""
+    done = 0
+    for start in IBAN_START.finditer(text):
+        length = IBAN_LENGTH.get(start[0][:2])
+        for n in [length] if length else sorted(IBAN, reverse=True):
+            m = IBAN[n].match(text, start.start()) if start.start() >= done else None
+            if m and mod_97(m[0].replace(" ", "")):
+                done = m.end()
+                yield m.span()
+                break
+
+
 def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
     for m in IP.finditer(text):
         parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
@@ -87,9 +109,8 @@ def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    for span in _ibans(text):
+        yield "iban", *span
 
 
 def find_spans(text: str | None, min_score: float = 0.6) -> list[tuple[str, int, int, float]]:

@@ -62,3 +62,12 @@ def test_personal_data(documents):
     kinds = {r.doc_id: [s.kind for s in r.spans] for r in rows}
     assert kinds[12] == ["iban"] and kinds[11] == ["short_card", "short_card"]
     assert personal_data.luhn("4111111111111111") and not personal_data.mod_97("GB82WEST12345698765433")
+
+
+def test_bank_accounts_before_other_words():
+    iban, other = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    for after in ("", " BIC WESTGB22", " The sum is due", " 2024 100", f" {other}", ", thanks"):
+        text = f"Pay AB12 {iban}{after}"
+        found = [text[start:end] for kind, start, end, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [iban, other][:1 + (other in after)]
+    assert not [s for s in personal_data.find_spans(f"{other}1 {iban}A") if s[0] == "iban"]
