@@ -1,16 +1,17 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts are brought to templates: numbers, names (capitalised words inside a
-sentence) and units of measure become typed placeholders, all else lower-case
-words. Every window of ``window`` template words of a document is looked up
-among those of the benchmark by its hash, so a question that was copied with
-other values still matches. A document that covers at least ``least_share`` of
-an item's windows is a candidate.
+sentence) and units of measure become typed placeholders, all
+else lower-case words. Every window of ``window`` template words of a document
+is looked up among those of the benchmark by its hash, so a question that was
+copied with other values still matches. A stretch of a document, about as long
+as the item, that covers at least ``least_share`` of the item's windows is a
+candidate.
 
 Candidates are read once more for the values behind the placeholders: each
-value of the item must stand for one and the same value in the document, in at
+value of the item must stand for one and the same value in that stretch, in at
 least ``least_consistency`` of the places it is used. Texts that share phrasing
-by chance fail that test.
+by chance fail that test. One stretch that passes is enough.
 
 The windows of a benchmark are broadcast only when counted to be at most
 ``broadcast_rows``, and so are the candidates; beyond that, both are joined by
@@ -22,6 +23,8 @@ only texts that consist of it. Repeated rows are reported once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,40 +40,78 @@ UNITS = ("kg|g|mg|km|m|cm|mm|ml|l|kmh|mph|miles?|feet|foot|inch(?:es)?|pounds?|l
          "|hours?|minutes?|seconds?|days?|weeks?|months?|years?|percent|degrees?|watts?|volts?")
 
 
-def template_words(text: Column) -> Column:
-    """The words of a text in lower case, with a placeholder for each name, number and unit."""
-    named = F.regexp_replace(text, NAME, f"{MARK}p")
-    numbered = F.regexp_replace(named, NUMBER, f" {MARK}n ")
-    measured = F.regexp_replace(numbered, rf"({MARK}n\x20+)(?:{UNITS})\b", f"$1{MARK}u")
-    return F.split(F.lower(measured), r"[^\p{L}\p{N}]+")
-
-
 def template_values(text: Column) -> Column:
-    """The same words, each placeholder followed by the value it stands for."""
+    """The words of a text in lower case; names, numbers and units are marked and keep their values."""
     named = F.regexp_replace(text, NAME, f"{MARK}p$0")
     numbered = F.regexp_replace(named, NUMBER, f" {MARK}n$0 ")
     measured = F.regexp_replace(numbered, rf"({MARK}n[0-9.,:/]+\x20+)({UNITS})\b", f"$1{MARK}u$2")
     return F.regexp_extract_all(F.lower(measured), F.lit(rf"{MARK}n[0-9.,:/]+|[\p{{L}}\p{{N}}]+"), F.lit(0))
 
 
+def _template(word: Column) -> Column:
+    return F.when(word.startswith(MARK), F.substring(word, 1, 2)).otherwise(word)
+
+
+def _value(word: Column) -> Column:
+    return F.when(word.startswith(MARK), word.substr(F.lit(3), F.length(word))).otherwise(word)
+
+
+def template_words(text: Column) -> Column:
+    """The same words with a bare placeholder for each name, number and unit."""
+    return F.transform(template_values(text), _template)
+
+
 def _window_hashes(hashes: Column, window: int) -> Column:
     """A hash for each window of an array of word hashes."""
     last = F.greatest(F.size(hashes) - window, F.lit(0))
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(window)]))
 
 
+def _windows(rows: DataFrame, key: list[str], window: int) -> DataFrame:
+    """(key, place, hash) of every window of ``tokens``; one with names also
+    has the hash of its plain words, as a copy may be in other case."""
+    def plain(word: Column) -> Column:
+        return F.when(word.startswith(f"{MARK}p"), _value(word)).otherwise(_template(word))
+
+    words = rows.select(*key, F.transform("tokens", lambda w: F.xxhash64(_template(w))).alias("typed"),
+                        F.transform("tokens", lambda w: F.xxhash64(plain(w))).alias("plain"))
+    both = F.arrays_zip(_window_hashes(F.col("typed"), window).alias("typed"), _window_hashes(F.col("plain"), window).alias("plain"))
+    return words.select(*key, F.posexplode(both).alias("place", "both")).select(
+        *key, "place", F.explode(F.array_distinct(F.array("both.typed", "both.plain"))).alias("hash"))
+
+
 def _small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def _values(rows: DataFrame, key: list[str], text: Column, window: int) -> DataFrame:
-    """(key, place, hash, values) of every window that has a placeholder."""
-    words = F.transform("tokens", lambda t: F.xxhash64(F.when(t.startswith(MARK), F.substring(t, 1, 2)).otherwise(t)))
-    hashed = rows.select(*key, template_values(text).alias("tokens")).withColumn("words", words)
-    return hashed.filter(F.size("tokens") > 0).select(
-        *key, "tokens", F.posexplode(_window_hashes(F.col("words"), window)).alias("place", "hash")).select(
-        *key, "place", "hash", F.slice("tokens", F.col("place") + 1, window).alias("values")).filter(
-        F.exists("values", lambda v: v.startswith(MARK)))
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _paired(theirs: Column, ours: Column, shifts: Column, window: int) -> Column:
+    """(theirs, ours) for each word of an item that the document covers. Where
+    windows match at several places, the shift that explains most words counts."""
+    def reach(s: Column) -> Column:
+        covered = F.array_distinct(F.flatten(F.transform(s["places"], lambda i: F.sequence(
+            i, F.least(i + window, F.size(theirs)) - 1))))
+        return _with(covered, lambda words: F.struct(
+            (-F.size(words) - F.size(F.filter(words, lambda j: F.get(theirs, j) == F.get(ours, j + s["shift"])))).alias("rank"),
+            s["shift"].alias("shift"), words.alias("words")))
+
+    return _with(F.array_sort(F.transform(shifts, reach)), lambda ranked: F.filter(
+        F.transform(theirs, lambda word, j: F.struct(word.alias("theirs"), F.get(
+            ours, j + F.get(F.filter(ranked, lambda s: F.array_contains(s["words"], j)), F.lit(0))["shift"]).alias("ours"))),
+        lambda pair: pair["ours"].isNotNull()))
+
+
+def _agreed(slots: Column) -> Column:
+    """How many slots have the value that most often stands for theirs."""
+    def most(value: Column) -> Column:
+        return _with(F.transform(F.filter(slots, lambda s: s["theirs"] == value), lambda s: s["ours"]), lambda found: F.array_max(
+            F.transform(found, lambda one: F.size(F.filter(found, lambda other: other == one)))))
+
+    return F.aggregate(F.array_distinct(F.transform(slots, lambda s: s["theirs"])), F.lit(0), lambda n, value: n + most(value))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -79,40 +120,47 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """(id, text_key, item, share, verbatim): which documents contain which
     items. ``text_key`` is the hash of the document's text."""
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-
-    item_words = items.select("item", F.filter(template_words(F.col("text")), lambda w: w != "").alias("words"))
-    wanted = store_table(
-        item_words.filter(F.size("words") > 0)
-        .select("item", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-        .select("item", _window_hashes(F.col("words"), window).alias("hashes"))
-        .select("item", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("place", "hash")), "benchmark-windows")
-    words = rows.select("id", "text_key", F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    key = ["id", "text_key", "item"]
+    tokens = template_values(F.col("text")).alias("tokens")
+    items = store_table(benchmark.select(F.col(item_col).alias("item"), F.xxhash64(item_text_col).alias("item_key"),
+                                         F.col(item_text_col).alias("text")).distinct().select("item", "item_key", tokens)
+                        .filter(F.size("tokens") > 0), "benchmark-words")
+    windows = F.greatest(F.size("tokens") - window, F.lit(0)) + 1
+    wanted = store_table(_windows(items.withColumn("windows", windows), ["item", "item_key", "windows"], window)
+                         .withColumnRenamed("place", "item_place"), "benchmark-windows")
+
+    # Copies of an item differ in their shift, the place in the document less that in the item.
+    # Words put in or left out change it a little, so near shifts are taken together, in cells that overlap by half.
+    key = ["id", "text_key", "item", "item_key", "windows"]
+    cell = F.floor(F.col("shift") / F.ceil(F.col("windows") / 2))
+    found = F.size(F.array_distinct(F.flatten("shifts.places")))
     candidates = store_table(
-        words.select("id", "text_key", F.explode(_window_hashes(F.col("words"), window)).alias("hash"))
+        _windows(rows.select("id", "text_key", tokens), ["id", "text_key"], window)
         .join(_small(wanted, broadcast_rows), "hash")
-        .groupBy(*key, "windows").agg((F.count_distinct("place") / F.col("windows")).alias("share"))
-        .filter(F.col("share") >= least_share).drop("windows"), "leak-candidates")
+        .groupBy(*key, (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
+        .select(*key, "shift", "places", F.explode(F.array(cell - 1, cell)).alias("cell"))
+        .groupBy(*key, "cell").agg(F.collect_list(F.struct("shift", "places")).alias("shifts"))
+        .withColumn("found", found).withColumn("share", F.col("found") / F.col("windows"))
+        .filter((F.col("share") >= least_share)), "leak-candidates")
 
     suspects = _small(candidates.select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct(), broadcast_rows)
-    read_again = rows.join(suspects, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi")
-    ours = _values(read_again.distinct(), ["id", "text_key"], F.col("text"), window).drop("place")
-    theirs = _values(items, ["item"], F.col("text"), window).select("item", "hash", F.col("values").alias("item_values"))
-    # Windows with one hash have the same placeholders, so their values pair up by position.
-    pairs = F.filter(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")),
-                     lambda p: p["theirs"].startswith(MARK))
-    fit = (
-        ours.join(_small(theirs, broadcast_rows), "hash").select(*key, F.inline(pairs))
-        .groupBy(*key, "theirs", "ours").agg(F.count(F.lit(1)).alias("uses"))
-        .groupBy(*key, "theirs").agg(F.max("uses").alias("agreed"), F.sum("uses").alias("uses"),
-                                     F.min(F.col("theirs") == F.col("ours")).alias("same"))
-        .groupBy(*key).agg((F.sum("agreed") / F.sum("uses")).alias("consistency"), F.min("same").alias("same")))
-    fit = fit.select(*[F.col(c).alias(f"_{c}") for c in key], "consistency", "same")
-    same_key = [candidates[c].eqNullSafe(F.col(f"_{c}")) for c in key]
-    return candidates.join(fit, same_key, "left").filter(
-        F.coalesce("consistency", F.lit(1.0)) >= least_consistency).select(
-        *key, "share", F.coalesce("same", F.lit(True)).alias("verbatim"))
+    same_text = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    texts = rows.join(suspects, same_text, "left_semi").distinct().select(
+        F.col("id").alias("_id"), F.col("text_key").alias("_key"), tokens.alias("ours"))
+    theirs = items.select("item_key", F.col("tokens").alias("theirs")).dropDuplicates(["item_key"])
+    pairs = store_table(candidates.join(theirs, "item_key").join(texts, same_text).select(
+        "id", "text_key", "item", "share", F.exists("theirs", lambda w: w.startswith(MARK)).alias("has_slots"),
+        _paired(F.col("theirs"), F.col("ours"), F.col("shifts"), window).alias("pairs")), "leak-words")
+    slots = F.transform(F.filter("pairs", lambda p: p["theirs"].startswith(MARK)), lambda p: F.struct(
+        _value(p["theirs"]).alias("theirs"), _value(p["ours"]).alias("ours")))
+    judged = pairs.select("*", _with(slots, lambda s: F.struct(
+        F.size(s).alias("slots"), _agreed(s).alias("agreed"),
+        F.forall(s, lambda p: p["theirs"] == p["ours"]).alias("verbatim"))).alias("fit")).select("*", "fit.*")
+    # Placeholders alone match anything, so without a common word the values must be the same.
+    leaks = judged.filter(
+        (F.col("agreed") >= least_consistency * F.col("slots"))
+        & (F.col("verbatim") | (F.col("slots") < F.size("pairs")))).select("id", "text_key", "item", "share", "verbatim")
+    return leaks.groupBy(
+        "id", "text_key", "item").agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -157,3 +157,17 @@ def test_benchmark_items_with_other_values(spark, documents):
     assert found.pop((6, 7), False) is False
     assert found == {(1, 7): True, (2, 7): False}
     assert sorted(r.doc_id for r in decontamination.drop_leaks(documents(rows), benchmark).collect() if r.doc_id != 6) == [1, 3, 4, 5]
+
+
+def leaks(spark, documents, items, texts):
+    """(document, item): verbatim, for made-up questions and documents."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.id, r.item): r.verbatim for r in decontamination.leaked_items(documents(list(enumerate(texts))), benchmark).collect()}
+
+
+def test_each_copy_of_an_item_is_judged_by_itself(spark, documents):
+    mean = "Find the mean of 4, 8, 15, 16, 23, 42."
+    trains = "A train leaves at 9 and travels 120 miles in 3 hours. How far does it travel in 9 hours?"
+    sheet = " ".join([trains.replace("9", "7").replace("120", "80"), trains, trains.replace("9", "5").replace("3", "6")])
+    assert leaks(spark, documents, [mean, trains], [mean, sheet, f"Some words first. {mean} And more."]) == {
+        (0, 0): True, (1, 1): True, (2, 0): True}
