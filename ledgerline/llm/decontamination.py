@@ -1,7 +1,7 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
-Texts are brought to templates: numbers, names (capitalised words inside a
-sentence) and units of measure become typed placeholders, all
+Texts are brought to templates: numbers, names (capitalised words other than
+common ones like "what") and units of measure become typed placeholders, all
 else lower-case words. Every window of ``window`` template words of a document
 is looked up among those of the benchmark by its hash, so a question that was
 copied with other values still matches. A stretch of a document, about as long
@@ -32,7 +32,14 @@ from ledgerline.session import store_table
 
 #: A letter that no text uses; it starts every placeholder.
 MARK = "ǀ"
-NAME = r"\p{Lu}(?<=[\p{L}\p{N},;]\x20\p{Lu})\p{Ll}+"
+#: Words that begin sentences and aren't names, in the languages of the corpus.
+COMMON = ("an|the|this|that|these|those|there|if|in|on|at|to|of|for|from|by|with|and|or|but|so|as|after|before|then|when|while"
+          "|where|who|whom|whose|what|which|why|how|is|are|was|were|do|does|did|can|could|would|should|has|have|had|he|she|it"
+          "|they|we|you|his|her|its|their|our|your|my|no|not|all|each|every|some"
+          "|der|die|das|ein|eine|wer|was|wann|wo|wie|warum|welche[rsmn]?|wenn|ist|sind|und|oder|aber|im|am|auf|mit|von|für|er|sie|wir|es"
+          "|el|la|los|las|un|una|qué|que|quién|quien|cuál|cuándo|cuánt[oa]s?|dónde|cómo|por|para|si|son|en|de|con|su|se"
+          "|le|les|une|des|qui|quoi|quand|où|comment|pourquoi|quel(?:le)?s?|combien|est|sont|et|ou|dans|du|il|elle|ils|elles|ce|cette")
+NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?iu:{COMMON})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\p{{L}}*+"
 #: Possessive, so that long lists of numbers don't fill the stack.
 NUMBER = r"[0-9]++(?:[.,:/][0-9]++)*+"
 #: Units that make the word after a number a placeholder.

@@ -171,3 +171,9 @@ def test_each_copy_of_an_item_is_judged_by_itself(spark, documents):
     sheet = " ".join([trains.replace("9", "7").replace("120", "80"), trains, trains.replace("9", "5").replace("3", "6")])
     assert leaks(spark, documents, [mean, trains], [mean, sheet, f"Some words first. {mean} And more."]) == {
         (0, 0): True, (1, 1): True, (2, 0): True}
+
+
+def test_other_names_at_sentence_starts(spark, documents):
+    item = "Tom has 5 apples. Sam has 3 apples. Ann has 2 apples. How many apples do they have?"
+    other = item.replace("Tom", "Eve").replace("Sam", "Bob").replace("Ann", "\nJim")
+    assert leaks(spark, documents, [item], [other, item.lower()]) == {(0, 0): False, (1, 0): True}
