@@ -6,7 +6,7 @@ else lower-case words. Every window of ``window`` template words of a document
 is looked up among those of the benchmark by its hash, so a question that was
 copied with other values still matches. A stretch of a document, about as long
 as the item, that covers at least ``least_share`` of the item's windows is a
-candidate.
+candidate; a single window is enough only for an item that has no more.
 
 Candidates are read once more for the values behind the placeholders: each
 value of the item must stand for one and the same value in that stretch, in at
@@ -147,7 +147,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         .select(*key, "shift", "places", F.explode(F.array(cell - 1, cell)).alias("cell"))
         .groupBy(*key, "cell").agg(F.collect_list(F.struct("shift", "places")).alias("shifts"))
         .withColumn("found", found).withColumn("share", F.col("found") / F.col("windows"))
-        .filter((F.col("share") >= least_share)), "leak-candidates")
+        .filter((F.col("share") >= least_share) & (F.col("found") >= F.least("windows", F.lit(2)))), "leak-candidates")
 
     suspects = _small(candidates.select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct(), broadcast_rows)
     same_text = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
@@ -164,7 +164,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.forall(s, lambda p: p["theirs"] == p["ours"]).alias("verbatim"))).alias("fit")).select("*", "fit.*")
     # Placeholders alone match anything, so without a common word the values must be the same.
     leaks = judged.filter(
-        (F.col("agreed") >= least_consistency * F.col("slots"))
+        (F.col("agreed") >= least_consistency * F.col("slots")) & (~F.col("has_slots") | (F.col("slots") > 0))
         & (F.col("verbatim") | (F.col("slots") < F.size("pairs")))).select("id", "text_key", "item", "share", "verbatim")
     return leaks.groupBy(
         "id", "text_key", "item").agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))

@@ -177,3 +177,12 @@ def test_other_names_at_sentence_starts(spark, documents):
     item = "Tom has 5 apples. Sam has 3 apples. Ann has 2 apples. How many apples do they have?"
     other = item.replace("Tom", "Eve").replace("Sam", "Bob").replace("Ann", "\nJim")
     assert leaks(spark, documents, [item], [other, item.lower()]) == {(0, 0): False, (1, 0): True}
+
+
+def test_common_phrases_are_no_leak(spark, documents):
+    item = "What is the capital of France?"
+    clean = ["They asked what is the capital of the country.", "Paris is the capital of France.", "what is the capital of"]
+    assert leaks(spark, documents, [item], [*clean, f"Easy ones: {item} Paris."]) == {(3, 0): True}
+    long_item = " ".join(WORDS[:24])
+    apart = " ".join(" ".join(WORDS[i:i + 8]) + " so" * 60 for i in (0, 8, 16))
+    assert leaks(spark, documents, [long_item], [apart, long_item]) == {(1, 0): True}
