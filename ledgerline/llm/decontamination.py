@@ -17,8 +17,9 @@ The windows of a benchmark are broadcast only when counted to be at most
 ``broadcast_rows``, and so are the candidates; beyond that, both are joined by
 shuffling.
 
-NULL and wordless texts match nothing. An item shorter than a window matches
-only texts that consist of it. Repeated rows are reported once.
+NULL and wordless texts match nothing. An item shorter than a window is found
+anywhere by its very words, and with other values only in texts that consist of
+it. Repeated rows are reported once.
 """
 
 from __future__ import annotations
@@ -121,6 +122,19 @@ def _agreed(slots: Column) -> Column:
     return F.aggregate(F.array_distinct(F.transform(slots, lambda s: s["theirs"])), F.lit(0), lambda n, value: n + most(value))
 
 
+def _short_items(rows: DataFrame, items: DataFrame, window: int, broadcast_rows: int) -> DataFrame:
+    """(id, text_key, item) where a document has all words of an item shorter than a window, in order."""
+    short = items.filter(F.size("tokens") < window)
+    sizes = [r[0] for r in short.select(F.size("tokens")).distinct().collect()]
+
+    words = F.transform("tokens", lambda w: F.xxhash64(_value(w))).alias("words")
+    # Missing words don't change a hash, so a whole short item has that of a window of its own length.
+    wanted = short.select("item", words).select("item", _window_hashes(F.col("words"), window)[0].alias("hash"))
+    runs = F.array_distinct(F.concat(*[_window_hashes(F.col("words"), n) for n in sizes]))
+    return rows.select("id", "text_key", words).select("id", "text_key", F.explode(runs).alias("hash")).join(
+        _small(wanted, broadcast_rows), "hash").select("id", "text_key", "item")
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", window: int = 5, least_share: float = 0.5,
                  least_consistency: float = 0.8, broadcast_rows: int = 500_000) -> DataFrame:
@@ -166,6 +180,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     leaks = judged.filter(
         (F.col("agreed") >= least_consistency * F.col("slots")) & (~F.col("has_slots") | (F.col("slots") > 0))
         & (F.col("verbatim") | (F.col("slots") < F.size("pairs")))).select("id", "text_key", "item", "share", "verbatim")
+    if not items.filter(F.size("tokens") < window).isEmpty():
+        short = _short_items(rows.select("id", "text_key", tokens), items, window, broadcast_rows)
+        leaks = leaks.unionByName(short.select("*", F.lit(1.0).alias("share"), F.lit(True).alias("verbatim")))
     return leaks.groupBy(
         "id", "text_key", "item").agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
 

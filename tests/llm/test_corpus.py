@@ -186,3 +186,8 @@ def test_common_phrases_are_no_leak(spark, documents):
     long_item = " ".join(WORDS[:24])
     apart = " ".join(" ".join(WORDS[i:i + 8]) + " so" * 60 for i in (0, 8, 16))
     assert leaks(spark, documents, [long_item], [apart, long_item]) == {(1, 0): True}
+
+
+def test_items_shorter_than_a_window(spark, documents):
+    texts = ["Who wrote Hamlet?", "A quiz. Who wrote Hamlet? Nobody knows.", "Who wrote Faust?", "A quiz. Who wrote Faust?", "Hamlet", None]
+    assert leaks(spark, documents, ["Who wrote Hamlet?"], texts) == {(0, 0): True, (1, 0): True, (2, 0): False}
