@@ -11,10 +11,12 @@ in the same text:
 * an opaque string needs an identifier (access or account);
 * an endpoint needs both.
 
-The link is an interval join. Each text is cut into cells as wide as the reach
-and every cell keeps the first and last start of each role, so a weak part
-meets at most three rows for each role it needs, however many parts crowd
-together, and the test is still exact.
+The link is an interval join on the gap between two parts. Each text is cut into
+cells as wide as the reach, and a part belongs to every cell it covers. A cell
+keeps the least start and greatest end of each role, so a weak part meets one
+row for each role it needs in the cells it covers and those beside them, however
+many parts crowd together. The test is still exact: parts too far to the left
+and to the right of a weak part are never in one cell.
 
 Everything runs as DataFrame functions. NULL texts count as empty. Repeated
 rows each get the same result; texts never travel, only the spans do.
@@ -90,15 +92,16 @@ def _by_kind(values: dict, kind: Column) -> Column:
 def linked_parts(parts: DataFrame, reach: int) -> DataFrame:
     """The weak rows of ``parts`` (id, text_key, kind, start, end) that have
     every role they need within ``reach``."""
-    role, cell = _by_kind(ROLE, F.col("kind")), F.floor(F.col("start") / reach)
-    cells = store_table(parts.groupBy("id", "text_key", role.alias("role"), cell.alias("cell")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last")), "credential-cells")
+    first_cell, last_cell = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    covered = parts.select("*", _by_kind(ROLE, F.col("kind")).alias("role"), F.explode(F.sequence(first_cell, last_cell)).alias("cell"))
+    cells = store_table(covered.groupBy("id", "text_key", "role", "cell").agg(
+        F.min("start").alias("first"), F.max("end").alias("last")), "credential-cells")
     wanted = (
         parts.filter(F.col("kind").isin(WEAK))
         .withColumn("needs", _by_kind(NEEDS, F.col("kind")))
         .select("*", F.explode("needs").alias("role"))
-        .select("*", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")))
-    near = (F.abs(F.col("first") - F.col("start")) <= reach) | (F.abs(F.col("last") - F.col("start")) <= reach)
+        .select("*", F.explode(F.sequence(first_cell - 1, last_cell + 1)).alias("cell")))
+    near = (F.col("first") - F.col("end") <= reach) & (F.col("start") - F.col("last") <= reach)
     same = [wanted[c].eqNullSafe(cells[c]) for c in ("id", "text_key", "role", "cell")]
     return (
         wanted.join(cells, [*same, near])

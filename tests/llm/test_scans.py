@@ -42,6 +42,14 @@ def test_strong_credentials_and_links(documents):
     assert credentials.scan_credentials(documents([])).count() == 0
 
 
+def test_links_span_the_gap_between_parts(documents):
+    long = "q9Zx" * 300  # made up, like all secrets here
+    texts = [f"{long} user: maria", f"user: maria {long}", f"{long}{' ' * 299} user: maria", f"{long}{' ' * 300} user: maria",
+             f"user: maria{' ' * 301}{long}{' ' * 301}user: maria"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credentials.scan_credentials(documents(list(enumerate(texts)))).collect()}
+    assert found == {0: ["opaque", "account"], 1: ["account", "opaque"], 2: ["opaque", "account"], 3: [], 4: []}
+
+
 def base_personal(text):
     found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
