@@ -7,7 +7,7 @@ are dropped from every page of that host.
 
 The lines of a page are the stretches of text between its block tags. A line
 counts once per page. One that stands on fewer than ``least_pages`` pages is
-never boilerplate, so small sites keep their text. Pages whose address has no
+never boilerplate: by default, only a line seen on a single page is exempt. Pages whose address has no
 readable host, and NULL pages, keep what lines they have.
 
 Page counts per host and line are combined on the map side. A host can have at
@@ -45,7 +45,7 @@ def page_host(url: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                          ratio: float = 0.3, least_pages: int = 3) -> DataFrame:
+                          ratio: float = 0.3, least_pages: int = 2) -> DataFrame:
     """(id, url, host, n_lines, n_dropped, text) of every page; ``text`` has
     the kept lines."""
     rows = store_table(pages.select(

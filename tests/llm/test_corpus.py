@@ -132,10 +132,12 @@ def test_site_boilerplate(spark):
     rows = [(i, f"https://Big.example.com/{i}", page.format(i)) for i in range(10)]
     rows += [(10, "https://small.example.com/", page.format(0)), (11, None, page.format(1)), (12, "no address", None)]
     rows.append((13, "https://big.example.com/13", "<p>Text 1</p>plain &amp; simple"))
+    rows += [(i, f"https://two.example.com/{i}", page.format(i)) for i in (14, 15)]
     found = {r.page_id: r for r in boilerplate.drop_site_boilerplate(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3].text == "Text 3" and found[3].n_dropped == 2
     assert found[10].text == found[11].text.replace("1", "0") == "Menu\nText 0\nShared"
+    assert found[14].text == "Text 14" and found[15].text == "Text 15"
     assert found[12].text == "" and found[13].text == "Text 1\nplain & simple"
 
 
