@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    boilerplate, credentials, decontamination, fingerprints, learning, mixing, personal_data, quality, sharding,
-    simhash, spans, toxicity,
+    boilerplate, centroids, credentials, decontamination, fingerprints, learning, minhash, mixing, personal_data,
+    quality, sharding, simhash, spans, toxicity,
 )
 from ledgerline.session import store_table
 
@@ -93,3 +93,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is of good quality."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     return _classified(quality.score_quality(docs, labels), 0.3)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding, with the spread of its cluster and of all."""
+    found, centres = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    spread = {r["cluster"]: int(r["spread"]) for r in found.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38,0)")).alias("spread")).collect()}
+    clusters = spark.createDataFrame(
+        [(i, s, sum(spread.values()), ",".join(map(str, centres[i]))) for i, s in spread.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents that share most of their three-word shingles; the
+    one with the smallest id is kept."""
+    groups = minhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
