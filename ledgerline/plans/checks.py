@@ -278,13 +278,8 @@ def gen_items(spark, folder, seed: int = 42):
 
 
 def seed_orders(spark, folder, n: int = 5000):
-    """One order for each seed id: the existing order (current status of every
-    ordered id) where there is one, else the seed order."""
-    current = orders.order_status_current(SalesTables(spark, folder).order_events).select(
-        "orderid", "customerid", "orderdate", "orderstatus")
-    seeds = orders.seed_orders(spark, n)
-    return current.join(seeds.select("orderid"), "orderid", "left_semi").unionByName(
-        seeds.join(current.select("orderid"), "orderid", "left_anti"))
+    """The stored orders after adding the seed orders whose ids they lacked."""
+    return merges.seed_orders(spark, folder, n)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the queries above
@@ -565,7 +560,7 @@ SEED_ORDERS_SQL = with_star("""
          CAST(DATE '2024-01-01' + CAST(i % 365 AS INTEGER) AS DATE) AS orderdate,
          ['Pending', 'Processing', 'Shipped', 'Delivered', 'Cancelled'][i % 5 + 1] AS orderstatus
   FROM range(1, 5001) r(i))
-SELECT orderid, customerid, orderdate, orderstatus FROM order_status WHERE orderid IN (SELECT orderid FROM seeds)
+SELECT orderid, customerid, orderdate, orderstatus FROM order_status
 UNION ALL
 SELECT * FROM seeds WHERE orderid NOT IN (SELECT orderid FROM order_status)
 """)

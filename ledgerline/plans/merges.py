@@ -54,3 +54,22 @@ def order_status_current(spark: SparkSession, folder: str, target: str | None =
         rows = store.read(ORDERS).select(*rows.columns).unionByName(rows)
     store.publish({ORDERS: orders.merge_status(rows)})
     return store.read(ORDERS).drop("seen")
+
+
+ORDER_COLUMNS = ["orderid", "customerid", "orderdate", "orderstatus"]
+
+
+def seed_orders(spark: SparkSession, folder: str, n: int = 5000, target: str | None = None) -> DataFrame:
+    """Add the seed orders to the stored orders table and return all of it.
+    Orders already there stay as they are. The table starts with the current
+    status of every order; seeds are stored beside it, so nothing is rewritten."""
+    store = TableStore(spark, target or work_folder(spark, "seeded-orders"))
+    if not store.parts(ORDERS):
+        current = orders.order_status_current(SalesTables(spark, folder).order_events)
+        store.publish({f"{ORDERS}/delivered": current.select(*ORDER_COLUMNS)})
+    seeds = orders.seed_orders(spark, n)
+    stored = store.read_parts(ORDERS, seeds.schema)
+    absent = cut_lineage(seeds.join(stored.select("orderid"), "orderid", "left_anti").select(*ORDER_COLUMNS))
+    if not absent.isEmpty():
+        store.publish({f"{ORDERS}/{store.new_version()}": absent})
+    return store.read_parts(ORDERS, seeds.schema)

@@ -14,6 +14,7 @@ CUSTOMERS = "stg_customers"
 PRODUCTS = "stg_products"
 TRANSACTIONS = "stg_transactions"
 ITEMS = "stg_transaction_items"
+BULK_ITEMS = "bulk_order_items"
 ORDER_EVENTS = "order_events"
 STEP_RUNS = "step_runs"
 REPORT_OUTPUTS = "report_outputs"
@@ -59,6 +60,9 @@ SCHEMAS = {
     ),
 }
 
+#: Tables delivered apart, with the columns of another one.
+SAME_COLUMNS = {BULK_ITEMS: ITEMS}
+
 # The four sales files and the production table each one feeds.
 SALES_TABLES = {
     "customers": CUSTOMERS,
@@ -75,8 +79,9 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder`` with its declared schema."""
     reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
+    columns = SAME_COLUMNS.get(name, name)
+    if columns in SCHEMAS:
+        reader = reader.schema(SCHEMAS[columns])
     return reader.parquet(table_path(folder, name))
 
 
@@ -98,14 +103,14 @@ class SalesTables:
     def __getattr__(self, attr: str) -> DataFrame:
         names = {
             "customers": CUSTOMERS, "products": PRODUCTS, "transactions": TRANSACTIONS,
-            "items": ITEMS, "order_events": ORDER_EVENTS, "step_runs": STEP_RUNS,
+            "items": ITEMS, "bulk_items": BULK_ITEMS, "order_events": ORDER_EVENTS, "step_runs": STEP_RUNS,
             "report_outputs": REPORT_OUTPUTS, "load_counts": LOAD_COUNTS,
         }
         if attr not in names:
             raise AttributeError(attr)
         df = read_table(self.spark, self.folder, names[attr])
         stamp = {"customers": "loaded_at", "products": "loaded_at", "transactions": "loaded_at",
-                 "items": "loaded_at", "order_events": "ingested_at"}.get(attr)
+                 "items": "loaded_at", "bulk_items": "loaded_at", "order_events": "ingested_at"}.get(attr)
         if stamp and self.loaded_until is not None:
             df = df.filter(F.col(stamp) <= F.lit(self.loaded_until).cast("timestamp_ntz"))
         if stamp and self.loaded_after is not None:

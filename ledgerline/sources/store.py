@@ -4,7 +4,8 @@ A job writes every table of a set into a fresh version folder
 ``<root>/v-<stamp>-<id>/<table>`` and only then writes a small commit record
 ``<root>/_commits/<version>``. The record names the version of every table of
 the store: the new one for tables just written, the earlier one for the rest,
-so a table that a load rejects stays readable. Readers resolve all tables by
+so a table that a load rejects stays readable. A large table can be kept in
+parts, named ``<table>/<part>``, of which a load replaces only some. Readers resolve all tables by
 the newest record and never see half a load; a job that dies half-way leaves
 only an uncommitted folder behind.
 """
@@ -13,9 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 RECORD = "version string, tables map<string,string>, committed_at timestamp"
@@ -44,9 +47,9 @@ class TableStore:
         writer.parquet(target)
         return target
 
-    def commit(self, version: str, tables: list[str]) -> None:
-        """Make ``tables`` of this version current; others stay as they are."""
-        current = self.tables() | dict.fromkeys(tables, version)
+    def commit(self, version: str, tables: list[str], dropped: list[str] = ()) -> None:
+        """Make ``tables`` of this version current and forget those ``dropped``; others stay as they are."""
+        current = {t: v for t, v in self.tables().items() if t not in dropped} | dict.fromkeys(tables, version)
         record = self.spark.range(1).select(
             F.lit(version).alias("version"),
             F.create_map(*[F.lit(x) for pair in current.items() for x in pair]).alias("tables"),
@@ -78,6 +81,18 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         return self.spark.read.parquet(self.path(version, table))
 
+    def parts(self, table: str) -> dict[str, str]:
+        """Path of each current part of a table."""
+        start = f"{table}/"
+        return {t.removeprefix(start): self.path(v, t) for t, v in self.tables().items() if t.startswith(start)}
+
+    def read_parts(self, table: str, schema: str | StructType, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a table kept in parts, or of some of its parts."""
+        paths = [path for part, path in self.parts(table).items() if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
                 sort_by: dict[str, list[str]] | None = None) -> str:
         """Write all tables into a new version and commit it."""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["stg_customers", "stg_products", "stg_transactions", "stg_transaction_items", "order_events",
+TABLES = ["stg_customers", "stg_products", "stg_transactions", "stg_transaction_items", "bulk_order_items", "order_events",
           "step_runs", "report_outputs", "load_counts"]
 
 

@@ -236,3 +236,12 @@ def test_insert_if_absent_keeps_existing_rows(spark, sf0001, scratch):
     assert stored.count() == stored.select("customerid").distinct().count() == first.count()
     assert merges.insert_if_absent_load(spark, sf0001, target).count() == 0
     assert spark.read.parquet(target).count() == first.count()
+
+
+def test_seed_orders_are_added_once(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    some = merges.seed_orders(spark, sf0001, 10, scratch)
+    assert some.filter("orderid like 'ORD%'").count() == 10 and some.count() > 10
+    merges.seed_orders(spark, sf0001, 12, scratch)
+    latest = store.latest()
+    assert merges.seed_orders(spark, sf0001, 12, scratch).count() == some.count() + 2 and store.latest() == latest
