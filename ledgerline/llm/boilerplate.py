@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from ledgerline.session import store_table
 
 #: Parts that a browser doesn't show; a comment or script that never ends runs to the end of the page.
-UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<head\b.*?</head\s*>|<!--.*?(?:-->|\z)|<!doctype[^<>]*>"
+UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<!doctype[^<>]*>"
+#: The first head of a page; if it never ends, everything stays. The atomic group keeps the search from starting over at later tags.
+HEAD = r"(?is)\A((?>.*?(?=<head\b)))<head\b.*?</head\s*>"
 BLOCK_TAG = (r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|nav|article|section|header|footer|main|aside|table|tr|td|th"
              r"|body|html|blockquote|pre|form|hr|title)\b[^<>]*>")
 LINE_BREAK = r"[\n\x0B\f\r\x85\u2028\u2029]"
@@ -33,7 +35,8 @@ ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"
 
 def page_lines(html: Column) -> Column:
     """The visible lines of a page, in order, without markup."""
-    text = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, " "), BLOCK_TAG, "\n")
+    shown = F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, " "), HEAD, "$1 ")
+    text = F.regexp_replace(shown, BLOCK_TAG, "\n")
     text = F.regexp_replace(text, "<[^<>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))

@@ -45,6 +45,9 @@ PATTERNS = {
 #: Least length of the value in the second group.
 LEAST_VALUE = {"assign": 12, "account": 3}
 
+#: Matches whose offsets are summed up at a time.
+BLOCK = 200
+
 ROLE = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identifier", "account": "identifier",
         "endpoint": "endpoint"}
 NEEDS = {"account": ["secret"], "opaque": ["identifier"], "endpoint": ["identifier", "secret"]}
@@ -54,6 +57,18 @@ def _matches(text: Column, kind: str) -> Column:
     return F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
 
 
+def _blocks(steps: Column) -> Column:
+    """The steps in blocks, each with the offset at which it begins. Appending
+    to an array copies it, so only short arrays are built one by one."""
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int")),
+                      lambda i: F.slice(steps, i * BLOCK + 1, BLOCK))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    starts = F.aggregate(cut, start, lambda state, block: F.struct(
+        F.aggregate(block, state["at"], lambda at, step: at + step["gap"] + step["size"]).alias("at"),
+        F.concat(state["starts"], F.array(state["at"])).alias("starts")))["starts"]
+    return F.zip_with(cut, starts, lambda block, at: F.struct(block.alias("steps"), at.alias("at")))
+
+
 def _located(text: Column, matches: Column, kind: str) -> Column:
     """Spans of the matches: the text between them gives their offsets."""
     gaps = F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(matches))
@@ -65,11 +80,14 @@ def _located(text: Column, matches: Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def located(block: Column) -> Column:
+        return F.aggregate(block["steps"], F.struct(block["at"].alias("at"), empty.alias("spans")), add)["spans"]
+
     least = LEAST_VALUE.get(kind)
     value = (lambda m: F.length(F.regexp_extract(m, PATTERNS[kind], 2))) if least else F.length
     steps = F.zip_with(gaps, matches, lambda gap, m: F.struct(
         F.length(gap).alias("gap"), F.length(m).alias("size"), value(m).alias("value")))
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
+    spans = F.flatten(F.transform(_blocks(steps), located))
     kept = F.filter(spans, lambda s: s["value"] >= (least or 1))
     return F.when(F.size(matches) > 0, F.transform(kept, lambda s: F.struct(s["kind"], s["start"], s["end"])))
 

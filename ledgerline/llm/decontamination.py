@@ -19,7 +19,7 @@ shuffling.
 
 NULL and wordless texts match nothing. An item shorter than a window is found
 anywhere by its very words, and with other values only in texts that consist of
-it. Repeated rows are reported once.
+it; one or two words prove nothing inside a longer text, so such an item must be all of it. Repeated rows are reported once.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import store_table
 
+#: Shorter items aren't looked for inside other texts.
+LEAST_WORDS = 3
 #: A letter that no text uses; it starts every placeholder.
 MARK = "ǀ"
 #: Words that begin sentences and aren't names, in the languages of the corpus.
@@ -130,7 +132,9 @@ def _short_items(rows: DataFrame, items: DataFrame, window: int, broadcast_rows:
     words = F.transform("tokens", lambda w: F.xxhash64(_value(w))).alias("words")
     # Missing words don't change a hash, so a whole short item has that of a window of its own length.
     wanted = short.select("item", words).select("item", _window_hashes(F.col("words"), window)[0].alias("hash"))
-    runs = F.array_distinct(F.concat(*[_window_hashes(F.col("words"), n) for n in sizes]))
+    none = F.array().cast("array<bigint>")
+    runs = F.array_distinct(F.concat(*[F.when(
+        (F.size("words") == n) | (F.lit(n) >= LEAST_WORDS), _window_hashes(F.col("words"), n)).otherwise(none) for n in sizes]))
     return rows.select("id", "text_key", words).select("id", "text_key", F.explode(runs).alias("hash")).join(
         _small(wanted, broadcast_rows), "hash").select("id", "text_key", "item")
 

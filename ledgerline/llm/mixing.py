@@ -15,8 +15,11 @@ place in the ring by arithmetic; no block is ever a row.
 
 A source has as many shards as the square root of its documents, so neither the
 rows of one shard nor the shards of one source outgrow a task, also when one
-source holds a third of all rows. The results depend only on the rows and the
-seed. A NULL source is a source of its own; documents without words take none.
+source holds a third of all rows. A source of very short texts has fewer, so that
+a shard holds many blocks. One whose target is all that it may give gives just that.
+The results depend only on the rows and the seed. Rows with equal ids stand in
+the order of ``tie_col``. A NULL source is a source of its own; documents without
+words take none.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from ledgerline.session import store_table
 #: A word and the white space after it.
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
+#: A shard has at least so many blocks, if its source does.
+LEAST_BLOCKS = 64
 ADDED = ["source_size", "target", "passes", "first_word", "first_words", "second_word", "second_words", "taken"]
 
 
@@ -67,7 +72,8 @@ def _overlap(start: Column, size: Column, low: Column, high: Column) -> tuple[Co
 
 
 def plan_mix(docs: DataFrame, id_col: str, source_col: str, size_col: str, weights: list[float] = (5, 2, 1),
-             share: float = 1.5, max_repeats: int = 2, block_words: int = 32, seed: int = 17) -> DataFrame:
+             share: float = 1.5, max_repeats: int = 2, block_words: int = 32, seed: int = 17,
+             tie_col: str | None = None) -> DataFrame:
     """Add to ``docs``: source_size, target, passes (whole copies), two ranges
     of further words (first_word, first_words, second_word, second_words; the
     second only where the ring closes inside the document) and taken, the
@@ -75,12 +81,13 @@ def plan_mix(docs: DataFrame, id_col: str, source_col: str, size_col: str, weigh
     docs = docs.drop(*ADDED)
     rows = docs.withColumn("_order", F.xxhash64(F.lit(seed), F.col(id_col)))
     sources = rows.groupBy(F.col(source_col).alias("source")).agg(
-        F.sum(size_col).alias("source_size"), F.ceil(F.sqrt(F.count(F.lit(1)))).alias("_shards"))
+        F.sum(size_col).alias("source_size"), F.ceil(F.sqrt(F.count(F.lit(1)))).alias("_spread"))
     sources = source_targets(sources, list(weights), share, max_repeats).withColumn(
         "_blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"))
     sources = store_table(apportion(sources, [], "source", "target", "_blocks", "_source_blocks"), "mix-sources")
 
-    sources = sources.select(F.col("source").alias("_source"), "source_size", "target", "_shards", "_source_blocks")
+    sources = sources.select(F.col("source").alias("_source"), "source_size", "target", "_spread", F.greatest(F.lit(1), F.least(
+        "_spread", F.floor(F.col("source_size") / (block_words * LEAST_BLOCKS)))).alias("_shards"), "_source_blocks")
     placed = rows.join(sources, F.col(source_col).eqNullSafe(F.col("_source")))
     placed = placed.withColumn("_shard", F.pmod("_order", F.col("_shards")))
     shards = placed.groupBy("_source", "_source_blocks", "_shard").agg(F.sum(size_col).alias("_ring"))
@@ -88,12 +95,17 @@ def plan_mix(docs: DataFrame, id_col: str, source_col: str, size_col: str, weigh
     quotas = shards.select(F.col("_source").alias("_of"), F.col("_shard").alias("_at"), "_ring", "_quota")
 
     ring, size = F.greatest("_ring", F.lit(1)), F.col(size_col)
-    in_ring = Window.partitionBy("_source", "_shard").orderBy("_order", id_col, size_col)
+    # Documents without words take no place in the ring, and there may be many of them.
+    idle = F.when(size == 0, F.pmod("_order", F.col("_spread")))
+    in_ring = Window.partitionBy("_source", "_shard", idle).orderBy(
+        "_order", id_col, size_col, *([tie_col] if tie_col else [])).rowsBetween(Window.unboundedPreceding, -1)
     start_block = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), F.ceil(ring / block_words))
-    taken_words = F.least(F.col("_quota") * block_words, F.col("_ring") * max_repeats)
+    most = F.col("_ring") * max_repeats
+    full = F.col("target") >= F.col("source_size") * max_repeats
+    taken_words = F.when(full, most).otherwise(F.least(F.col("_quota") * block_words, most))
     mixed = (
         placed.join(quotas, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_shard") == F.col("_at")))
-        .withColumn("_start", F.sum(size_col).over(in_ring) - size)
+        .withColumn("_start", F.coalesce(F.sum(size_col).over(in_ring), F.lit(0)))
         .withColumn("_low", start_block * block_words).withColumn("passes", F.floor(taken_words / ring))
         .withColumn("_high", F.col("_low") + taken_words - F.col("passes") * ring))
     start, low, high = F.col("_start"), F.col("_low"), F.col("_high")

@@ -29,8 +29,9 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
     docs = _table(spark, folder, "documents")
-    sized = store_table(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "word-counts")
-    return mixing.plan_mix(sized, "doc_id", "source", "size").select(
+    sized = store_table(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+                                    F.xxhash64("text").alias("text_key")), "word-counts")
+    return mixing.plan_mix(sized, "doc_id", "source", "size", tie_col="text_key").select(
         "doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -29,7 +29,7 @@ KEY_BITS = VALUE_BITS + TIE_BITS
 #: A median is good enough once the interval it lies in weighs this share of its node.
 TOLERANCE = 0.0005
 CELLS = 4096
-SPLIT = "node int, dimension int, bound long, leaves int"
+SPLIT = "_node int, _dimension int, _bound long, _leaves int"
 
 
 @dataclass
@@ -65,44 +65,44 @@ def dimension_keys(docs: DataFrame, dimensions: list[str], tie: Column) -> list[
 def _descend(rows: DataFrame, splits: list[tuple]) -> DataFrame:
     """Move the rows of each split node to one of its two children."""
     table = F.broadcast(rows.sparkSession.createDataFrame(splits, SPLIT))
-    right = F.element_at("_keys", F.col("dimension")) >= F.col("bound")
-    children = F.when(F.col("bound").isNull(), 2 * F.col("node")).otherwise(2 * F.col("node") + right.cast("int"))
-    return rows.join(table, "node").withColumn("node", children).drop("dimension", "bound", "leaves")
+    right = F.element_at("_keys", F.col("_dimension")) >= F.col("_bound")
+    children = F.when(F.col("_bound").isNull(), 2 * F.col("_node")).otherwise(2 * F.col("_node") + right.cast("int"))
+    return rows.join(table, "_node").withColumn("_node", children).drop("_dimension", "_bound", "_leaves")
 
 
 def _split_level(rows: DataFrame, leaves: dict[int, int], weight: str, dimensions: int) -> list[tuple]:
     """(node, dimension, bound, leaves of the left child) for every node."""
     keys = [F.element_at("_keys", i + 1) for i in range(dimensions)]
-    found = {r["node"]: r for r in rows.groupBy("node").agg(
-        F.sum(weight).alias("total"), *[(F.max(k) - F.min(k)).alias(f"w{i}") for i, k in enumerate(keys)]).collect()}
+    found = {r["_node"]: r for r in rows.groupBy("_node").agg(
+        F.sum(weight).alias("_total"), *[(F.max(k) - F.min(k)).alias(f"w{i}") for i, k in enumerate(keys)]).collect()}
     state = {}
     for node, parts in leaves.items():
         if parts > 1 and node in found:
             r = found[node]
             widest = max(range(dimensions), key=lambda i: r[f"w{i}"] >> TIE_BITS)
-            state[node] = [widest + 1, 0, 0, r["total"] * (parts // 2) / parts, r["total"]]
+            state[node] = [widest + 1, 0, 0, r["_total"] * (parts // 2) / parts, r["_total"]]
     ends, open_nodes = {}, dict(state)
     bits = KEY_BITS
     while open_nodes:
         bits = max(0, bits - STEP_BITS)
         asked = F.broadcast(rows.sparkSession.createDataFrame(
-            [(n, s[0], s[1]) for n, s in open_nodes.items()], "node int, dimension int, low long"))
-        place = F.shiftright(F.element_at("_keys", F.col("dimension")) - F.col("low"), bits)
-        sums = rows.join(asked, "node").select("node", place.alias("place"), weight).filter(
-            F.col("place").between(0, (1 << STEP_BITS) - 1)).groupBy("node", "place").agg(F.sum(weight).alias("sum"))
+            [(n, s[0], s[1]) for n, s in open_nodes.items()], "_node int, _dimension int, _low long"))
+        place = F.shiftright(F.element_at("_keys", F.col("_dimension")) - F.col("_low"), bits)
+        sums = rows.join(asked, "_node").select("_node", place.alias("_place"), F.col(weight).alias("_weight")).filter(
+            F.col("_place").between(0, (1 << STEP_BITS) - 1)).groupBy("_node", "_place").agg(F.sum("_weight").alias("_sum"))
         wanted = F.broadcast(rows.sparkSession.createDataFrame(
-            [(n, float(s[3] - s[2])) for n, s in open_nodes.items()], "node int, wanted double"))
-        upto = F.sum("sum").over(Window.partitionBy("node").orderBy("place"))
-        crossing = sums.join(wanted, "node").withColumn("upto", upto).filter(F.col("upto") >= F.col("wanted")).groupBy(
-            "node").agg(F.min(F.struct("place", "sum", "upto")).alias("at")).collect()
+            [(n, float(s[3] - s[2])) for n, s in open_nodes.items()], "_node int, _wanted double"))
+        upto = F.sum("_sum").over(Window.partitionBy("_node").orderBy("_place"))
+        crossing = sums.join(wanted, "_node").withColumn("_upto", upto).filter(F.col("_upto") >= F.col("_wanted")).groupBy(
+            "_node").agg(F.min(F.struct("_place", "_sum", "_upto")).alias("at")).collect()
         for r in crossing:
-            s, at = open_nodes[r["node"]], r["at"]
-            low = s[1] + (at["place"] << bits)
-            before, inside = s[2] + at["upto"] - at["sum"], at["sum"]
+            s, at = open_nodes[r["_node"]], r["at"]
+            low = s[1] + (at["_place"] << bits)
+            before, inside = s[2] + at["_upto"] - at["_sum"], at["_sum"]
             if bits == 0 or inside <= TOLERANCE * s[4]:
                 keep_left = before + inside - s[3] < s[3] - before
-                ends[r["node"]] = low + (1 << bits) if keep_left else low
-                del open_nodes[r["node"]]
+                ends[r["_node"]] = low + (1 << bits) if keep_left else low
+                del open_nodes[r["_node"]]
             else:
                 s[1], s[2] = low, before
     return [(n, state[n][0] if n in ends else 1, ends.get(n), parts // 2) for n, parts in leaves.items()]
@@ -116,7 +116,7 @@ def fit_tree(docs: DataFrame, dimensions: list[str], id_col: str, weight: str, s
         total = docs.agg(F.sum(weight)).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
     keys = dimension_keys(docs, dimensions, F.xxhash64(F.col(id_col), F.col(weight)))
-    rows = docs.select(weight, F.array(*keys).alias("_keys"), F.lit(1).alias("node"))
+    rows = docs.select(weight, F.array(*keys).alias("_keys"), F.lit(1).alias("_node"))
     leaves, levels = {1: shards}, []
     while max(leaves.values()) > 1:
         splits = _split_level(rows, leaves, weight, len(dimensions))
@@ -133,14 +133,14 @@ def fit_tree(docs: DataFrame, dimensions: list[str], id_col: str, weight: str, s
 
 
 def with_shards(docs: DataFrame, tree: Tree, column: str = "shard") -> DataFrame:
-    """Add each row's leaf, numbered from 0 in the order of the tree."""
-    rows = docs.withColumn("_keys", F.array(*tree.keys)).withColumn("node", F.lit(1))
+    """Add each row's leaf, numbered from 0 in the order of the tree. It replaces an input column of that name."""
+    rows = docs.withColumn("_keys", F.array(*tree.keys)).withColumn("_node", F.lit(1)).drop(column)
     for splits in tree.levels:
         rows = _descend(rows, splits)
     last = sorted({child for node, _, bound, _ in (tree.levels or [[]])[-1]
                    for child in ([2 * node] if bound is None else [2 * node, 2 * node + 1])})
-    names = docs.sparkSession.createDataFrame([(n, i) for i, n in enumerate(last or [1])], f"node int, {column} int")
-    return rows.join(F.broadcast(names), "node").drop("node", "_keys")
+    names = docs.sparkSession.createDataFrame([(n, i) for i, n in enumerate(last or [1])], f"_node int, `{column}` int")
+    return rows.join(F.broadcast(names), "_node").drop("_node", "_keys")
 
 
 def with_slots(rows: DataFrame, group: str, id_col: str, column: str = "slot") -> DataFrame:

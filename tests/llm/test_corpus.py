@@ -93,6 +93,20 @@ def test_mix_meets_targets(documents):
     assert {r.doc_id: r.n for r in pieces if r.n} == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_mix_of_repeated_rows_and_short_texts(documents):
+    rng = random.Random(9)
+    rows = [(1, text(rng, 400), "copies")] * 400 + [(i, text(rng, 3), "short") for i in range(2, 27)]
+    rows += [(i, text(rng, 3), "tiny") for i in range(30, 5030)] + [(i, "", "tiny") for i in range(6000, 6500)]
+    rows += [(i, text(rng, 500), "long") for i in range(7000, 7400)]
+    docs = documents(rows).withColumn("words", mixing.word_count(F.col("text")))
+    taken, targets = Counter(), {}
+    for r in mixing.plan_mix(docs, "doc_id", "source", "words", tie_col="text").collect():
+        assert 0 <= r.taken <= 2 * r.words
+        taken[r.source] += r.taken
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - targets[s]) <= 32 for s in targets), (taken, targets)
+
+
 def test_shards_are_even_and_slots_gapless(documents):
     rng = random.Random(6)
     rows = [(i, "x" * rng.randint(0, 300), "hot" if i % 3 else str(i % 7)) for i in range(3000)] + [(7, None), (7, None), (None, "y")]
@@ -144,6 +158,8 @@ def test_site_boilerplate(spark):
 def test_long_repetitive_texts(spark, documents):
     pages = spark.createDataFrame([("a" + "<br>" * 30_000 + " \t b" + " " * 100_000 + "<!--" * 30_000,)], "html string")
     assert pages.select(boilerplate.page_lines(F.col("html"))).first()[0] == ["a", "b"]
+    heads = spark.createDataFrame([("<head><title>x</title></head>b<p>c<head>d",), ("a<br>b" + "<head" * 60_000,)], "html string")
+    assert [r[0] for r in heads.select(boilerplate.page_lines(F.col("html"))).collect()] == [["b", "cd"], ["a", "b" + "<head" * 60_000]]
     numbers = documents([(1, "1," * 30_000)])
     assert [w for w in numbers.select(decontamination.template_words(F.col("text"))).first()[0] if w] == [f"{decontamination.MARK}n"]
 
@@ -190,6 +206,11 @@ def test_common_phrases_are_no_leak(spark, documents):
     assert leaks(spark, documents, [long_item], [apart, long_item]) == {(1, 0): True}
 
 
+def test_one_word_items_need_the_whole_text(spark, documents):
+    assert leaks(spark, documents, ["Yes?", "Who are you?"], ["Well, yes we can.", "yes", "So who are you then?"]) == {
+        (1, 0): True, (2, 1): True}
+
+
 def test_items_shorter_than_a_window(spark, documents):
     texts = ["Who wrote Hamlet?", "A quiz. Who wrote Hamlet? Nobody knows.", "Who wrote Faust?", "A quiz. Who wrote Faust?", "Hamlet", None]
     assert leaks(spark, documents, ["Who wrote Hamlet?"], texts) == {(0, 0): True, (1, 0): True, (2, 0): False}

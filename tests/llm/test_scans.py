@@ -42,6 +42,14 @@ def test_strong_credentials_and_links(documents):
     assert credentials.scan_credentials(documents([])).count() == 0
 
 
+def test_many_spans_are_placed_in_linear_time(documents):
+    text = "é deadbeefdeadbeef password=abcdefabcdefabcd " * 40_000  # made up
+    found = credentials.candidate_spans(documents([(1, text)]), "doc_id", "text").selectExpr("explode(spans) s").selectExpr(
+        "s.kind", "count(*) over (partition by s.kind) n", "s.start", "s.end").filter("start >= 45 * 39999").collect()
+    assert {(r.kind, r.n, r.start - 45 * 39999, r.end - 45 * 39999) for r in found} == {
+        ("hex", 80_000, 2, 18), ("hex", 80_000, 28, 44), ("assign", 40_000, 19, 44)}
+
+
 def test_links_span_the_gap_between_parts(documents):
     long = "q9Zx" * 300  # made up, like all secrets here
     texts = [f"{long} user: maria", f"user: maria {long}", f"{long}{' ' * 299} user: maria", f"{long}{' ' * 300} user: maria",
