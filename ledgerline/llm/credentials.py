@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.spans import once
 from ledgerline.session import store_table
 
 #: Kinds in the order of the report.
@@ -60,13 +61,16 @@ def _matches(text: Column, kind: str) -> Column:
 def _blocks(steps: Column) -> Column:
     """The steps in blocks, each with the offset at which it begins. Appending
     to an array copies it, so only short arrays are built one by one."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+
+    def begin(state: Column, block: Column) -> Column:
+        return F.struct(F.aggregate(block, state["at"], lambda at, step: at + step["gap"] + step["size"]).alias("at"),
+                        F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
     cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int")),
                       lambda i: F.slice(steps, i * BLOCK + 1, BLOCK))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(cut, start, lambda state, block: F.struct(
-        F.aggregate(block, state["at"], lambda at, step: at + step["gap"] + step["size"]).alias("at"),
-        F.concat(state["starts"], F.array(state["at"])).alias("starts")))["starts"]
-    return F.zip_with(cut, starts, lambda block, at: F.struct(block.alias("steps"), at.alias("at")))
+    return once(cut, lambda blocks: F.zip_with(
+        blocks, F.aggregate(blocks, start, begin)["starts"], lambda block, at: F.struct(block.alias("steps"), at.alias("at"))))
 
 
 def _located(text: Column, matches: Column, kind: str) -> Column:
@@ -87,7 +91,7 @@ def _located(text: Column, matches: Column, kind: str) -> Column:
     value = (lambda m: F.length(F.regexp_extract(m, PATTERNS[kind], 2))) if least else F.length
     steps = F.zip_with(gaps, matches, lambda gap, m: F.struct(
         F.length(gap).alias("gap"), F.length(m).alias("size"), value(m).alias("value")))
-    spans = F.flatten(F.transform(_blocks(steps), located))
+    spans = F.flatten(F.transform(once(steps, _blocks), located))
     kept = F.filter(spans, lambda s: s["value"] >= (least or 1))
     return F.when(F.size(matches) > 0, F.transform(kept, lambda s: F.struct(s["kind"], s["start"], s["end"])))
 

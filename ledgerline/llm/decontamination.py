@@ -24,11 +24,10 @@ it; one or two words prove nothing inside a longer text, so such an item must be
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.spans import once
 from ledgerline.session import store_table
 
 #: Shorter items aren't looked for inside other texts.
@@ -94,22 +93,17 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def _with(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result`` of a value that is computed once."""
-    return F.transform(F.array(value), result)[0]
-
-
 def _paired(theirs: Column, ours: Column, shifts: Column, window: int) -> Column:
     """(theirs, ours) for each word of an item that the document covers. Where
     windows match at several places, the shift that explains most words counts."""
     def reach(s: Column) -> Column:
         covered = F.array_distinct(F.flatten(F.transform(s["places"], lambda i: F.sequence(
             i, F.least(i + window, F.size(theirs)) - 1))))
-        return _with(covered, lambda words: F.struct(
+        return once(covered, lambda words: F.struct(
             (-F.size(words) - F.size(F.filter(words, lambda j: F.get(theirs, j) == F.get(ours, j + s["shift"])))).alias("rank"),
             s["shift"].alias("shift"), words.alias("words")))
 
-    return _with(F.array_sort(F.transform(shifts, reach)), lambda ranked: F.filter(
+    return once(F.array_sort(F.transform(shifts, reach)), lambda ranked: F.filter(
         F.transform(theirs, lambda word, j: F.struct(word.alias("theirs"), F.get(
             ours, j + F.get(F.filter(ranked, lambda s: F.array_contains(s["words"], j)), F.lit(0))["shift"]).alias("ours"))),
         lambda pair: pair["ours"].isNotNull()))
@@ -118,7 +112,7 @@ def _paired(theirs: Column, ours: Column, shifts: Column, window: int) -> Column
 def _agreed(slots: Column) -> Column:
     """How many slots have the value that most often stands for theirs."""
     def most(value: Column) -> Column:
-        return _with(F.transform(F.filter(slots, lambda s: s["theirs"] == value), lambda s: s["ours"]), lambda found: F.array_max(
+        return once(F.transform(F.filter(slots, lambda s: s["theirs"] == value), lambda s: s["ours"]), lambda found: F.array_max(
             F.transform(found, lambda one: F.size(F.filter(found, lambda other: other == one)))))
 
     return F.aggregate(F.array_distinct(F.transform(slots, lambda s: s["theirs"])), F.lit(0), lambda n, value: n + most(value))
@@ -177,7 +171,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         _paired(F.col("theirs"), F.col("ours"), F.col("shifts"), window).alias("pairs")), "leak-words")
     slots = F.transform(F.filter("pairs", lambda p: p["theirs"].startswith(MARK)), lambda p: F.struct(
         _value(p["theirs"]).alias("theirs"), _value(p["ours"]).alias("ours")))
-    judged = pairs.select("*", _with(slots, lambda s: F.struct(
+    judged = pairs.select("*", once(slots, lambda s: F.struct(
         F.size(s).alias("slots"), _agreed(s).alias("agreed"),
         F.forall(s, lambda p: p["theirs"] == p["ours"]).alias("verbatim"))).alias("fit")).select("*", "fit.*")
     # Placeholders alone match anything, so without a common word the values must be the same.

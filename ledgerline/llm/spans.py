@@ -6,10 +6,17 @@ code points, the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), result)[0]
+
+
 def of_kinds(spans: Column, kinds: list[str]) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(kinds))
 
