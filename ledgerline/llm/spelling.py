@@ -7,8 +7,10 @@ the three rarest, with all that tie with the third. An edit touches at most one
 of two bigrams that don't overlap, so of any two such bigrams from the prefix, the
 pivots, one survives in every near word. Dynamic programming picks the two with
 the fewest words. A word's pivots are looked up among the prefixes of other words, at
-the positions and lengths that one edit can lead to, and the distance of the
-words that meet is verified.
+the positions and lengths that one edit can lead to. As the edit lies on one
+side of the surviving pivot, the words also agree in all that is on its other side, which
+keeps frequent bigrams from bringing together many words. Of two words, only the one whose
+prefix ends at the rarer bigram has to ask. The distance of the words that meet is verified.
 
 Words are padded, one sign in front and two behind, so that one letter is enough
 to have three bigrams. The vocabulary is a table like any other: nothing is
@@ -20,6 +22,9 @@ words as given.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +34,6 @@ RUN = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Signs that no word has.
 FRONT, BEHIND = "\u0002", "\u0003\u0003"
-#: (length, position) that a bigram may move by when one code point is replaced, inserted or deleted.
-MOVES = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
 
 
 def letter_runs(text: Column) -> Column:
@@ -44,25 +47,32 @@ def word_counts(words: DataFrame, least_length: int = 5, least_count: int = 3) -
         F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_count)
 
 
-def _pivots(prefix: Column) -> Column:
-    """Two bigrams of the prefix that don't overlap, with the fewest words in
-    all. Walking the prefix by position, ``open`` holds the bigrams that the next
-    one may overlap, ``one`` the rarest that it can't, and ``two`` the best pair so far."""
-    none = F.lit(None).cast("struct<words:bigint,gram:string,at:int>")
-    start = F.struct(F.slice(prefix, 1, 0).alias("open"), none.alias("one"),
-                     F.lit(None).cast("bigint").alias("cost"), F.slice(prefix, 1, 0).alias("two"))
-
-    def step(state: Column, gram: Column) -> Column:
-        apart = F.filter(state["open"], lambda g: g["at"] <= gram["at"] - 2)
-        one = F.array_min(F.array_compact(F.concat(F.array(state["one"]), apart)))
-        cost = one["words"] + gram["words"]
-        better = cost.isNotNull() & (state["cost"].isNull() | (cost < state["cost"]))
-        return F.struct(
-            F.concat(F.filter(state["open"], lambda g: g["at"] > gram["at"] - 2), F.array(gram)).alias("open"), one.alias("one"),
-            F.when(better, cost).otherwise(state["cost"]).alias("cost"),
-            F.when(better, F.array(one, gram)).otherwise(state["two"]).alias("two"))
+def anchors(grams: list[tuple[int, int]]) -> tuple[list[int], list[int], int]:
+    """Places of a word's prefix bigrams and of its two pivots, and the rank at
+    which the prefix ends, from (rank, place) of all its bigrams.
 
-    return F.aggregate(F.array_sort(prefix, lambda a, b: a["at"] - b["at"]), start, step, lambda state: state["two"])
+    Going through the prefix by place, ``one`` is the rarest bigram that the
+    current one doesn't overlap, and ``pair`` the rarest two so far.
+    """
+    ranked = sorted(grams)
+    prefix = sorted((g for g in ranked if g[0] <= ranked[2][0]), key=lambda g: g[1])
+    one = pair = None
+    passed = 0
+    for gram in prefix:
+        while prefix[passed][1] <= gram[1] - 2:
+            one = min(one or prefix[passed], prefix[passed])
+            passed += 1
+        if one and (pair is None or one[0] + gram[0] < pair[0][0] + pair[1][0]):
+            pair = one, gram
+    return [g[1] for g in prefix], [g[1] for g in pair], ranked[2][0]
+
+
+def _with_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [anchors([(g["rank"], g["at"]) for g in grams]) for grams in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1)),
+             pa.array([f[2] for f in found], pa.int64())], names=["word", "prefix", "pivots", "last"])
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -73,22 +83,24 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     grams = store_table(words.select("word", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.length(padded) - 1), lambda i: F.substring(padded, i, 2))).alias("at", "gram")), "bigrams")
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("words"))
-    ranked = F.array_sort(F.collect_list(F.struct("words", "gram", "at")))
-    last = F.col("grams")[2]
+    rank = F.shiftleft("words", 32) + F.crc32("gram")  # rare bigrams first; equally rare ones in any fixed order
     prefixes = store_table(
-        grams.join(frequency, "gram").groupBy("word").agg(ranked.alias("grams"))
-        .select("word", F.filter("grams", lambda g: F.struct(g["words"], g["gram"]) <= F.struct(last["words"], last["gram"])).alias("prefix"))
-        .select("word", F.length("word").alias("length"), "prefix", _pivots(F.col("prefix")).alias("pivots")), "prefixes")
-
-    moves = F.array(*[F.struct(F.lit(size).alias("size"), F.lit(by).alias("by")) for size, by in MOVES])
-    asked = prefixes.select("word", "length", F.explode("pivots").alias("gram")).select(
-        F.col("word").alias("a"), "length", "gram", F.explode(moves).alias("move")).select(
-        "a", F.col("gram.gram").alias("gram"), (F.col("gram.at") + F.col("move.by")).alias("at"),
-        (F.col("length") + F.col("move.size")).alias("length"))
-    held = prefixes.select(F.col("word").alias("b"), "length", F.explode("prefix").alias("gram")).select(
-        "b", "gram.gram", "gram.at", "length")
-    found = asked.join(held, ["gram", "at", "length"]).filter(
-        (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
+        grams.join(frequency, "gram").groupBy("word").agg(F.collect_list(F.struct(rank.alias("rank"), "at")).alias("grams"))
+        .mapInArrow(_with_anchors, "word string, prefix array<int>, pivots array<int>, last long").withColumn("length", F.length("word")), "prefixes")
+
+    # What a bigram's word has up to it stays in place when the edit comes later; what it has from there on, when the edit comes before.
+    text = F.concat(F.lit(FRONT), "word", F.lit(BEHIND))
+    sides = F.array(F.struct(F.lit("up to").alias("side"), F.substring(text, F.lit(1), F.col("at") + 2).alias("part")),
+                    F.struct(F.lit("from").alias("side"), F.substring(text, F.col("at") + 1, F.length(text)).alias("part")))
+    changes = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("change")
+    asked = prefixes.select("word", "length", "last", F.explode("pivots").alias("at")).select(
+        "word", "length", "last", F.explode(sides).alias("kept")).select(
+        F.col("word").alias("a"), F.col("last").alias("a_last"), "kept", "length", changes).select("a", "a_last", "kept.*", (F.col("length") + F.col("change")).alias("length"))
+    held = prefixes.select("word", "length", "last", F.explode("prefix").alias("at")).select(
+        "word", "length", "last", F.explode(sides).alias("kept")).select(
+        F.col("word").alias("b"), F.col("last").alias("b_last"), "kept.*", "length")
+    found = asked.join(held, ["side", "part", "length"]).filter(
+        (F.col("a_last") <= F.col("b_last")) & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
     return found.union(found.select("b", "a")).distinct().toDF("word", "near")
 
 
