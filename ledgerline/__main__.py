@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ledgerline.plans import checks, jobs, pipeline, reports, warehouse
+from ledgerline.plans import checks, customers, fulfilment, jobs, pipeline, products, reports, warehouse
 
-MODULES = [reports, checks, warehouse, jobs, pipeline]
+MODULES = [reports, checks, warehouse, customers, products, fulfilment, jobs, pipeline]
 HELPERS = {"raw_sales", "star_tables"}
 
 

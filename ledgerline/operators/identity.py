@@ -47,3 +47,33 @@ def customer_duplicate_groups(current: DataFrame) -> DataFrame:
         labels.join(sizes, "label").filter(F.col("group_size") >= 2)
         .select("customerid", F.col("label").alias("group_id"), "group_size")
     )
+
+
+def survivors(current: DataFrame) -> DataFrame:
+    """(customerid, survivor) of every customer: the smallest id of the group
+    of records of the same person, or the own id."""
+    groups = customer_duplicate_groups(current).select("customerid", F.col("group_id").alias("survivor"))
+    return current.select("customerid").join(groups, "customerid", "left").select(
+        "customerid", F.coalesce("survivor", "customerid").alias("survivor"))
+
+
+def merged_customers(current: DataFrame, survivor_of: DataFrame) -> DataFrame:
+    """One record per survivor. Each column has the newest value that any of the
+    group's records gives; of equally new ones, that of the smallest id. The
+    registration date is the earliest. ``merged_records`` counts the group."""
+    def newest(column: str):
+        given = F.struct((-F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("age"), "customerid", F.col(column).alias("value"))
+        return F.min(F.when(F.col(column).isNotNull(), given))["value"].alias(column)
+
+    columns = [c for c in current.columns if c not in ("customerid", "loaded_at")]
+    return current.join(survivor_of, "customerid").groupBy("survivor").agg(
+        *[F.min(c).alias(c) if c == "registrationdate" else newest(c) for c in columns],
+        F.count(F.lit(1)).alias("merged_records")).withColumnRenamed("survivor", "customerid")
+
+
+def move_orders(transactions: DataFrame, survivor_of: DataFrame) -> DataFrame:
+    """All versions of all transactions, with the surviving customer's id where
+    the customer was merged into another record."""
+    moved = survivor_of.filter(F.col("survivor") != F.col("customerid"))
+    return transactions.join(moved, "customerid", "left").withColumn(
+        "customerid", F.coalesce("survivor", "customerid")).select(*transactions.columns)

@@ -1,11 +1,12 @@
-"""Jobs on customers: segments for the customer dimension, and the erasure of personal data."""
+"""Jobs on customers: segments for the customer dimension, the erasure of personal data, and the merging of duplicate records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import erasure, segments
+from ledgerline.operators import erasure, identity, segments
+from ledgerline.operators.versions import current_customers, current_transactions
 from ledgerline.plans.star import SalesStar
 from ledgerline.plans.star_sql import strip, with_star
 from ledgerline.session import store_table, work_folder
@@ -50,6 +51,24 @@ def erase_inactive_customers(spark: SparkSession, folder: str, as_of: str = "202
     return erase_stored(store, as_of, inactive_days)
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge customer records that share an e-mail or phone, and store the merged
+    customers together with the transactions that now point to them."""
+    store = TableStore(spark, target or work_folder(spark, "merged-customers"))
+    tables = SalesTables(spark, folder)
+    current = store_table(current_customers(tables.customers), "current-customers")
+    survivor_of = store_table(identity.survivors(current), "survivors")
+    version = store.new_version()
+    store.write(version, TRANSACTIONS, identity.move_orders(tables.transactions, survivor_of))
+    orders = current_transactions(store.read(TRANSACTIONS, version)).groupBy("customerid").agg(F.count(F.lit(1)).alias("orders"))
+    merged = identity.merged_customers(current, survivor_of).join(orders, "customerid", "left").withColumn(
+        "orders", F.coalesce("orders", F.lit(0)))
+    store.write(version, CUSTOMERS, merged.select(
+        *[c for c in current.columns if c != "loaded_at"], "merged_records", "orders"))
+    store.commit(version, [CUSTOMERS, TRANSACTIONS])
+    return store.read(CUSTOMERS)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the queries above
 
 CUSTOMER_RFM_SEGMENTS_SQL = with_star("""
@@ -77,3 +96,26 @@ SELECT customerid, CASE WHEN NOT erased THEN firstname END AS firstname, CASE WH
        CASE WHEN NOT erased THEN city END AS city, state, country, agegroup, loaded_at, erased
 FROM c
 """
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT * FROM stg_customers QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY loaded_at DESC) = 1),
+l AS (
+  SELECT customerid, lower({strip('email')}) AS v FROM c WHERE contains(email, '@')
+  UNION SELECT customerid, regexp_replace(phone, '[^0-9]', '', 'g') FROM c WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) = 10),
+e AS (SELECT DISTINCT a.customerid AS a, b.customerid AS b FROM l a JOIN l b USING (v)),
+r AS (SELECT customerid AS a, customerid AS b FROM c UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+g AS (SELECT a AS customerid, min(b) AS survivor FROM r GROUP BY a),
+o AS (
+  SELECT survivor, count(*) AS orders
+  FROM (SELECT * FROM stg_transactions QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY loaded_at DESC) = 1)
+  JOIN g USING (customerid) GROUP BY survivor),
+m AS (
+  SELECT survivor AS customerid,
+         {", ".join(f"first({x} ORDER BY loaded_at DESC, customerid) FILTER ({x} IS NOT NULL) AS {x}" for x in ("firstname", "lastname", "email", "phone"))},
+         min(registrationdate) AS registrationdate,
+         {", ".join(f"first({x} ORDER BY loaded_at DESC, customerid) FILTER ({x} IS NOT NULL) AS {x}" for x in ("city", "state", "country", "agegroup"))},
+         count(*) AS merged_records
+  FROM c JOIN g USING (customerid) GROUP BY survivor)
+SELECT m.*, coalesce(orders, 0) AS orders FROM m LEFT JOIN o ON m.customerid = o.survivor
+"""

@@ -1,13 +1,14 @@
-"""Jobs on the way of orders: the time between statuses, and orders that the warehouse load leaves out."""
+"""Jobs on the way of orders: the time between statuses, orders that the warehouse load leaves out, and order documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import fulfilment
+from ledgerline.operators import documents, fulfilment, versions
 from ledgerline.plans.star import SalesStar
 from ledgerline.plans.star_sql import capitalise, space_trim, with_star
 from ledgerline.session import work_folder
+from ledgerline.sources.files import JSON_OPTIONS, write_json
 from ledgerline.sources.staging import SalesTables
 from ledgerline.sources.store import TableStore
 
@@ -31,6 +32,17 @@ def rejected_orders(spark: SparkSession, folder: str, target: str | None = None)
     return rejected
 
 
+def order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write one JSON document per order, one a line, to the folder ``target`` and read them back."""
+    target = target or work_folder(spark, "order-documents")
+    tables = SalesTables(spark, folder)
+    found = documents.order_documents(
+        versions.current_transactions(tables.transactions), versions.current_customers(tables.customers),
+        versions.current_products(tables.products), versions.distinct_items(tables.items), tables.order_events)
+    write_json(found, target)
+    return spark.read.schema(found.schema).options(**JSON_OPTIONS, mode="FAILFAST").json(target)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the queries above
 
 ORDER_STEP_TIMES_SQL = f"""
@@ -57,3 +69,18 @@ r AS (
   LEFT JOIN (SELECT DISTINCT customerid FROM dim_customers) c ON {space_trim('x.customerid')} = c.customerid)
 SELECT * FROM r WHERE reason IS NOT NULL
 """)
+
+ORDER_DOCUMENTS_SQL = """
+WITH c AS (SELECT * FROM stg_customers QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY loaded_at DESC) = 1),
+p AS (SELECT * FROM stg_products QUALIFY row_number() OVER (PARTITION BY productid ORDER BY loaded_at DESC) = 1),
+t AS (SELECT * FROM stg_transactions QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY loaded_at DESC) = 1),
+l AS (
+  SELECT i.transactionid, list(row(itemid, i.productid, productname, quantity, unitprice, linetotal) ORDER BY itemid) AS lines
+  FROM (SELECT DISTINCT ON (itemid) * FROM stg_transaction_items) i LEFT JOIN p USING (productid) GROUP BY 1),
+s AS (
+  SELECT orderid, list(row(orderstatus, status_at) ORDER BY status_at) AS statuses
+  FROM (SELECT DISTINCT orderid, orderstatus, status_at FROM order_events) GROUP BY 1)
+SELECT t.transactionid, transactiondate, paymentmethod, totalamount, t.customerid, firstname, lastname, email,
+       coalesce(lines, []) AS lines, coalesce(statuses, []) AS statuses
+FROM t LEFT JOIN c ON t.customerid = c.customerid LEFT JOIN l ON t.transactionid = l.transactionid LEFT JOIN s ON t.transactionid = s.orderid
+"""

@@ -1,4 +1,4 @@
-"""Jobs on products: pairs bought together, expected demand, and deliveries whose files differ in their columns."""
+"""Jobs on products: pairs bought together, expected demand, sold-out stock, and deliveries whose files differ in their columns."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import baskets, forecast
+from ledgerline.operators import baskets, forecast, stock
 from ledgerline.operators.versions import current_transactions, distinct_items, first_per_key
 from ledgerline.session import work_folder
 from ledgerline.sources.staging import PRODUCTS, SCHEMAS, SalesTables
@@ -35,6 +35,14 @@ def product_demand_forecast(spark: SparkSession, folder: str, cutoff: str = "202
     return forecast.forecast(store.read("demand_levels"), store.read("demand_season"))
 
 
+def stock_out_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each counted stock was sold out, and the units sold beyond it."""
+    tables = SalesTables(spark, folder)
+    sold = distinct_items(tables.items).filter(F.col("quantity") > 0).join(
+        current_transactions(tables.transactions).select("transactionid", F.col("transactiondate").alias("day")), "transactionid")
+    return stock.stock_out_dates(tables.products, sold.select("productid", "day", F.col("quantity").alias("units")))
+
+
 def read_deliveries(spark: SparkSession, deliveries: list[str], schema: str, defaults: dict) -> DataFrame:
     """The rows of all deliveries with the declared columns, bound by name.
     A column that a delivery lacks gets its default; a delivered NULL stays.
@@ -98,3 +106,21 @@ SELECT productid, productname, category, subcategory, price, cost, brand,
 FROM stg_products
 QUALIFY row_number() OVER (PARTITION BY productid ORDER BY loaded_at DESC) = 1
 """
+
+STOCK_OUT_DATES_SQL = """
+WITH t AS (SELECT * FROM stg_transactions QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY loaded_at DESC) = 1),
+s AS (
+  SELECT productid, transactiondate AS day, sum(quantity) AS units
+  FROM (SELECT DISTINCT ON (itemid) * FROM stg_transaction_items) JOIN t USING (transactionid) WHERE quantity > 0 GROUP BY ALL),
+c AS (
+  SELECT productid, CAST(loaded_at AS DATE) AS counted_on, stockquantity FROM stg_products WHERE stockquantity IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY productid, CAST(loaded_at AS DATE) ORDER BY loaded_at DESC) = 1),
+p AS (SELECT *, lead(counted_on) OVER (PARTITION BY productid ORDER BY counted_on) AS next_count FROM c),
+d AS (
+  SELECT p.*, day, units, sum(units) OVER (PARTITION BY p.productid, counted_on ORDER BY day) AS sold
+  FROM p LEFT JOIN s ON s.productid = p.productid AND day > counted_on AND (next_count IS NULL OR day <= next_count))
+SELECT productid, counted_on, stockquantity, coalesce(sum(units), 0) AS units_sold,
+       CASE WHEN stockquantity <= 0 THEN counted_on ELSE min(day) FILTER (sold >= stockquantity) END AS sold_out_on,
+       greatest(coalesce(sum(units), 0) - greatest(stockquantity, 0), 0) AS missing_units
+FROM d GROUP BY productid, counted_on, stockquantity
+"""

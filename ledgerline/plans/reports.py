@@ -1,16 +1,17 @@
 """Business reports, one function per report taking ``(spark, folder)``.
 
 The analytical reports and dashboard datasets read the line fact; the
-exported reports read the order fact.
+exported reports read the order fact. Restatements read the delivered versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import exports, reports
+from ledgerline.operators import exports, reports, restatements
 from ledgerline.plans.star import SalesStar
 from ledgerline.plans.star_sql import mean_of_ratios, money, round_div, round_ratio, with_star
+from ledgerline.sources.staging import SalesTables
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,12 @@ def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_country(SalesStar(spark, folder).lines)
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as it was known at the end of every month."""
+    tables = SalesTables(spark, folder)
+    return restatements.revenue_restatements(tables.transactions, tables.items)
+
+
 # ---------------------------------------------------------------- exported reports
 
 def export_top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,3 +329,18 @@ SELECT discount_range,
        {round_div('sum(totalamount)', 'count(*)')} AS avg_line_total
 FROM banded GROUP BY discount_range ORDER BY 2
 """)
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH k AS (
+  SELECT DISTINCT date_trunc('month', loaded_at) AS known
+  FROM (SELECT loaded_at FROM stg_transactions UNION ALL SELECT loaded_at FROM stg_transaction_items)),
+v AS (
+  SELECT known, transactionid, transactiondate FROM k JOIN stg_transactions ON date_trunc('month', loaded_at) <= known
+  QUALIFY row_number() OVER (PARTITION BY known, transactionid ORDER BY loaded_at DESC) = 1),
+r AS (
+  SELECT strftime(transactiondate, '%Y-%m') AS order_month, known, count(*) AS lines, sum(linetotal) AS revenue
+  FROM (SELECT DISTINCT ON (itemid) * FROM stg_transaction_items) JOIN v USING (transactionid)
+  WHERE quantity > 0 AND linetotal > 0 AND transactiondate IS NOT NULL AND date_trunc('month', loaded_at) <= known GROUP BY ALL)
+SELECT order_month, strftime(r.known, '%Y-%m') AS known_month, r.lines, r.revenue, coalesce(f.revenue, 0) AS final_revenue
+FROM r LEFT JOIN (SELECT order_month, revenue FROM r WHERE known = (SELECT max(known) FROM k)) f USING (order_month)
+"""

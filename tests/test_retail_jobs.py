@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 from itertools import combinations
@@ -11,15 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.ranking import medians
-from ledgerline.operators import baskets
-from ledgerline.plans import customers, fulfilment, products
+from ledgerline.operators import baskets, identity, restatements, stock
+from ledgerline.plans import customers, fulfilment, products, reports
 from ledgerline.plans.star import SalesStar
+from ledgerline.sources.staging import SalesTables
 from ledgerline.sources.store import TableStore
 from tests.oracle import assert_same, duck
 
 QUERIES = {
     "basket_product_pairs": products, "customer_rfm_segments": customers, "erase_inactive_customers": customers,
-    "order_step_times": fulfilment, "rejected_orders": fulfilment,
+    "order_step_times": fulfilment, "rejected_orders": fulfilment, "order_documents": fulfilment,
+    "merge_duplicate_customers": customers, "stock_out_dates": products, "revenue_restatements": reports,
 }
 
 
@@ -108,3 +111,55 @@ def test_deliveries_bind_by_name_in_any_order(spark, scratch):
         for batch in batches:
             found = products.load_product_deliveries(spark, batch, f"{scratch}/{name}")
         assert {r.productid: (r.stockquantity, r.productname) for r in found.collect()} == expected
+
+
+def test_merged_customers_share_no_contact_and_take_their_orders_along(spark, sf001, scratch):
+    merged = customers.merge_duplicate_customers(spark, sf001, scratch)
+    before = SalesStar(spark, sf001)
+    assert merged.agg(F.sum("merged_records")).first()[0] == before.current_customers.count() > merged.count()
+    assert identity.customer_duplicate_groups(merged).isEmpty()
+    stored = TableStore(spark, scratch).read(customers.TRANSACTIONS)
+    delivered = SalesTables(spark, sf001).transactions
+    assert stored.count() == delivered.count() and stored.schema == delivered.schema
+    gone = before.current_customers.join(merged, "customerid", "left_anti")
+    assert stored.join(gone, "customerid", "left_semi").isEmpty() and not delivered.join(gone, "customerid", "left_semi").isEmpty()
+
+
+def test_corrections_move_revenue_from_the_month_they_arrive(spark):
+    stamp = F.col("loaded_at").cast("timestamp_ntz")
+    orders = spark.createDataFrame([
+        ("T1", "2024-01-05", "2024-02-01"), ("T1", "2024-03-05", "2024-04-01"), ("T1", None, "2024-06-01"),
+        ("T2", "2024-01-09", "2024-01-10"), ("T2", "2024-01-08", "2024-01-11")], "transactionid string, transactiondate string, loaded_at string")
+    items = spark.createDataFrame([
+        ("I1", "T1", "2024-01-01"), ("I2", "T1", "2024-05-01"), ("I2", "T1", "2024-05-01"), ("I3", "T2", "2024-02-01"), ("I4", "T9", "2024-02-01")],
+        "itemid string, transactionid string, loaded_at string")
+    found = restatements.revenue_restatements(
+        orders.withColumn("transactiondate", F.to_date("transactiondate")).withColumn("loaded_at", stamp),
+        items.withColumn("loaded_at", stamp).withColumn("productid", F.lit("P")).withColumn("quantity", F.lit(1)).withColumn(
+            "linetotal", F.lit(2).cast("decimal(12,2)")))
+    assert {(r.order_month[5:], r.known_month[5:]): (r.lines, int(r.revenue), int(r.final_revenue)) for r in found.collect()} == {
+        ("01", "02"): (2, 4, 2), ("01", "04"): (1, 2, 2), ("01", "05"): (1, 2, 2), ("01", "06"): (1, 2, 2),
+        ("03", "04"): (1, 2, 0), ("03", "05"): (2, 4, 0)}
+
+
+def test_stock_lasts_until_the_next_count(spark):
+    day = F.col("day").cast("date")
+    counts = spark.createDataFrame(
+        [("P1", 5, "2024-01-01 08:00:00"), ("P1", 9, "2024-01-01 07:00:00"), ("P1", 3, "2024-01-05 00:00:00"), ("P2", -2, "2024-01-01 00:00:00"),
+         ("P3", None, "2024-01-01 00:00:00"), ("P4", 1, "2024-01-01 00:00:00")], "productid string, stockquantity int, loaded_at string")
+    sales = spark.createDataFrame(
+        [("P1", "2024-01-01", 50), ("P1", "2024-01-03", 2), ("P1", "2024-01-03", 2), ("P1", "2024-01-05", 2), ("P1", "2024-01-06", 2),
+         ("P2", "2024-01-02", 4), ("P3", "2024-01-02", 4), ("P5", "2024-01-02", 4), (None, "2024-01-02", 4), ("P4", None, 4)],
+        "productid string, day string, units int").withColumn("day", day)
+    found = stock.stock_out_dates(counts.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")), sales)
+    assert {(r.productid, r.counted_on.day): (r.stockquantity, r.units_sold, r.sold_out_on and r.sold_out_on.day, r.missing_units)
+            for r in found.collect()} == {
+        ("P1", 1): (5, 6, 5, 1), ("P1", 5): (3, 2, None, 0), ("P2", 1): (-2, 4, 1, 4), ("P4", 1): (1, 0, None, 0)}
+
+
+def test_documents_are_one_json_line_each(spark, sf0001, scratch):
+    folder = f"{scratch}/documents"
+    found = fulfilment.order_documents(spark, sf0001, folder)
+    lines = [json.loads(r.value) for r in spark.read.text(folder).collect()]
+    assert sorted(d["transactionid"] for d in lines) == sorted(r.transactionid for r in found.collect())
+    assert all(isinstance(d["lines"], list) and isinstance(d["statuses"], list) for d in lines)
