@@ -22,6 +22,7 @@ words as given.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,21 +31,22 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import store_table
 
-RUN = r"[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: a-z and À-ÿ in Latin-1.
+RUN = re.compile(rb"[a-z\xc0-\xff]+")
 #: Signs that no word has.
 FRONT, BEHIND = "\u0002", "\u0003\u0003"
 
 
-def letter_runs(text: Column) -> Column:
-    """The runs of Latin letters of a text, with A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(RUN), F.lit(0))
+def letter_runs(text: str) -> list[bytes]:
+    """The runs of Latin letters of a text in Latin-1, one byte a letter, with A-Z in lower case."""
+    return RUN.findall(text.encode("latin-1", "replace").lower())
 
 
 def word_counts(words: DataFrame, least_length: int = 5, least_count: int = 3) -> DataFrame:
-    """(word, n) of all words that are long and frequent enough."""
+    """(word, n) of all words that are long and frequent enough. ``words`` has
+    (word, n) rows, where a word may come in any number of rows."""
     return words.filter(F.length("word") >= least_length).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_count)
+        F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
 def anchors(grams: list[tuple[int, int]]) -> tuple[list[int], list[int], int]:
@@ -69,12 +71,40 @@ def anchors(grams: list[tuple[int, int]]) -> tuple[list[int], list[int], int]:
 
 def _with_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [anchors([(g["rank"], g["at"]) for g in grams]) for grams in batch.column(1).to_pylist()]
+        grams = batch.column(1)
+        ranked = list(zip(*(grams.values.field(name).to_numpy().tolist() for name in ("rank", "at"))))
+        ends = grams.offsets.to_numpy().tolist()
+        found = [anchors(ranked[start:end]) for start, end in zip(ends, ends[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1)),
              pa.array([f[2] for f in found], pa.int64())], names=["word", "prefix", "pivots", "last"])
 
 
+def _kept_texts(words: DataFrame, bigrams: str) -> DataFrame:
+    """(word, last, kept): hashes of what one edit can leave in place around each of the ``bigrams``.
+
+    An edit behind a bigram keeps the text up to it, and an edit before it the text from there on.
+    On the edited side the shorter of both words has ``rest`` letters; one of their
+    two halves, counted from its own end, is kept as well. The other word may be as long or
+    one letter longer, so every word takes part with both lengths.
+    """
+    text = F.concat(F.lit(FRONT), "word", F.lit(BEHIND))
+    size = F.length(text)
+    at = words.select("word", "last", F.explode(bigrams).alias("at"))
+
+    def kept(behind: bool, less: int) -> list[Column]:
+        first = F.col("at") + 2 if behind else F.lit(0)  # letters in front of the edited side
+        rest = (size - first if behind else F.col("at")) - less
+        half = F.floor(rest / 2).cast("int")
+        whole = F.substring(text, F.lit(1), first) if behind else F.substring(text, F.col("at") + 1, size)
+        front = F.substring(text, first + 1, half)
+        back = F.substring(text, (size if behind else F.col("at")) - (rest - half) + 1, rest - half)
+        return [F.xxhash64(F.lit(2 * behind + end), rest, whole, part) for end, part in enumerate((front, back))]
+
+    return at.select("word", "last", F.explode(F.array(
+        *[hashed for behind in (True, False) for less in (0, 1) for hashed in kept(behind, less)])).alias("kept"))
+
+
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """(word, near) for every two distinct words of ``vocabulary`` that are one
     edit apart, in both directions."""
@@ -88,18 +118,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         grams.join(frequency, "gram").groupBy("word").agg(F.collect_list(F.struct(rank.alias("rank"), "at")).alias("grams"))
         .mapInArrow(_with_anchors, "word string, prefix array<int>, pivots array<int>, last long").withColumn("length", F.length("word")), "prefixes")
 
-    # What a bigram's word has up to it stays in place when the edit comes later; what it has from there on, when the edit comes before.
-    text = F.concat(F.lit(FRONT), "word", F.lit(BEHIND))
-    sides = F.array(F.struct(F.lit("up to").alias("side"), F.substring(text, F.lit(1), F.col("at") + 2).alias("part")),
-                    F.struct(F.lit("from").alias("side"), F.substring(text, F.col("at") + 1, F.length(text)).alias("part")))
-    changes = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("change")
-    asked = prefixes.select("word", "length", "last", F.explode("pivots").alias("at")).select(
-        "word", "length", "last", F.explode(sides).alias("kept")).select(
-        F.col("word").alias("a"), F.col("last").alias("a_last"), "kept", "length", changes).select("a", "a_last", "kept.*", (F.col("length") + F.col("change")).alias("length"))
-    held = prefixes.select("word", "length", "last", F.explode("prefix").alias("at")).select(
-        "word", "length", "last", F.explode(sides).alias("kept")).select(
-        F.col("word").alias("b"), F.col("last").alias("b_last"), "kept.*", "length")
-    found = asked.join(held, ["side", "part", "length"]).filter(
+    asked = _kept_texts(prefixes, "pivots").select("kept", F.col("word").alias("a"), F.col("last").alias("a_last"))
+    held = _kept_texts(prefixes, "prefix").select("kept", F.col("word").alias("b"), F.col("last").alias("b_last"))
+    found = asked.join(held, "kept").filter(
         (F.col("a_last") <= F.col("b_last")) & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
     return found.union(found.select("b", "a")).distinct().toDF("word", "near")
 

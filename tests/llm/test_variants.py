@@ -46,9 +46,9 @@ def test_variants_match_comparing_all_words(spark, vocabulary):
         assert found[word].root == root
 
 
-def test_words_are_counted(spark, documents):
-    docs = documents([(1, "Straße straße, STRASSE"), (2, "Straße Élan élan ab " * 2), (3, None), (4, ""), (5, "42")])
-    runs = docs.select(spelling.letter_runs(docs.text).alias("words")).selectExpr("explode(words) word")
+def test_words_are_counted(spark):
+    texts = ["Straße straße, STRASSE", "Straße Élan élan ab " * 2, "", "42 Žluť 语 Ÿ"]
+    runs = spark.createDataFrame([(run.decode("latin-1"), 1) for text in texts for run in spelling.letter_runs(text)], "word string, n long")
     assert {r.word: r.n for r in spelling.word_counts(runs, 4, 2).collect()} == {"straße": 4, "Élan": 2, "élan": 2}
     assert spelling.variant_groups(spelling.word_counts(runs, 4, 99)).count() == 0
 
