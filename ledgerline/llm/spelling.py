@@ -8,8 +8,8 @@ of two bigrams that don't overlap, so of any two such bigrams from the prefix, t
 pivots, one survives in every near word. Dynamic programming picks the two with
 the fewest words. A word's pivots are looked up among the prefixes of other words, at
 the positions and lengths that one edit can lead to. As the edit lies on one
-side of the surviving pivot, the words also agree in all that is on its other side, which
-keeps frequent bigrams from bringing together many words. Of two words, only the one whose
+side of the surviving pivot, the words also agree in all that is on its other side and in
+half of the edited side, which keeps frequent bigrams from bringing together many words. Of two words, only the one whose
 prefix ends at the rarer bigram has to ask. The distance of the words that meet is verified.
 
 Words are padded, one sign in front and two behind, so that one letter is enough
@@ -88,18 +88,17 @@ def _kept_texts(words: DataFrame, bigrams: str) -> DataFrame:
     two halves, counted from its own end, is kept as well. The other word may be as long or
     one letter longer, so every word takes part with both lengths.
     """
-    text = F.concat(F.lit(FRONT), "word", F.lit(BEHIND))
-    size = F.length(text)
-    at = words.select("word", "last", F.explode(bigrams).alias("at"))
+    size = F.col("size")
+    at = words.select("word", "last", "padded", "size", F.explode(bigrams).alias("at")).select(
+        "*", F.xxhash64(F.substring("padded", F.lit(1), F.col("at") + 2)).alias("up_to"),
+        F.xxhash64(F.substring("padded", F.col("at") + 1, size)).alias("onward"))
 
     def kept(behind: bool, less: int) -> list[Column]:
-        first = F.col("at") + 2 if behind else F.lit(0)  # letters in front of the edited side
-        rest = (size - first if behind else F.col("at")) - less
+        start, end = (F.col("at") + 2, size) if behind else (F.lit(0), F.col("at"))  # of the edited side
+        rest = end - start - less
         half = F.floor(rest / 2).cast("int")
-        whole = F.substring(text, F.lit(1), first) if behind else F.substring(text, F.col("at") + 1, size)
-        front = F.substring(text, first + 1, half)
-        back = F.substring(text, (size if behind else F.col("at")) - (rest - half) + 1, rest - half)
-        return [F.xxhash64(F.lit(2 * behind + end), rest, whole, part) for end, part in enumerate((front, back))]
+        halves = F.substring("padded", start + 1, half), F.substring("padded", end - (rest - half) + 1, rest - half)
+        return [F.xxhash64(F.lit(i), rest, "up_to" if behind else "onward", part) for i, part in enumerate(halves)]
 
     return at.select("word", "last", F.explode(F.array(
         *[hashed for behind in (True, False) for less in (0, 1) for hashed in kept(behind, less)])).alias("kept"))
@@ -116,7 +115,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     rank = F.shiftleft("words", 32) + F.crc32("gram")  # rare bigrams first; equally rare ones in any fixed order
     prefixes = store_table(
         grams.join(frequency, "gram").groupBy("word").agg(F.collect_list(F.struct(rank.alias("rank"), "at")).alias("grams"))
-        .mapInArrow(_with_anchors, "word string, prefix array<int>, pivots array<int>, last long").withColumn("length", F.length("word")), "prefixes")
+        .mapInArrow(_with_anchors, "word string, prefix array<int>, pivots array<int>, last long")
+        .select("*", padded.alias("padded"), F.length(padded).alias("size")), "prefixes")
 
     asked = _kept_texts(prefixes, "pivots").select("kept", F.col("word").alias("a"), F.col("last").alias("a_last"))
     held = _kept_texts(prefixes, "prefix").select("kept", F.col("word").alias("b"), F.col("last").alias("b_last"))
