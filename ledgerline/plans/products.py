@@ -1,4 +1,4 @@
-"""Jobs on products: pairs bought together, expected demand, sold-out stock, and deliveries whose files differ in their columns."""
+"""Jobs on products: pairs bought together, recommendations, expected demand, sold-out stock, and deliveries whose files differ in their columns."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import baskets, forecast, stock
-from ledgerline.operators.versions import current_transactions, distinct_items, first_per_key
+from ledgerline.functions.text import space_trim
+from ledgerline.operators import baskets, forecast, recommendations, stock
+from ledgerline.operators.versions import current_customers, current_products, current_transactions, distinct_items, first_per_key
 from ledgerline.session import work_folder
 from ledgerline.sources.staging import PRODUCTS, SCHEMAS, SalesTables
 from ledgerline.sources.store import TableStore
@@ -25,6 +26,21 @@ def basket_product_pairs(spark: SparkSession, folder: str, min_support: float =
     return baskets.product_pairs(tables.items.unionByName(tables.bulk_items), min_support)
 
 
+def purchases(tables: SalesTables) -> DataFrame:
+    """(customerid, productid, day) of every line sold."""
+    orders = current_transactions(tables.transactions).select(
+        "transactionid", space_trim("customerid").alias("customerid"), F.col("transactiondate").alias("day"))
+    return distinct_items(tables.items).filter(F.col("quantity") > 0).join(orders, "transactionid").select(
+        "customerid", "productid", "day")
+
+
+def product_recommendations(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """For each customer, the products they are most likely to buy for the first time."""
+    tables = SalesTables(spark, folder)
+    return recommendations.recommend(
+        purchases(tables), current_customers(tables.customers), current_products(tables.products), count)
+
+
 def product_demand_forecast(spark: SparkSession, folder: str, cutoff: str = "2025-12-03", target: str | None = None) -> DataFrame:
     """Fit the demand model on sales up to ``cutoff``, store it, and forecast from the stored model."""
     store = TableStore(spark, target or work_folder(spark, "demand"))
