@@ -41,7 +41,8 @@ COMMON = ("an|the|this|that|these|those|there|if|in|on|at|to|of|for|from|by|with
           "|der|die|das|ein|eine|wer|was|wann|wo|wie|warum|welche[rsmn]?|wenn|ist|sind|und|oder|aber|im|am|auf|mit|von|für|er|sie|wir|es"
           "|el|la|los|las|un|una|qué|que|quién|quien|cuál|cuándo|cuánt[oa]s?|dónde|cómo|por|para|si|son|en|de|con|su|se"
           "|le|les|une|des|qui|quoi|quand|où|comment|pourquoi|quel(?:le)?s?|combien|est|sont|et|ou|dans|du|il|elle|ils|elles|ce|cette")
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?iu:{COMMON})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}\p{{L}}*+"
+#: The capital is asked for first, as the list of words takes long to compare at every place.
+NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?!(?iu:{COMMON})(?!\p{{L}}))\p{{L}}++"
 #: Possessive, so that long lists of numbers don't fill the stack.
 NUMBER = r"[0-9]++(?:[.,:/][0-9]++)*+"
 #: Units that make the word after a number a placeholder.
