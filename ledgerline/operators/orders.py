@@ -47,7 +47,7 @@ def merge_status(rows: DataFrame) -> DataFrame:
     """One row per order from rows like those of ``status_rows``: the latest
     status, all event times and their number."""
     latest = F.max(F.struct("status_at", "orderstatus", "customerid", "orderdate")).alias("_l")
-    merged = rows.groupBy("orderid").agg(latest, F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen"))
+    merged = rows.groupBy("orderid").agg(latest, F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"))
     return merged.select(
         "orderid", "_l.customerid", "_l.orderdate", "_l.orderstatus", "_l.status_at",
         F.size("seen").cast("bigint").alias("event_count"), "seen")

@@ -8,8 +8,10 @@ folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import orders, versions
+from ledgerline.plans.months import MONTH, changed_months, part, store_months, with_month
 from ledgerline.session import cut_lineage, work_folder
 from ledgerline.sources.staging import SalesTables
 from ledgerline.sources.store import TableStore
@@ -47,13 +49,24 @@ def order_status_current(spark: SparkSession, folder: str, target: str | None =
     stored orders table and return it: the current status of every order.
 
     Next to each order the table keeps the times of its few events, which
-    tells repeated events from new ones."""
+    tells repeated events from new ones. It is stored by month of order, and
+    only months with an order that changes are written anew."""
     store = TableStore(spark, target or work_folder(spark, "orders"))
-    rows = orders.status_rows(SalesTables(spark, folder, loaded_until=loaded_until).order_events)
-    if store.latest() is not None:
-        rows = store.read(ORDERS).select(*rows.columns).unionByName(rows)
-    store.publish({ORDERS: orders.merge_status(rows)})
-    return store.read(ORDERS).drop("seen")
+    arrived = cut_lineage(orders.merge_status(orders.status_rows(SalesTables(spark, folder, loaded_until=loaded_until).order_events)))
+    if not store.parts(ORDERS):
+        store_months(store, ORDERS, arrived, "orderdate", set())
+        return store.read_parts(ORDERS, arrived.schema).drop("seen")
+
+    ids = arrived.select(F.col("orderid").alias("_id"))
+    same_order = F.col("orderid").eqNullSafe(F.col("_id"))
+    before = cut_lineage(store.read_parts(ORDERS, arrived.schema).join(ids, same_order, "left_semi"))
+    after = cut_lineage(orders.merge_status(before.unionByName(arrived)))
+    months = changed_months(before, after, "orderdate")
+    if months:
+        others = store.read_parts(ORDERS, arrived.schema, [part(m) for m in months]).join(ids, same_order, "left_anti")
+        moved = with_month(after, "orderdate").filter(F.col(MONTH).isin(*months)).drop(MONTH)
+        store_months(store, ORDERS, others.unionByName(moved), "orderdate", months)
+    return store.read_parts(ORDERS, arrived.schema).drop("seen")
 
 
 ORDER_COLUMNS = ["orderid", "customerid", "orderdate", "orderstatus"]

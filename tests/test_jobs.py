@@ -174,6 +174,25 @@ def test_status_merge_ignores_repeated_and_late_events(spark, scratch):
         assert seen(merges.order_status_current(spark, folder, target)) == [("O1", "Shipped", 2), ("O2", "Delivered", 1)]
 
 
+def test_status_merge_rewrites_only_months_with_changes(spark, scratch):
+    at = lambda m, d=1: dt.datetime(2025, m, d)
+    first = [("O1", "C", dt.date(2025, 1, 5), "Pending", at(1), at(1)), ("O2", "C", dt.date(2025, 2, 5), "Pending", at(2), at(2)),
+             ("O3", "C", None, "Pending", at(2), at(2)), (None, "C", dt.date(2025, 3, 1), "Pending", at(3), at(3)),
+             ("O4", "C", dt.date(2025, 2, 7), "Pending", at(2), at(2))]
+    later = [("O2", "C", dt.date(2025, 4, 5), "Shipped", at(5), at(5)), ("O1", "C", dt.date(2025, 1, 5), "Pending", at(1), at(6))]
+    target = os.path.join(scratch, "orders")
+    states = []
+    for name, rows in [("first", first), ("later", later), ("again", later)]:
+        _write_parquet_folder(spark, rows, EVENT_SCHEMA, f"{scratch}/{name}/order_events.parquet")
+        result = merges.order_status_current(spark, f"{scratch}/{name}", target)
+        states.append((TableStore(spark, target).parts("orders"), {r.orderid: (r.orderstatus, r.event_count) for r in result.collect()},
+                       result.count()))
+    (parts, _, _), (merged, status, rows), repeated = states
+    assert rows == 5 and status == {None: ("Pending", 1), "O1": ("Pending", 1), "O2": ("Shipped", 2), "O3": ("Pending", 1), "O4": ("Pending", 1)}
+    assert {m for m in merged if merged[m] != parts.get(m)} == {"order_month=2025-02", "order_month=2025-04"}
+    assert repeated == states[1]
+
+
 ITEM_SCHEMA = ("itemid string, transactionid string, productid string, quantity int, unitprice decimal(10,2), "
                "discountpercentage decimal(5,2), linetotal decimal(12,2), loaded_at timestamp_ntz")
 
