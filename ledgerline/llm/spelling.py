@@ -13,8 +13,8 @@ half of the edited side, which keeps frequent bigrams from bringing together man
 prefix ends at the rarer bigram has to ask. The distance of the words that meet is verified.
 
 Words are padded, one sign in front and two behind, so that one letter is enough
-to have three bigrams. The vocabulary is a table like any other: nothing is
-broadcast by hand or held in one task.
+to have three bigrams. The vocabulary is a table like any other: it is never
+broadcast or held in one task.
 
 NULL texts have no words. Case follows the caller: ``variant_groups`` compares
 words as given.
@@ -104,14 +104,17 @@ def _kept_texts(words: DataFrame, bigrams: str) -> DataFrame:
         *[hashed for behind in (True, False) for less in (0, 1) for hashed in kept(behind, less)])).alias("kept"))
 
 
-def near_words(vocabulary: DataFrame) -> DataFrame:
+def near_words(vocabulary: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
     """(word, near) for every two distinct words of ``vocabulary`` that are one
-    edit apart, in both directions."""
+    edit apart, in both directions. The counts of bigrams are broadcast if there
+    are at most ``broadcast_rows``, so a frequent bigram doesn't load one task."""
     words = vocabulary.select("word").filter(F.col("word") != "").distinct()
     padded = F.concat(F.lit(FRONT), "word", F.lit(BEHIND))
     grams = store_table(words.select("word", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.length(padded) - 1), lambda i: F.substring(padded, i, 2))).alias("at", "gram")), "bigrams")
-    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("words"))
+    frequency = store_table(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("words")), "bigram-counts")
+    if frequency.count() <= broadcast_rows:
+        frequency = F.broadcast(frequency)
     rank = F.shiftleft("words", 32) + F.crc32("gram")  # rare bigrams first; equally rare ones in any fixed order
     prefixes = store_table(
         grams.join(frequency, "gram").groupBy("word").agg(F.collect_list(F.struct(rank.alias("rank"), "at")).alias("grams"))
