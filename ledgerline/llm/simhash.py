@@ -90,7 +90,11 @@ def _first_key(difference: Column, masks: list[int]) -> Column:
 def close_fingerprints(prints: DataFrame, max_bits: int = 4, busy_key: int = 2000) -> DataFrame:
     """(a, b) links that connect every two distinct ``fingerprint`` values at
     most ``max_bits`` apart, directly or, in crowded keys, through links to a
-    common neighbour. ``max_bits`` must be even for the midpoints to be exact."""
+    common neighbour. ``max_bits`` must be even for the midpoints to be exact.
+
+    Each fingerprint is listed under dozens of keys or thousands of midpoints,
+    which Spark's size estimates leave out. Merge joins keep it from broadcasting
+    these tables through the driver as if they were as small as ``prints``."""
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     masks = _block_masks(max_bits)
@@ -102,7 +106,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, busy_key: int = 200
     quiet = keys.join(busy, ["key_no", "key"], "left_anti")
     left, right = quiet.alias("l"), quiet.alias("r")
     difference = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
-    pairs = left.join(right, [
+    pairs = left.join(right.hint("merge"), [
         F.col("l.key_no") == F.col("r.key_no"), F.col("l.key") == F.col("r.key"),
         F.col("l.fingerprint") < F.col("r.fingerprint"),
         F.when(F.bit_count(difference) <= max_bits, _first_key(difference, masks) == F.col("l.key_no")),
@@ -112,7 +116,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, busy_key: int = 200
     around = crowded.select("fingerprint", F.explode(F.lit(_flips(max_bits // 2))).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
     smallest = around.groupBy("midpoint").agg(F.min("fingerprint").alias("a"))
-    through = around.join(smallest, "midpoint").filter(F.col("a") < F.col("fingerprint")).select(
+    through = around.join(smallest.hint("merge"), "midpoint").filter(F.col("a") < F.col("fingerprint")).select(
         "a", F.col("fingerprint").alias("b")).distinct()
     return pairs.union(through)
 

@@ -55,6 +55,11 @@ def test_near_duplicates_find_every_link(documents, busy_key):
     assert {r.doc_id: r.component_id for r in found} == {i: root(i) for i in prints}
 
 
+def test_tables_of_keys_and_midpoints_are_not_broadcast(spark, capsys):
+    simhash.close_fingerprints(spark.range(50).withColumnRenamed("id", "fingerprint")).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
+
+
 def test_one_row_of_each_group_stays(documents):
     rows = [(5, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (3, "quite another text than that"), (None, "alone here now"), (9, None)]
     kept = simhash.drop_near_duplicates(documents(rows)).collect()
