@@ -17,6 +17,7 @@ from ledgerline.sources.staging import read_table
 from ledgerline.sources.store import TableStore
 from ledgerline.streaming import items as item_stream
 from ledgerline.streaming import order_status as status_stream
+from ledgerline.streaming.common import upsert_partitions
 
 
 def _write_parquet_folder(spark, rows, schema, folder):
@@ -216,6 +217,14 @@ EVENT_SCHEMA = ("orderid string, customerid string, orderdate date, orderstatus
                 "ingested_at timestamp_ntz")
 
 
+def test_upsert_writes_one_file_per_partition(spark, scratch):
+    rows = spark.range(400).selectExpr("nullif(id, 7) AS id", "id % 4 AS part").repartition(8)
+    for _ in range(2):
+        upsert_partitions(spark, f"{scratch}/table", rows, "id", "part")
+        stored = spark.read.parquet(f"{scratch}/table")
+        assert stored.count() == 400 and len(stored.inputFiles()) == 4
+
+
 def test_status_stream_never_lets_a_late_event_win(spark, scratch):
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
     d = dt.date(2025, 1, 1)
