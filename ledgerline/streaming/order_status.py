@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import capitalise_status
 from ledgerline.sources.staging import ORDER_EVENTS, SCHEMAS
-from ledgerline.streaming.common import bucket, drain, read_arrivals, upsert_partitions
+from ledgerline.streaming.common import bucket, drain, read_arrivals, stored_batch, upsert_partitions
 
 STATUS_BUCKETS = 64
 
@@ -35,11 +35,11 @@ def start_order_status(spark: SparkSession, source: str, target: str, checkpoint
     )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        updates = batch.select(
+        updates = stored_batch(spark, batch.select(
             "orderid", F.col("_l.customerid").alias("customerid"), F.col("_l.orderdate").alias("orderdate"),
             F.col("_l.orderstatus").alias("orderstatus"), F.col("_l.status_at").alias("status_at"),
             F.col("event_count").cast("bigint"),
-        ).withColumn("bucket", bucket("orderid", buckets))
+        ).withColumn("bucket", bucket("orderid", buckets)))
         upsert_partitions(spark, target, updates, "orderid", "bucket")
 
     return (
