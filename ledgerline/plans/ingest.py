@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import work_folder
+from ledgerline.session import store_table, work_folder
 from ledgerline.sources.files import bind_by_name, read_text_columns
 from ledgerline.sources.staging import SALES_TABLES, SCHEMAS
 from ledgerline.sources.store import TableStore
@@ -39,6 +39,7 @@ def ingest_staging_files(spark: SparkSession, raw_folder: str, target: str | Non
         try:
             raw = read_text_columns(spark, path)
             frame, bad_count = bind_by_name(raw, file_schema(table))
+            frame = store_table(frame, f"typed-{table}")  # read and parsed once, for the checks and for the load
             counts = frame.agg(F.count(F.lit(1)).alias("n"), bad_count.alias("bad")).first()
         except Exception as exc:
             raise IngestError(f"cannot read {path}: {exc}") from exc

@@ -6,6 +6,9 @@ open, for both cases: begun outside a value and begun inside one. Chaining these
 statements, first within each part of a file and then over its parts, gives the
 case that holds. Lines that begin and end outside a value are whole records; the
 others are put together again.
+
+Up to the first line of a file that leaves a value open, every line is a record.
+Parts before the one with that line are passed on as they are, without a shuffle.
 """
 
 from __future__ import annotations
@@ -50,11 +53,17 @@ def quoted_records(spark: SparkSession, path: str) -> DataFrame:
     Fails on a file that ends inside a quoted value.
     """
     has_quote = F.col("value").contains('"')
+    opens = has_quote & F.col("value").rlike(OPENS)
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    # One row for each file with line breaks in values.
+    broken = text.filter(opens).groupBy("file").agg(F.min("start").alias("first_open"))
+    text = text.join(F.broadcast(broken), "file", "left")
+    plain = text.filter(F.col("first_open").isNull() | (F.col("start") < F.col("first_open")))
     lines = _chained(
-        spark.read.option("lineSep", "\n").text(path).select(
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("line"), "value")
-        .withColumn("from_outside", has_quote & F.col("value").rlike(OPENS))
+        text.filter(F.col("start") >= F.col("first_open")).drop("first_open")
+        .withColumn("from_outside", opens)
         .withColumn("from_inside", ~has_quote | F.col("value").rlike(STAYS_OPEN)),
         ["file", "start"], "line", {"if_outside": False, "if_inside": True})
 
@@ -66,7 +75,7 @@ def quoted_records(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("file", "start", "begins_open", F.last(_after(F.col("begins_open"))).over(whole_file).alias("unclosed"))
 
     open_before = F.when(F.col("begins_open"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    lines = lines.join(parts, ["file", "start"]).select(
+    lines = lines.join(F.broadcast(parts), ["file", "start"]).select(
         "file", "start", "line", "value", "from_outside", "from_inside", F.when(F.col("unclosed"), F.raise_error(
             F.concat(F.lit("a quoted value is never closed in "), "file")).cast("boolean")).otherwise(open_before).alias("inside"))
     is_whole = ~F.col("inside") & ~F.col("from_outside")
@@ -82,5 +91,5 @@ def quoted_records(spark: SparkSession, path: str) -> DataFrame:
     joined = pieces.withColumn("begun", F.last(begins, ignorenulls=True).over(here)).join(carried, ["file", "start"]).groupBy(
         "file", F.coalesce("begun", "carried").alias("begun")).agg(
         F.array_sort(F.collect_list(F.struct("start", "line", "value"))).alias("pieces"))
-    return whole.unionByName(joined.select(
+    return plain.select("file", "start", "line", F.col("value").alias("record")).unionByName(whole).unionByName(joined.select(
         "file", "begun.start", "begun.line", F.array_join("pieces.value", "\n").alias("record")))
