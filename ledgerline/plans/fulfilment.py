@@ -33,13 +33,13 @@ def rejected_orders(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write one JSON document per order, one a line, to the folder ``target`` and read them back."""
+    """Write one JSON document per order, one a line, to gzip files in the folder ``target`` and read them back."""
     target = target or work_folder(spark, "order-documents")
     tables = SalesTables(spark, folder)
     found = documents.order_documents(
         versions.current_transactions(tables.transactions), versions.current_customers(tables.customers),
         versions.current_products(tables.products), versions.distinct_items(tables.items), tables.order_events)
-    write_json(found, target)
+    write_json(found, target, compression="gzip")
     return spark.read.schema(found.schema).options(**JSON_OPTIONS, mode="FAILFAST").json(target)
 
 

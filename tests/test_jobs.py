@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import runlog
-from ledgerline.plans import jobs, merges, pipeline
+from ledgerline.plans import fulfilment, jobs, merges, pipeline
 from ledgerline.plans.ingest import IngestError, ingest_staging_files
 from ledgerline.sources.staging import read_table
 from ledgerline.sources.store import TableStore
@@ -217,6 +217,11 @@ EVENT_SCHEMA = ("orderid string, customerid string, orderdate date, orderstatus
                 "ingested_at timestamp_ntz")
 
 
+def test_order_documents_are_stored_compressed(spark, sf0001, scratch):
+    stored = fulfilment.order_documents(spark, sf0001, f"{scratch}/documents")
+    assert stored.inputFiles() and all(name.endswith(".json.gz") for name in stored.inputFiles())
+
+
 def test_upsert_writes_one_file_per_partition(spark, scratch):
     rows = spark.range(400).selectExpr("nullif(id, 7) AS id", "id % 4 AS part").repartition(8)
     for _ in range(2):
