@@ -67,3 +67,9 @@ def test_mean_unit_price_rounds_the_exact_mean(spark):
         "t", F.col("t").cast("decimal(12,2)"))
     assert str(lines.agg(money.mean_ratio("t", "n")).first()[0]) == "0.04"
     assert lines.filter("n = 0").agg(money.mean_ratio("t", "n")).first()[0] is None
+
+
+def test_title_case_of_plain_words_is_not_split(spark):
+    words = ["zelhe", "GAURGA", "mc donald", "d'arc", "éMILE", "a1b", "x", ""]
+    got = spark.createDataFrame([(w,) for w in words], "w string").select(title_case("w").alias("w"))
+    assert [r.w for r in got.collect()] == ["Zelhe", "Gaurga", "Mc Donald", "D'Arc", "Émile", "A1B", "X", ""]
