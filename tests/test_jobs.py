@@ -135,6 +135,18 @@ def test_health_monitor_keeps_history(spark, sf0001, scratch):
     assert all(r.alert == (r.status == "critical") for r in first)
 
 
+def test_a_resumed_run_loads_the_star_that_was_checked(spark, sf0001, scratch):
+    pipeline.daily_etl_run(spark, sf0001, scratch, "p", fail_stage="warehouse_load")
+    pipeline.resume_after_failure(spark, sf0001, scratch, "p")
+    run = pipeline.run_log(spark, scratch).first().run_id
+    staged = TableStore(spark, f"{scratch}/{run}/staging").latest()
+    star, loaded = TableStore(spark, f"{scratch}/{run}/star/{staged}"), TableStore(spark, f"{scratch}/{run}/warehouse")
+    assert star.versions().count() == 1
+    facts = loaded.read("factorders").drop("order_month")
+    checked = star.read("fact").select(*facts.columns)
+    assert facts.count() > 0 and facts.exceptAll(checked).count() == checked.exceptAll(facts).count() == 0
+
+
 def test_daily_run_stops_at_failure_and_resumes(spark, sf0001, scratch):
     stopped = pipeline.daily_etl_run(spark, sf0001, scratch, pipeline_id="p",
                                      run_start=dt.datetime(2026, 1, 1, 2), fail_stage="staging_to_production")
