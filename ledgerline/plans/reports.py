@@ -19,7 +19,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_trend(SalesStar(spark, folder).lines)
+    return reports.monthly_trend(SalesStar(spark, folder).order_revenue)
 
 
 def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:

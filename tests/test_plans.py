@@ -27,3 +27,8 @@ def test_line_item_scan_is_pruned(spark, sf0001):
     assert item_scans
     for line in item_scans:
         assert "unitprice" not in line and "discountpercentage" not in line and "quantity" not in line
+
+
+def test_monthly_trend_sums_lines_before_it_joins_orders(spark, sf0001):
+    above_join = plan_text(reports.monthly_trend(spark, sf0001)).split("Join")[0]
+    assert "customerid" in above_join and "orderid" not in above_join
