@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import runlog
 from ledgerline.plans import fulfilment, jobs, merges, pipeline
 from ledgerline.plans.ingest import IngestError, ingest_staging_files
+from ledgerline.plans.star import SalesStar
 from ledgerline.sources.staging import read_table
 from ledgerline.sources.store import TableStore
 from ledgerline.streaming import items as item_stream
@@ -145,6 +146,16 @@ def test_a_resumed_run_loads_the_star_that_was_checked(spark, sf0001, scratch):
     facts = loaded.read("factorders").drop("order_month")
     checked = star.read("fact").select(*facts.columns)
     assert facts.count() > 0 and facts.exceptAll(checked).count() == checked.exceptAll(facts).count() == 0
+    lines = loaded.read("fact_order_lines").drop("order_month")
+    built = star.read("lines").select(*lines.columns)
+    assert lines.count() > 0 and lines.exceptAll(built).count() == built.exceptAll(lines).count() == 0
+
+
+def test_order_fact_summed_from_stored_lines(spark, sf0001):
+    star = SalesStar(spark, sf0001)
+    summed, joined = star.materialised(with_lines=True)["fact"], star.materialised()["fact"]
+    assert summed.dtypes == joined.dtypes and summed.count() > 0
+    assert summed.exceptAll(joined).count() == joined.exceptAll(summed).count() == 0
 
 
 def test_daily_run_stops_at_failure_and_resumes(spark, sf0001, scratch):
