ingest_staging_files: sort lines in short blocks without their file's path

Symptom: Reading CSV files with line breaks in quoted values spilled to disk, as a task sorted and buffered all lines of a 128 MB part, each with its file's path.
Evidence: Over 40 times the sf0.1 tables with a 3 GB heap, the sorts of lines spilled 7,046 MB of memory (292 MB on disk), and all of them ran a second time only to find each file's header.
Fix: Lines are chained in blocks of at most 65,536 with a number for their file, dealt over tasks in proportion to the input; headers come from the pass that looks for line breaks.
Effect: at 1 GB of input CPU 928 -> 777 s, shuffle 1.75 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 10.15 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 3903 -> 3227 s, shuffle 9.06 -> 5.13 GB, spill 15.15 -> 0.00 GB, read 86.51 -> 60.93 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1007 -> 336 MB; with hot keys, at 1 GB of input CPU 922 -> 814 s, shuffle 1.75 -> 0.85 GB, spill 0.11 -> 0.00 GB, read 14.39 -> 10.14 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -9,6 +9,8 @@ others are put together again.
 
 Up to the first line of a file that leaves a value open, every line is a record.
 Parts before the one with that line are passed on as they are, without a shuffle.
+Later lines are chained in short blocks, and they carry a number for their file
+instead of its path, so that a task sorts and buffers little more than their text.
 """
 
 from __future__ import annotations
@@ -16,6 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import store_table
+
+#: Lines are chained in blocks of at most 2 to this power.
+BLOCK_BITS = 16
+#: As many tasks sort lines for each task that reads text. Sizes after compression would ask for too few.
+SORTING_TASKS = 2
+_BLOCK = ["number", "start", "block"]
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'  # up to the closing quote
 _FIELDS = rf'(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+'
 _OPENED = rf"{_FIELDS}{_QUOTED}\z"
@@ -24,14 +34,14 @@ OPENS = rf"\A{_OPENED}"
 STAYS_OPEN = rf'\A[^"]*+(?:""[^"]*+)*+(?:\z|"[^,]*+,{_OPENED})'
 
 
-def _chained(rows: DataFrame, part: list[str], order: str, starts: dict[str, bool]) -> DataFrame:
+def _chained(rows: DataFrame, part: list[str], order: list[str], starts: dict[str, bool]) -> DataFrame:
     """Add a column for each of ``starts``: whether a value is open before a row,
     if that is how it was before the first row of the part.
 
     A row either settles the case, keeps it or turns it round. So the last settling row counts,
     turned round as often as rows since then say.
     """
-    past = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    past = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     turns = F.sum((F.col("from_outside") & ~F.col("from_inside")).cast("long"))
     counted = rows.withColumn("_turns", F.coalesce(turns.over(past), F.lit(0)))
     settled = F.when(F.col("from_outside") == F.col("from_inside"), F.struct("from_outside", "_turns"))
@@ -46,9 +56,8 @@ def _after(before: Column) -> Column:
 
 
 def quoted_records(spark: SparkSession, path: str) -> DataFrame:
-    """(file, start, line, record): every record of the delimited files at
-    ``path`` as text. ``start`` is where its part of the file begins and ``line``
-    grows within that part; a file's first record is its header.
+    """(line, record): every record of the delimited files at ``path`` as text,
+    without each file's header. ``line`` is a number for the record's first line.
 
     Fails on a file that ends inside a quoted value.
     """
@@ -57,39 +66,47 @@ def quoted_records(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), "value")
-    # One row for each file with line breaks in values.
-    broken = text.filter(opens).groupBy("file").agg(F.min("start").alias("first_open"))
-    text = text.join(F.broadcast(broken), "file", "left")
+    # One row for each file. Its header is its first line that isn't blank.
+    begins_file = (F.col("start") == 0) & ~F.col("value").isin("", "\r")
+    files = store_table(text.groupBy("file").agg(
+        F.min("line").alias("number"), F.min(F.when(begins_file, F.col("line"))).alias("header"),
+        F.min(F.when(opens, F.col("start"))).alias("first_open")), "delimited-files")
+    tasks = SORTING_TASKS * text.rdd.getNumPartitions()
+    text = text.join(F.broadcast(files.select("file", "number", "first_open")), "file").drop("file")
     plain = text.filter(F.col("first_open").isNull() | (F.col("start") < F.col("first_open")))
     lines = _chained(
-        text.filter(F.col("start") >= F.col("first_open")).drop("first_open")
-        .withColumn("from_outside", opens)
-        .withColumn("from_inside", ~has_quote | F.col("value").rlike(STAYS_OPEN)),
-        ["file", "start"], "line", {"if_outside": False, "if_inside": True})
-
-    # One row for each part of a file.
-    parts = _chained(lines.groupBy("file", "start").agg(
+        text.filter(F.col("start") >= F.col("first_open")).select(
+            "number", "start", F.shiftright("line", BLOCK_BITS).alias("block"), "line", "value",
+            opens.alias("from_outside"), (~has_quote | F.col("value").rlike(STAYS_OPEN)).alias("from_inside"))
+        .repartition(tasks, *_BLOCK),
+        _BLOCK, ["line"], {"if_outside": False, "if_inside": True})
+
+    # One row for each block of lines.
+    blocks = _chained(lines.groupBy(*_BLOCK).agg(
         F.max_by(_after(F.col("if_outside")), "line").alias("from_outside"),
-        F.max_by(_after(F.col("if_inside")), "line").alias("from_inside")), ["file"], "start", {"begins_open": False})
-    whole_file = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = parts.select("file", "start", "begins_open", F.last(_after(F.col("begins_open"))).over(whole_file).alias("unclosed"))
+        F.max_by(_after(F.col("if_inside")), "line").alias("from_inside")), ["number"], ["start", "block"], {"begins_open": False})
+    in_file = Window.partitionBy("number").orderBy("start", "block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocks.withColumn("unclosed", F.last(_after(F.col("begins_open"))).over(whole_file)).join(
+        F.broadcast(files.select("number", "file")), "number").select(
+        *_BLOCK, "begins_open", F.when(F.col("unclosed"), F.col("file")).alias("unclosed"))
 
     open_before = F.when(F.col("begins_open"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    lines = lines.join(F.broadcast(parts), ["file", "start"]).select(
-        "file", "start", "line", "value", "from_outside", "from_inside", F.when(F.col("unclosed"), F.raise_error(
-            F.concat(F.lit("a quoted value is never closed in "), "file")).cast("boolean")).otherwise(open_before).alias("inside"))
+    lines = lines.join(F.broadcast(blocks), _BLOCK).select(
+        *_BLOCK, "line", "value", "from_outside", F.when(F.col("unclosed").isNotNull(), F.raise_error(
+            F.concat(F.lit("a quoted value is never closed in "), "unclosed")).cast("boolean")).otherwise(open_before).alias("inside"))
     is_whole = ~F.col("inside") & ~F.col("from_outside")
-    whole = lines.filter(is_whole).select("file", "start", "line", F.col("value").alias("record"))
+    whole = lines.filter(is_whole).select("line", F.col("value").alias("record"))
 
-    # A piece belongs to the last record begun before it, which may lie in an earlier part.
+    # A piece belongs to the last record begun before it, which may lie in an earlier block.
     pieces = lines.filter(~is_whole)
-    begins = F.when(~F.col("inside"), F.struct("start", "line"))
-    here = Window.partitionBy("file", "start").orderBy("line")
-    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.groupBy("file", "start").agg(F.max(begins).alias("last")).select(
-        "file", "start", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
-    joined = pieces.withColumn("begun", F.last(begins, ignorenulls=True).over(here)).join(carried, ["file", "start"]).groupBy(
-        "file", F.coalesce("begun", "carried").alias("begun")).agg(
+    begins = F.when(~F.col("inside"), F.col("line"))
+    here = Window.partitionBy(*_BLOCK).orderBy("line")
+    carried = pieces.groupBy(*_BLOCK).agg(F.max(begins).alias("last")).select(*_BLOCK, F.last("last", ignorenulls=True).over(
+        in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    joined = pieces.withColumn("begun", F.last(begins, ignorenulls=True).over(here)).join(carried, _BLOCK).groupBy(
+        F.coalesce("begun", "carried").alias("line")).agg(
         F.array_sort(F.collect_list(F.struct("start", "line", "value"))).alias("pieces"))
-    return plain.select("file", "start", "line", F.col("value").alias("record")).unionByName(whole).unionByName(joined.select(
-        "file", "begun.start", "begun.line", F.array_join("pieces.value", "\n").alias("record")))
+    records = plain.select("line", F.col("value").alias("record")).unionByName(whole).unionByName(
+        joined.select("line", F.array_join("pieces.value", "\n").alias("record")))
+    return records.join(F.broadcast(files.select(F.col("header").alias("line"))), "line", "left_anti")
