@@ -48,7 +48,7 @@ from ledgerline.session import store_table
 BANDS, BAND_ROWS = 48, 5
 PLACES = BANDS * BAND_ROWS
 #: Shingles whose orders of places are held in memory at a time.
-STEP = 30_000
+STEP = 10_000
 SEED = 42
 #: Sets of a size cell differ by at most this factor.
 CELL = 1.01
@@ -83,8 +83,11 @@ def signatures(sets: list[np.ndarray], places: int = PLACES) -> np.ndarray:
     for rank in range(places):
         draw = _mixed(hashes + np.array([rank + 1], dtype=np.uint64) * _ODD)
         pick = rank + (draw % np.uint64(places - rank)).astype(np.int64)
-        place = pick if order is None else order[row, pick]
-        np.minimum.at(lowest, owner * places + place, (np.uint64(rank) << np.uint64(32)) | (draw >> np.uint64(32)))
+        place = owner * places + (pick if order is None else order[row, pick])
+        # A place that holds a lower rank keeps it; most do after a few ranks.
+        least = np.uint64(rank) << np.uint64(32)
+        free = np.flatnonzero(lowest[place] >= least)
+        np.minimum.at(lowest, place[free], least | (draw[free] >> np.uint64(32)))
         done = lowest.reshape(-1, places).max(axis=1) >> np.uint64(32) <= rank
         still = np.flatnonzero(~done[owner])
         if not len(still):
@@ -111,7 +114,8 @@ def _described(texts: list[bytes | None], shingle_words: int) -> dict:
     """Size, identity and bands of each text's set, and a hash of the text."""
     sets = [shingle_set(text, shingle_words) for text in texts]
     bands: list[np.ndarray | None] = [None] * len(sets)
-    filled = [i for i, s in enumerate(sets) if len(s)]
+    # Small sets need many more ranks than large ones, so sets of like size go together.
+    filled = sorted((i for i, s in enumerate(sets) if len(s)), key=lambda i: len(sets[i]))
     ends = np.cumsum([len(sets[i]) for i in filled]) // STEP
     for _, part in groupby(zip(ends, filled), key=lambda pair: pair[0]):
         chosen = [i for _, i in part]

@@ -148,3 +148,16 @@ def test_signatures_estimate_similarity():
 def test_no_documents(documents):
     assert minhash.near_duplicates(documents([])).count() == 0
     assert minhash.near_duplicates(documents([(1, None)])).first().component_id == 1
+
+
+def test_sets_of_like_size_get_their_signatures_together(monkeypatch):
+    sizes, signatures = [], minhash.signatures
+    monkeypatch.setattr(minhash, "signatures", lambda sets: sizes.extend(map(len, sets)) or signatures(sets))
+    texts = [None, b"", *[" ".join(f"w{i * j % 701}" for j in range(n)).encode()
+                          for i, n in enumerate([400, 3, 5000, 1, 90, 400, 12000, 2, 3], 1)], b"w0"]
+    bands = minhash._described(texts, 3)["bands"]
+    assert len(sizes) == 10 and sizes == sorted(sizes)
+    assert bands[:2] == [None, None]
+    for text, found in zip(texts[2:], bands[2:]):
+        alone = minhash.band_hashes(signatures([minhash.shingle_set(text, 3)]))[0]
+        assert (found == alone).all()
